@@ -15,12 +15,15 @@ from taplake.sources.lake import Lake
 from taplake.workspace import materialize
 
 
-def aggregate(lake: Lake, feed: Feed) -> None:
-    """Replace gold with the counts of stored silver, which must be the same under every root."""
+def aggregate(lake: Lake, feed: Feed, publish_to: Lake | None = None) -> None:
+    """Replace gold with the counts of stored silver, which must be the same under every root.
+
+    Gold is small, and ``publish_to`` may name more roots for it than silver is kept under.
+    """
     label, *others = (copy.label(feed.silver) for copy in lake.copies())
     if not lake.is_whole(feed.silver) or any(other != label for other in others):
         raise IncompleteTableError(f"the last write of {feed.silver.path} did not reach every root")
-    lake.replace(feed.gold, grouped_count(lake.read(feed.silver), feed), label)
+    (publish_to or lake).replace(feed.gold, grouped_count(lake.read(feed.silver), feed), label)
 
 
 def update_counts(lake: Lake, feed: Feed, records: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ _RETRY_AT_ONCE = Retry(delay_seconds=0)
 def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and publish its counts per country, state and type under two roots."""
     lake = Lake.scratch(spark, *ROOTS)
-    lake.replace(LISTINGS.silver, tables.silver_listings(spark, data_dir))
-    gold.aggregate(lake, LISTINGS)
+    lake.primary.replace(LISTINGS.silver, tables.silver_listings(spark, data_dir))
+    gold.aggregate(lake.primary, LISTINGS, publish_to=lake)
     return lake.read(LISTINGS.gold)
 
 
@@ -75,9 +75,8 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.aggregate(lake, LISTINGS)
     before = materialize(silver_rows("rows_before"))
     if day := latest_date(records):
-        first_root = lake.copies()[0]
-        store_bronze(first_root, LISTINGS, records.where(F.col("snapshot_date") == day), [day])
-        curate_day(first_root, LISTINGS, day)
+        store_bronze(lake.primary, LISTINGS, records.where(F.col("snapshot_date") == day), [day])
+        curate_day(lake.primary, LISTINGS, day)
         restart(lake, LISTINGS, day, _RETRY_AT_ONCE)
 
     counts = under_each_root(LISTINGS.gold).withColumnRenamed("brewery_count", "gold_total")

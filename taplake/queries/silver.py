@@ -1,6 +1,7 @@
 """Queries that build and maintain the typed, cleaned layer."""
 
-from dataclasses import replace
+import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +9,23 @@ from pyspark.sql.types import StructType
 
 from taplake.feed import LISTINGS, SNAPSHOT_DATE
 from taplake.functions.text import is_filled
-from taplake.operators.calendar import distinct_dates, latest_date
+from taplake.operators.calendar import date_array, distinct_dates, latest_date
 from taplake.operators.conform import conform, curate
 from taplake.plans import compaction, history, quarantine, silver, upsert
 from taplake.plans.ingest import store_bronze
 from taplake.queries import sql_parts as sql
 from taplake.queries.bronze import ROOTS, store_snapshot_files
 from taplake.sources import tables
-from taplake.sources.lake import Lake
+from taplake.sources.lake import Lake, Table
+
+_APPEND_TASK_ROWS = 1_000_000
 
 
 def silver_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest raw snapshot and curate it into silver under two roots; return silver."""
     lake, records = Lake.scratch(spark, *ROOTS), tables.bronze_records(spark, data_dir)
     if day := latest_date(records):
-        store_bronze(lake.copies()[0], LISTINGS, records.where(F.col("snapshot_date") == day), [day])
+        store_bronze(lake.primary, LISTINGS, records.where(F.col("snapshot_date") == day), [day])
         silver.curate_day(lake, LISTINGS, day)
     return lake.read_or_empty(LISTINGS.silver)
 
@@ -187,19 +190,26 @@ FROM runs GROUP BY id, {_TRACKED}, run
 """
 
 
+def _one_date_per_task(rows: DataFrame) -> DataFrame:
+    """Keep the dates apart, so that one write leaves the files that daily appends would."""
+    sizes = rows.groupBy("snapshot_date").count().collect()
+    widths = [math.ceil(count / _APPEND_TASK_ROWS) for _, count in sizes]
+    position = F.array_position(date_array([day for day, _ in sizes]), F.col("snapshot_date")) - 1
+    first_task, width = (
+        F.lit(numbers).cast("array<int>")[position] for numbers in ([0, *accumulate(widths)], widths)
+    )
+    return rows.repartitionById(sum(widths) or 1, first_task + F.pmod(F.hash("row_no"), width))
+
+
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the archive to a location-partitioned table day by day, then compact it.
+    """Store the archive by location with separate files for each day, then compact it.
 
     Returns each partition's rows and files as measured afterwards.
     """
     lake, snapshots = Lake.scratch(spark), tables.listing_snapshots(spark, data_dir)
     schema = StructType([SNAPSHOT_DATE, *LISTINGS.schema])
-    table = replace(LISTINGS.silver, path="silver/listing_archive", schema=schema)
-    rows = curate(snapshots, LISTINGS, keep=["snapshot_date"])
-    for day in distinct_dates(snapshots):
-        lake.append(table, rows.where(F.col("snapshot_date") == day))
-    if not lake.exists(table):
-        lake.replace(table, rows)
+    table = Table("silver/listing_archive", schema, LISTINGS.partition_by)
+    lake.append(table, curate(_one_date_per_task(snapshots), LISTINGS, keep=["snapshot_date"]))
     compaction.compact(lake, table)
     return compaction.file_layout(lake, table)
 

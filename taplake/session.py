@@ -1,8 +1,11 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for.
 
-from collections.abc import Mapping
+The library works with any session, so starting one here is optional.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -12,13 +15,40 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SINGLE_MACHINE_SETTINGS = {
+    # Without this, every file on a local disk gets a checksum file beside it.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # A local folder is listed faster than a job to list it can be started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; ``settings`` take precedence over the recommended ones.
+    """Start a session; ``settings`` take precedence over the recommended ones."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    app_name: str, cores: int, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session on this machine alone, for development and small feeds."""
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(app_name, {**SINGLE_MACHINE_SETTINGS, **size, **(settings or {})})
+
 
-    The library works with any session, so using this function is optional.
-    """
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, except those that the user has set."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

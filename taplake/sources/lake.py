@@ -1,7 +1,8 @@
 """Tables stored under one or more mirrored roots."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from itertools import product
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taplake.errors import IncompleteTableError
+from taplake.session import default_settings
 from taplake.sources import filesystem
 from taplake.workspace import materialize, new_folder
 
 _COMMIT_MARKER = "_SUCCESS"
 _LABEL_FILE = "_LABEL"
+# Opening a file costs time however few rows it gets, so even a small write uses every core.
+_CLUSTERING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 Label = Mapping[str, str | int]
 
@@ -64,6 +68,11 @@ class Lake:
         folder = new_folder(spark, "lake")
         return cls(spark, tuple(f"{folder}/{name}" for name in root_names or ("main",)))
 
+    @property
+    def primary(self) -> "Lake":
+        """The first root as a lake of its own."""
+        return self.copies()[0]
+
     def copies(self) -> list["Lake"]:
         """Each root as a lake of its own."""
         return [Lake(self.spark, (root,)) for root in self.roots]
@@ -112,31 +121,24 @@ class Lake:
         The rows are computed in full before an existing table is touched, so bad input cannot
         destroy it, and ``rows`` may read the very table they replace.
         """
-        rows = self._lay_out(table, rows)
-        if len(self.roots) > 1 or self.exists(table):
-            rows = materialize(rows)
-        for copy in sorted(self.copies(), key=lambda copy: copy.is_whole(table)):
-            copy._write(table, rows, "overwrite", "static")
-            if label is not None:
-                copy._mark(table, _LABEL_FILE, json.dumps(label, sort_keys=True))
+        with self._prepared(table, rows, in_advance=self.exists(table)) as prepared:
+            for copy in sorted(self.copies(), key=lambda copy: copy.is_whole(table)):
+                copy._write(table, prepared, "overwrite")
+                if label is not None:
+                    copy._mark(table, _LABEL_FILE, json.dumps(label, sort_keys=True))
 
     def replace_partitions(
-        self,
-        table: Table,
-        rows: DataFrame,
-        verify: Callable[[DataFrame], None] | None = None,
+        self, table: Table, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others untouched.
 
         ``verify`` sees the finished rows before any stored file is given up, and may raise.
         """
-        rows = self._lay_out(table, rows)
-        if len(self.roots) > 1 or verify:
-            rows = materialize(rows)
-        if verify:
-            verify(rows)
-        for copy in self.copies():
-            copy._write(table, rows, "overwrite", "dynamic")
+        with self._prepared(table, rows, in_advance=verify is not None) as prepared:
+            if verify:
+                verify(prepared)
+            for copy in self.copies():
+                copy._write(table, prepared, "overwrite", partitions="dynamic")
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the content of ``days`` in a dated table, and commit each day.
@@ -150,24 +152,26 @@ class Lake:
                 copy._mark(folder, _COMMIT_MARKER, "")
             else:
                 # A folder that was just swapped in has no marker yet, so this day got no rows.
-                copy._write(folder, self.no_rows(folder), "overwrite", "static")
+                copy._write(folder, self.no_rows(folder), "overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows to the table as new files."""
-        rows = self._lay_out(table, rows)
-        if len(self.roots) > 1:
-            rows = materialize(rows)
-        for copy in self.copies():
-            copy._write(table, rows, "append", "static")
+        with self._prepared(table, rows, in_advance=False) as prepared:
+            for copy in self.copies():
+                copy._write(table, prepared, "append")
 
-    @staticmethod
-    def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
+    @contextmanager
+    def _prepared(self, table: Table, rows: DataFrame, in_advance: bool) -> Iterator[DataFrame]:
+        """Lay the rows out for the table. For several roots they are computed only once."""
         rows = rows.select(*table.schema.names)
-        return rows.hint("rebalance", *table.partition_by) if table.cluster else rows
+        if table.cluster:
+            rows = rows.hint("rebalance", *table.partition_by)
+        with default_settings(self.spark, _CLUSTERING if table.cluster else {}):
+            yield materialize(rows) if in_advance or len(self.roots) > 1 else rows
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, partitions: str = "static") -> None:
         writer = rows.write.format(table.format).mode(mode).partitionBy(*table.partition_by)
-        writer.option("partitionOverwriteMode", overwrite_mode).save(self.location(table))
+        writer.option("partitionOverwriteMode", partitions).save(self.location(table))
         # Spark leaves no marker after overwriting single partitions, or where told not to.
         if not self.is_whole(table):
             self._mark(table, _COMMIT_MARKER, "")
