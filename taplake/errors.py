@@ -1,13 +1,17 @@
 """Failures that a scheduler may want to tell apart."""
 
 
-class ExtractionFailedError(RuntimeError):
+class LakeError(RuntimeError):
+    """A job refused to go on because of the state of its data."""
+
+
+class ExtractionFailedError(LakeError):
     """Some feed of a date was not read to its end."""
 
 
-class IncompleteTableError(RuntimeError):
+class IncompleteTableError(LakeError):
     """A table was needed whole, but is missing, half written or unequal across roots."""
 
 
-class CountMismatchError(RuntimeError):
+class CountMismatchError(LakeError):
     """Rows were lost or added between two places that must hold the same number."""

@@ -3,16 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taplake.functions.text import fold
+from taplake.functions.text import digits, fold
 
 _MIN_PHONE_DIGITS = 7
 
 
 def phone_key(phone: Column) -> Column:
     """The digits of a phone number; null for placeholders such as ``999`` or ``0000000000``."""
-    digits = F.regexp_replace(phone, "[^0-9]+", "")
-    varied = F.replace(digits, F.substring(digits, 1, 1)) != ""
-    return F.when((F.length(digits) >= _MIN_PHONE_DIGITS) & varied, digits)
+    number = digits(phone)
+    varied = F.replace(number, F.substring(number, 1, 1)) != ""
+    return F.when((F.length(number) >= _MIN_PHONE_DIGITS) & varied, number)
 
 
 def _bare_url(url: Column) -> Column:

@@ -106,28 +106,31 @@ def object_keys(text: Column) -> Column:
     return F.map_keys(_parse_whole(text, _TEXT_MAP))
 
 
-def object_kinds(text: Column) -> Column:
-    """The ``(field, kind)`` pairs of a JSON object, one per key; null for any other text.
+def typed_entries(text: Column) -> Column:
+    """Like ``object_entries``, in a form that ``entry_field`` and ``entry_kind`` can read."""
+    return object_entries(_mark_strings(text))
+
+
+def entry_field(key: Column) -> Column:
+    """The name of one of the ``typed_entries``."""
+    return F.substr(key, F.lit(len(_STRING_MARK) + 1))
+
+
+def entry_kind(value: Column) -> Column:
+    """What one of the ``typed_entries`` holds.
 
     A kind is null, string, object, array, boolean, long (written as a whole number that fits
     64 bits) or double (any other number).
     """
-
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        kind = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith(_STRING_MARK), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.contains("."), "double")
-            .when(value.try_cast("long").isNotNull(), "long")
-            .otherwise("double")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"))
-
-    return F.transform(object_entries(_mark_strings(text)), describe)
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_MARK), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(~value.contains(".") & value.try_cast("long").isNotNull(), "long")
+        .otherwise("double")
+    )
 
 
 def array_length(text: Column) -> Column:

@@ -6,8 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
-# Characters that may not appear in a state's folder name.
-_SPECIAL_CHARACTERS = "[^a-zA-Z0-9 ]"
+# The characters that a state's folder name may hold.
+_PLAIN_CHARACTERS = "a-zA-Z0-9 "
+
+
+def _unless_matching(text: Column, pattern: str, cleaned: Column) -> Column:
+    """Skip the cleaning of text that is clean already, which is several times faster to test."""
+    return F.when(text.rlike(rf"\A{pattern}\z"), text).otherwise(cleaned)
 
 
 def is_filled(text: Column) -> Column:
@@ -32,7 +37,13 @@ def trim_spaces(text: Column) -> Column:
 
 def strip_special_characters(text: Column) -> Column:
     """Delete everything but ASCII letters, digits and spaces, without transliterating."""
-    return F.regexp_replace(text, _SPECIAL_CHARACTERS, "")
+    stripped = F.regexp_replace(text, f"[^{_PLAIN_CHARACTERS}]", "")
+    return _unless_matching(text, f"[{_PLAIN_CHARACTERS}]*+", stripped)
+
+
+def digits(text: Column) -> Column:
+    """The ASCII digits of the text."""
+    return _unless_matching(text, "[0-9]*+", F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def fold(text: Column) -> Column:
@@ -47,7 +58,8 @@ def ascii_lower(text: Column) -> Column:
 
 def squeeze_spaces(text: Column) -> Column:
     """Turn every run of white space into one space, and drop the outer ones."""
-    return F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " "))
+    squeezed = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
+    return F.trim(_unless_matching(text, "(?:[!-~]++ ?+)*+", squeezed))
 
 
 def decimal_number(text: Column) -> Column:

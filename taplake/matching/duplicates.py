@@ -59,5 +59,9 @@ def operator_groups(listings: DataFrame) -> DataFrame:
     listed = listings.where(is_filled(F.col("id")))
     # A phone key has only digits and a site key has a dot, so the two cannot be confused.
     contacts = F.array(phone_key(F.col("phone")), site_key(F.col("website_url")))
-    members = listed.select("id", F.explode(contacts).alias("contact")).dropna()
-    return group_ids(listed.select("id").distinct(), links_by_key(members, ["contact"]))
+    members = materialize(
+        listed.withColumn("contacts", contacts).select(
+            "id", F.explode_outer("contacts").alias("contact")
+        )
+    )
+    return group_ids(listed.select("id").distinct(), links_by_key(members.dropna(), ["contact"]))

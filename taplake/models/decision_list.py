@@ -20,18 +20,18 @@ _PRIOR_WEIGHT = 8.0
 
 def clue(*parts: Column | str, when: Column | None = None) -> Column:
     """The value of a clue made of several parts, which a row has only ``when`` it applies."""
-    value = F.xxhash64(F.to_json(F.array(*(_as_text(part) for part in parts))))
+    # The hash passes over nulls, so which parts are null goes into it as well.
+    value = F.xxhash64(*parts, *map(F.isnull, parts))
     return value if when is None else F.when(when, value)
 
 
-def _as_text(part: Column | str) -> Column:
-    return (F.col(part) if isinstance(part, str) else part).cast("string")
-
-
 def _clues(examples: DataFrame, clues: Sequence[Column]) -> DataFrame:
     every_row = F.lit(0).cast("long")
-    found = F.posexplode(F.array(*clues, every_row)).alias("kind", "clue")
-    return examples.select("id", "split", "label", found).where(F.col("clue").isNotNull())
+    return (
+        examples.withColumn("clues", F.array(*clues, every_row))
+        .select("id", "split", "label", F.posexplode_outer("clues").alias("kind", "clue"))
+        .where(F.col("clue").isNotNull())
+    )
 
 
 def _learn(clues: DataFrame) -> DataFrame:

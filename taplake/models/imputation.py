@@ -101,12 +101,13 @@ def predict_points(listings: DataFrame) -> DataFrame:
     ]
     members = materialize(
         unambiguous(listings)
+        .withColumn("areas", F.array(*(area for area, _ in areas)))
         .select(
             "id",
             split(_has_point()),
             "latitude",
             "longitude",
-            F.posexplode(F.array(*(area for area, _ in areas))).alias("width", "area"),
+            F.posexplode_outer("areas").alias("width", "area"),
         )
         .where(F.col("area").isNotNull())
     )

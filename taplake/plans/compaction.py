@@ -10,6 +10,8 @@ from taplake.sources.lake import Lake, Table
 from taplake.workspace import materialize
 
 MAX_FILE_ROWS = 100_000
+# About 50 MB of paths. A longer list of files is joined by a shuffle instead.
+_MAX_BROADCAST_FILES = 250_000
 
 
 def _file_sizes(rows: DataFrame, table: Table) -> DataFrame:
@@ -46,9 +48,12 @@ def _files_to_rewrite(rows: DataFrame, table: Table, max_rows: int) -> DataFrame
 def _compact_copy(lake: Lake, table: Table, max_rows: int) -> None:
     keys, rows = table.partition_by, lake.read(table)
     files = materialize(_files_to_rewrite(rows, table, max_rows))
-    most_files = files.agg(F.max("wanted")).first()[0]
-    if most_files is None:
+    old_files, most_files = files.agg(F.count("*"), F.max("wanted")).first()
+    if not old_files:
         return
+    offsets = files.select("file", "rows_before", "wanted")
+    if old_files <= _MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
 
     # A row's place in its file and the sizes of the files before it number the rows of a
     # partition without sorting them. Dealing them out by that number fills the new files
@@ -58,7 +63,7 @@ def _compact_copy(lake: Lake, table: Table, max_rows: int) -> None:
     task = F.pmod(F.hash(*keys) + file_no, F.lit(tasks)).cast("int")
     dealt = (
         rows.select("*", F.col("_metadata.file_path").alias("file"), "_metadata.row_index")
-        .join(files.select("file", "rows_before", "wanted"), "file")
+        .join(offsets, "file")
         .repartitionById(tasks, task)
     )
 

@@ -13,7 +13,7 @@ from taplake.sources.documents import copy_files, read_files
 from taplake.workspace import materialize
 
 
-def digests(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
+def _copies(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     """Each stored copy's ``text_sha256``, and whether it is ``sound``: a JSON array or object."""
     copies = (
         read_files(spark, uri).select(
@@ -31,16 +31,16 @@ def digests(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
 def compare(
     spark: SparkSession, roots: dict[str, str], write_log: DataFrame | None = None
 ) -> DataFrame:
-    """Per ``file_path``: its ``status``, the ``source_root`` to trust, and the root to restore.
+    """Per ``file_path``: its ``status``, and the ``source_root`` and digest of the best copy.
 
-    ``roots`` maps two names to folders. The sound copy written last is trusted, and the second
-    root wins a tie. ``target_root`` is null where nothing needs, or nothing allows, a repair.
+    ``roots`` maps two names to folders. The best copy is the sound one written last, and the
+    second root wins a tie.
 
     Copying a lake resets its files' times, and Spark does not see empty files. A ``write_log``
     of ``file_path``, ``storage_root`` and ``written_at`` supplies both.
     """
     first, second = roots
-    copies, written_at = digests(spark, roots), F.col("modified_at")
+    copies, written_at = _copies(spark, roots), F.col("modified_at")
     if write_log is not None:
         logged = (
             write_log.where(F.col("storage_root").isin(first, second))
@@ -55,29 +55,37 @@ def compare(
     def digest_under(name: str) -> Column:
         return F.max(F.when(root == name, F.coalesce("text_sha256", F.sha2(F.lit(""), 256))))
 
-    preference = F.struct(written_at.alias("at"), (root == second).alias("wins_tie"), root)
+    wins_tie = (root == second).alias("wins_tie")
+    preference = F.struct(written_at.alias("written_at"), wins_tie, root, "text_sha256")
+    source = F.max(F.when(F.col("sound"), preference))
     status = (
         F.when(digest_under(second).isNull(), f"{first}_only")
         .when(digest_under(first).isNull(), f"{second}_only")
         .when(digest_under(first) == digest_under(second), "same")
         .otherwise("differs")
     )
-    files = copies.groupBy("file_path").agg(
+    return copies.groupBy("file_path").agg(
         status.alias("status"),
-        F.max(F.when(F.col("sound"), preference))["storage_root"].alias("source_root"),
+        source["storage_root"].alias("source_root"),
+        source["text_sha256"].alias("text_sha256"),
     )
-    source = F.col("source_root")
-    other_root = F.when(source == first, second).when(source == second, first)
-    return files.withColumn("target_root", F.when(F.col("status") != "same", other_root))
 
 
 def repair(
     spark: SparkSession, roots: dict[str, str], write_log: DataFrame | None = None
 ) -> DataFrame:
-    """Rewrite the copies that are missing or differ from their source; return what was found.
+    """Rewrite the copies that are missing or differ from their source, and no others.
 
-    Files without a sound copy are left as they are.
+    Returns what ``compare`` found, with the digest of each rewritten copy as read back. Files
+    without a sound copy are left as they are.
     """
+    first, second = roots
     findings = materialize(compare(spark, roots, write_log))
-    copy_files(findings.where(F.col("target_root").isNotNull()), roots)
-    return findings
+    source = F.col("source_root")
+    orders = findings.where(source.isNotNull() & (F.col("status") != "same")).withColumn(
+        "target_root", F.when(source == first, second).otherwise(first)
+    )
+    rewritten = copy_files(orders, roots).withColumnRenamed("text_sha256", "read_back")
+    return findings.join(rewritten, "file_path", "left").select(
+        "file_path", "status", source, F.coalesce("read_back", "text_sha256").alias("text_sha256")
+    )

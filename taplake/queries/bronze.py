@@ -121,18 +121,7 @@ def mirror_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     roots = {name: f"{folder}/{name}" for name in ROOTS}
     findings = mirror.repair(spark, roots, write_log=files)
-    agreed = (
-        mirror.digests(spark, roots)
-        .groupBy("file_path", "text_sha256")
-        .count()
-        .where(F.col("count") == len(roots))
-    )
-    return findings.join(agreed, "file_path", "left").select(
-        F.url_decode("file_path").alias("file_path"),
-        "status",
-        "source_root",
-        F.when(F.col("source_root").isNotNull(), F.col("text_sha256")).alias("text_sha256"),
-    )
+    return findings.withColumn("file_path", F.url_decode("file_path"))
 
 
 MIRROR_REPAIR_SQL = f"""

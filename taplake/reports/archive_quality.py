@@ -1,13 +1,15 @@
 """Checks of the parsed but uncleaned archive: what is wrong in it, and what cleaning costs."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from taplake.feed import LISTINGS, Feed
-from taplake.functions.text import decimal_number, is_filled, trim_spaces
+from taplake.functions.text import decimal_number, is_filled, null_to_empty, trim_spaces
 from taplake.operators.calendar import densify, distinct_dates
 from taplake.operators.conform import curate_text
 from taplake.operators.skew import commonest, spread, with_totals
@@ -32,17 +34,19 @@ def raw_counts(snapshots: DataFrame, feed: Feed) -> DataFrame:
 def null_keys(snapshots: DataFrame, feed: Feed) -> DataFrame:
     """Each required value that is null, is empty, or would be erased by cleaning."""
 
+    def is_lost(name: str) -> Column:
+        return null_to_empty(curate_text(F.col(name), name, feed)) == ""
+
     def finding(name: str) -> Column:
         raw = F.col(name)
-        reason = (
-            F.when(raw.isNull(), "null")
-            .when(raw == "", "empty")
-            .when(~is_filled(curate_text(raw, name, feed)), "erased")
+        reason = F.when(raw.isNull(), "null").when(raw == "", "empty").when(is_lost(name), "erased")
+        return F.struct(
+            F.lit(name).alias("key_column"), reason.alias("reason"), raw.alias("raw_value")
         )
-        return F.struct(F.lit(name).alias("key_column"), reason.alias("reason"), raw.alias("raw_value"))
 
     return (
-        snapshots.select("row_no", "snapshot_date", F.inline(F.array(*map(finding, feed.required))))
+        snapshots.where(reduce(operator.or_, map(is_lost, feed.required)))
+        .select("row_no", "snapshot_date", F.inline(F.array(*map(finding, feed.required))))
         .where(F.col("reason").isNotNull())
         .select("row_no", "key_column", "snapshot_date", "reason", "raw_value")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.contact import web_host
 from taplake.functions.text import empty_to_null, fold, is_filled, words
-from taplake.operators.skew import attach, top_k, with_totals
+from taplake.operators.skew import attach, top_k
 from taplake.workspace import materialize
 
 _LOCATION = ["country", "state"]
@@ -80,11 +80,11 @@ def website_chains(listings: DataFrame) -> DataFrame:
     country, state = map(F.col, _LOCATION)
     full_location = F.when(country.isNotNull() & state.isNotNull(), F.struct(country, state))
     return (
-        listings.withColumn("host", web_host(F.col("website_url")))
-        .where(F.col("host").isNotNull() & is_filled(F.col("id")))
+        listings.where(is_filled(F.col("id")))
+        .withColumn("host", web_host(F.col("website_url")))
         .groupBy("host")
         .agg(
-            F.count_distinct("id").alias("listing_count"),
+            F.count_distinct(F.when(F.col("host").isNotNull(), F.col("id"))).alias("listing_count"),
             F.count_distinct(country).alias("country_count"),
             F.count_distinct(full_location).alias("state_count"),
         )

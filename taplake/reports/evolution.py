@@ -59,20 +59,21 @@ def type_transitions(snapshots: DataFrame) -> DataFrame:
 
 def lifespans(snapshots: DataFrame) -> DataFrame:
     """When each listing entered and left the directory, and how often it came back."""
-    dates = distinct_dates(snapshots)
-    seen = F.col("seen")
-    listings = (
-        with_adjacent_dates(snapshots.where(is_filled(F.col("id"))), dates)
-        .select("id", "snapshot_date", "previous_date", "next_date")
-        .distinct()
-        .withColumn("seen", F.lag("snapshot_date").over(timeline()))
-    )
-    return listings.groupBy("id").agg(
-        F.min("snapshot_date").alias("first_seen"),
-        F.max("snapshot_date").alias("last_seen"),
-        F.count("*").alias("dates_seen"),
-        F.count_if(seen != F.col("previous_date")).alias("comebacks"),
-        F.max_by("next_date", "snapshot_date").alias("left_on"),
+    days = F.collect_set(F.struct("snapshot_date", "next_date"))
+    seen, followed_by = F.col("days.snapshot_date"), F.col("days.next_date")
+    entries = F.size(F.array_except(seen, followed_by))
+    return (
+        with_adjacent_dates(snapshots.where(is_filled(F.col("id"))), distinct_dates(snapshots))
+        .groupBy("id")
+        .agg(F.sort_array(days).alias("days"))
+        .select(
+            "id",
+            F.element_at(seen, 1).alias("first_seen"),
+            F.element_at(seen, -1).alias("last_seen"),
+            F.size(seen).cast("long").alias("dates_seen"),
+            (entries - 1).cast("long").alias("comebacks"),
+            F.element_at(followed_by, -1).alias("left_on"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.feed import Feed
-from taplake.functions.json_text import object_keys, object_kinds
+from taplake.functions.json_text import entry_field, entry_kind, object_keys, typed_entries
 from taplake.functions.text import ascii_lower
 from taplake.operators.calendar import distinct_dates, with_adjacent_dates
 from taplake.operators.conform import curate_payloads, parse_payloads
@@ -71,8 +71,13 @@ def snapshot_checks(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _kind_counts(records: DataFrame) -> DataFrame:
-    fields = spread(records).select("snapshot_date", F.inline(object_kinds(F.col("payload"))))
-    return fields.groupBy("snapshot_date", "field", "kind").agg(F.count("*").alias("records"))
+    return (
+        spread(records)
+        .select("snapshot_date", F.inline(typed_entries(F.col("payload"))))
+        .groupBy("snapshot_date", "key", entry_kind(F.col("value")).alias("kind"))
+        .agg(F.count("*").alias("records"))
+        .withColumn("field", entry_field(F.col("key")))
+    )
 
 
 def infer_schema(records: DataFrame) -> DataFrame:

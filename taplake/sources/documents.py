@@ -4,6 +4,7 @@ Snapshots lie in dated folders, ``<root>/<YYYY-MM-DD>/<file>``. Spark skips empt
 names that start with ``.`` or ``_``.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.json_text import document_records
 from taplake.sources import filesystem
+from taplake.workspace import materialize
 
 
 def _path_below(spark: SparkSession, root: str) -> Column:
@@ -25,10 +27,11 @@ def _path_below(spark: SparkSession, root: str) -> Column:
 def _read_text(spark: SparkSession, root: str, whole_files: bool) -> DataFrame:
     if not filesystem.exists(spark, root):
         return spark.createDataFrame([], "file_path string, modified_at timestamp, text string")
-    return spark.read.text(root, wholetext=whole_files, recursiveFileLookup=True).select(
+    source, content = ("binaryFile", "content") if whole_files else ("text", "value")
+    return spark.read.load(root, source, recursiveFileLookup=True).select(
         _path_below(spark, root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("text"),
+        F.col(content).cast("string").alias("text"),
     )
 
 
@@ -82,7 +85,7 @@ def portable_path(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(escaped, r"\A\.", "%2E"), r"\A_", "%5F")
 
 
-class _Folder:
+class Folder:
     """A root opened from inside a task, where Spark's own file systems are out of reach."""
 
     def __init__(self, uri: str) -> None:
@@ -109,20 +112,6 @@ class _Folder:
             file.write(content)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for values in zip(*batch.columns):
-            yield tuple(value.as_py() for value in values)
-
-
-def _tally(files: int) -> pa.RecordBatch:
-    return pa.record_batch({"files": pa.array([files], pa.int64())})
-
-
-def _total(tallies: DataFrame) -> int:
-    return tallies.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
-
-
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's ``text`` to its ``file_path`` below ``root``; return how many.
 
@@ -132,29 +121,35 @@ def write_files(files: DataFrame, root: str) -> int:
     root = filesystem.qualify(files.sparkSession, root)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, written = _Folder(root), 0
-        for written, (file_path, content) in enumerate(_rows(batches), start=1):
-            folder.write(file_path, content)
-        yield _tally(written)
+        folder = Folder(root)
+        for batch in batches:
+            for file_path, content in zip(*batch.columns):
+                folder.write(file_path.as_py(), content.as_py())
+            yield batch.select(["file_path"])
 
     contents = files.select("file_path", F.col("text").cast("binary"))
-    return _total(contents.mapInArrow(write, "files long"))
+    return contents.mapInArrow(write, "file_path string").count()
 
 
-def copy_files(copies: DataFrame, roots: dict[str, str]) -> int:
-    """Copy each ``file_path`` from its ``source_root`` to its ``target_root``; return how many.
+def copy_files(copies: DataFrame, roots: dict[str, str]) -> DataFrame:
+    """Copy each ``file_path`` from its ``source_root`` to its ``target_root``, named in ``roots``.
 
-    Both columns hold names from ``roots``. The bytes go from storage to storage, not through
-    a shuffle.
+    The bytes go from storage to storage, not through a shuffle. Returns each path with the
+    ``text_sha256`` of the new copy as it was read back.
     """
-    roots = {name: filesystem.qualify(copies.sparkSession, uri) for name, uri in roots.items()}
+    spark = copies.sparkSession
+    roots = {name: filesystem.qualify(spark, uri) for name, uri in roots.items()}
 
     def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders, copied = {name: _Folder(uri) for name, uri in roots.items()}, 0
-        for copied, (file_path, source, target) in enumerate(_rows(batches), start=1):
-            folders[target].write(file_path, folders[source].read(file_path))
-        yield _tally(copied)
-
-    tasks = copies.sparkSession.sparkContext.defaultParallelism
-    orders = copies.select("file_path", "source_root", "target_root").repartition(tasks, "file_path")
-    return _total(orders.mapInArrow(copy, "files long"))
+        folders = {name: Folder(uri) for name, uri in roots.items()}
+        for batch in batches:
+            digests = []
+            for file_path, source, target in zip(*batch.to_pydict().values()):
+                folders[target].write(file_path, folders[source].read(file_path))
+                digests.append(hashlib.sha256(folders[target].read(file_path)).hexdigest())
+            yield pa.record_batch({"file_path": batch["file_path"], "text_sha256": digests})
+
+    orders = copies.select("file_path", "source_root", "target_root").repartition(
+        spark.sparkContext.defaultParallelism, "file_path"
+    )
+    return materialize(orders.mapInArrow(copy, "file_path string, text_sha256 string"))
