@@ -172,7 +172,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("taplake").setLevel(logging.INFO)
     name = f"taplake {options.command}"
-    spark = local_session(name, options.local) if options.local else build_session(name)
+    spark = SparkSession.getActiveSession() or (
+        local_session(name, options.local) if options.local else build_session(name)
+    )
     try:
         options.run(spark, options)
     except LakeError as error:

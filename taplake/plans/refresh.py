@@ -42,17 +42,18 @@ class Retry:
 
 
 def reconcile(lake: Lake, feed: Feed, day: date) -> int:
-    """Check that bronze, silver and gold account for the same number of records; return it."""
-    layers = {
-        "bronze": lake.read(feed.bronze.day(day)).agg(F.count("*")),
-        "silver": lake.read(feed.silver).agg(F.count("*")),
-        "gold": lake.read(feed.gold).agg(F.coalesce(F.sum(feed.count_name), F.lit(0))),
+    """Check that silver has every bronze record and gold every silver key; return the records."""
+    silver = lake.read(feed.silver)
+    totals = {
+        "bronze_rows": lake.read(feed.bronze.day(day)).agg(F.count("*")),
+        "silver": silver.agg(F.struct(F.count("*").alias("rows"), F.count(feed.key).alias("keys"))),
+        "gold_total": lake.read(feed.gold).agg(F.coalesce(F.sum(feed.count_name), F.lit(0))),
     }
-    totals = [total.scalar().alias(layer) for layer, total in layers.items()]
-    counts = lake.spark.range(1, numPartitions=1).select(*totals).first()
-    if len(set(counts)) > 1:
-        raise CountMismatchError(f"the layers of {day} disagree: {counts.asDict()}")
-    return counts["bronze"]
+    scalars = [total.scalar().alias(name) for name, total in totals.items()]
+    found = lake.spark.range(1, numPartitions=1).select(*scalars).first()
+    if found["silver"] != (found["bronze_rows"], found["gold_total"]):
+        raise CountMismatchError(f"the layers of {day} disagree: {found.asDict(recursive=True)}")
+    return found["bronze_rows"]
 
 
 def refresh(

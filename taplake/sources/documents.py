@@ -13,6 +13,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.errors import IncompleteTableError
 from taplake.functions.json_text import document_records
 from taplake.sources import filesystem
 from taplake.workspace import materialize
@@ -51,7 +52,7 @@ def read_snapshots(
     if day is not None:
         folder = f"{root}/{day.isoformat()}"
         if not filesystem.exists(spark, folder):
-            raise FileNotFoundError(folder)
+            raise IncompleteTableError(f"there is no snapshot at {folder}")
         texts = _read_text(spark, folder, whole_files)
         return texts.select("file_path", F.lit(day).alias("snapshot_date"), "text")
     parts = F.split("file_path", "/", 2)
