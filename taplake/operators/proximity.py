@@ -8,7 +8,7 @@ small cubes, so a town of n sites costs about n^1.5 comparisons instead of n^2.
 
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,40 +38,49 @@ def _with_position(points: DataFrame) -> DataFrame:
     return points.select("id", *((steps[axis] / _STEPS_PER_KM).alias(axis) for axis in AXES))
 
 
-def _cube(position: Sequence[Column], root_km: float, depth: int) -> Column:
-    indexes = [F.floor(p / root_km * float(_SPLIT**depth)) for p in position]
-    return F.struct(F.lit(depth).alias("depth"), *(i.alias(a) for i, a in zip(indexes, AXES)))
+def _cube(position: Column, root_km: float, depth: int) -> Column:
+    """The cube that holds a position. Cubes are ``root_km`` wide at depth 0."""
+    indexes = (F.floor(position[a] / root_km * float(_SPLIT**depth)).alias(a) for a in AXES)
+    return F.struct(F.lit(depth).alias("depth"), *indexes)
+
+
+def _box(low: Column, high: Column) -> Column:
+    return F.struct(low.alias("low"), high.alias("high"))
 
 
 def _bounding_box() -> Column:
-    ends = {"min": F.min, "max": F.max}
-    return F.struct(*(ends[end](axis).alias(f"{end}_{axis}") for end in ends for axis in AXES))
+    return _box(*(F.struct(*(end(axis).alias(axis) for axis in AXES)) for end in (F.min, F.max)))
+
+
+def _in_radius(offsets: Iterable[Column]) -> Column:
+    squared_length = reduce(operator.add, (offset * offset for offset in offsets))
+    return squared_length <= F.col("radius") * F.col("radius")
 
 
-def _squared_length(vector: Sequence[Column]) -> Column:
-    return reduce(operator.add, (component * component for component in vector))
+def _close(a: Column, b: Column) -> Column:
+    """Whether two sites are within the radius."""
+    return _in_radius(a[axis] - b[axis] for axis in AXES)
 
 
-def _squared_gap(a: Column, b: Column) -> Column:
-    """The least squared distance between two boxes."""
-    return _squared_length(
-        [
-            F.greatest(a[f"min_{x}"] - b[f"max_{x}"], b[f"min_{x}"] - a[f"max_{x}"], F.lit(0.0))
-            for x in AXES
-        ]
+def _partly_close(a: Column, b: Column) -> Column:
+    """Whether any of one box is within the radius of any of another."""
+    return _in_radius(
+        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
+        for axis in AXES
     )
 
 
-def _squared_span(a: Column, b: Column) -> Column:
-    """The greatest squared distance between two boxes."""
-    return _squared_length(
-        [F.greatest(a[f"max_{x}"] - b[f"min_{x}"], b[f"max_{x}"] - a[f"min_{x}"]) for x in AXES]
+def _wholly_close(a: Column, b: Column) -> Column:
+    """Whether all of one box is within the radius of all of another."""
+    return _in_radius(
+        F.greatest(a["high"][axis] - b["low"][axis], b["high"][axis] - a["low"][axis])
+        for axis in AXES
     )
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """Nested cubes: a summary of the cubes at each depth, and the sites of the unsplit ones."""
+    """Nested cubes: a summary of those at each depth from 1, and the sites of the unsplit ones."""
 
     root_km: float
     depths: list[DataFrame]
@@ -79,12 +88,12 @@ class _Grid:
 
     @classmethod
     def build(cls, positions: DataFrame, root_km: float, leaf_sites: int) -> "_Grid":
-        position = [F.col(axis) for axis in AXES]
+        """Split cubes until none holds more than ``leaf_sites`` distinct positions."""
         sites = positions.groupBy(*AXES).agg(F.count("*").alias("weight"))
         sites = materialize(sites.withColumn("site_no", F.monotonically_increasing_id()))
         depths, settled = [], []
         while True:
-            placed = sites.withColumn("cube", _cube(position, root_km, len(depths)))
+            placed = sites.withColumn("cube", _cube(F.struct(*AXES), root_km, len(depths) + 1))
             cubes = placed.groupBy("cube").agg(
                 (F.count("*") > leaf_sites).alias("crowded"),
                 F.sum("weight").alias("weight"),
@@ -92,11 +101,11 @@ class _Grid:
             )
             depths.append(materialize(cubes))
             crowded = depths[-1].where("crowded").select("cube")
-            if crowded.isEmpty():
+            if not crowded.count():
                 settled.append(placed)
                 break
-            settled.append(placed.join(crowded, "cube", "anti"))
-            sites = materialize(placed.join(crowded, "cube", "semi"))
+            settled.append(attach(placed, crowded, ["cube"], "anti"))
+            sites = materialize(attach(placed, crowded, ["cube"], "semi"))
         leaves = (
             reduce(DataFrame.unionByName, settled)
             .groupBy("cube")
@@ -107,10 +116,6 @@ class _Grid:
         )
         return cls(root_km, depths, materialize(leaves))
 
-    def cube_of_box(self, box: Column, depth: int) -> Column:
-        """The cube at ``depth`` that holds a box of that depth or a deeper one."""
-        return _cube([box[f"min_{axis}"] for axis in AXES], self.root_km, depth)
-
     def near_cubes(self, radii: Sequence[float]) -> DataFrame:
         """For each ``leaf`` and ``radius``, cubes that cover all sites in its reach once.
 
@@ -124,41 +129,36 @@ class _Grid:
             F.explode(F.lit(list(radii))).alias("radius"),
         )
         for axis in AXES:
-            low, high = own[f"min_{axis}"] - radius, own[f"max_{axis}"] + radius
+            low, high = own["low"][axis] - radius, own["high"][axis] + radius
             span = F.sequence(F.floor(low / self.root_km), F.floor(high / self.root_km))
             searching = searching.withColumn(axis, F.explode(span))
-        searching = searching.withColumn("within", F.struct(F.lit(0).alias("depth"), *AXES))
+        searching = searching.withColumn("parent", F.struct(F.lit(0).alias("depth"), *AXES))
 
+        in_reach, whole = _partly_close(own, box), _wholly_close(own, box)
+        undecided = F.col("crowded") & ~F.col("whole")
         found = []
-        for depth, cubes in enumerate(self.depths):
-            cubes = cubes.withColumn("within", self.cube_of_box(box, max(depth - 1, 0)))
-            met = (
-                searching.select("leaf", "leaf_box", "radius", "within")
-                .join(cubes, "within")
-                .where(_squared_gap(own, box) <= radius * radius)
-                .withColumn("whole", F.lit(depth > 0) & (_squared_span(own, box) <= radius * radius))
-                .drop("within")
+        for parent_depth, cubes in enumerate(self.depths):
+            children = cubes.withColumn("parent", _cube(box["low"], self.root_km, parent_depth))
+            met = materialize(
+                searching.select("leaf", "leaf_box", "radius", "parent")
+                .join(children, "parent")
+                .where(in_reach)
+                .withColumn("whole", whole)
+                .drop("parent")
             )
-            met = materialize(met)
-            undecided = F.col("crowded") & ~F.col("whole")
             found.append(met.where(~undecided))
-            searching = met.where(undecided).withColumnRenamed("cube", "within")
+            searching = met.where(undecided).withColumnRenamed("cube", "parent")
         return reduce(DataFrame.unionByName, found)
 
-    def close_sites(self, leaf_pairs: DataFrame) -> DataFrame:
-        """Each ``site`` of a leaf with each ``other`` site of its paired leaf in the radius."""
-        own_sites = self.leaves.select(F.col("cube").alias("leaf"), F.col("sites").alias("own"))
+    def with_sites(self, pairs: DataFrame) -> DataFrame:
+        """Add to pairs of leaves the ``leaf_sites`` of the one and the ``sites`` of the other."""
+        sites = self.leaves.select("cube", "sites")
         # A pair is a few bytes but many comparisons, so its size would earn it too few tasks.
-        tasks = int(leaf_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        site, other, radius = F.col("site"), F.col("other"), F.col("radius")
+        tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            leaf_pairs.select("leaf", "cube", "radius")
-            .repartition(tasks, "leaf")
-            .join(own_sites, "leaf")
-            .join(self.leaves.select("cube", "sites"), "cube")
-            .select("radius", "sites", F.explode("own").alias("site"))
-            .select("radius", "site", F.explode("sites").alias("other"))
-            .where(_squared_length([site[axis] - other[axis] for axis in AXES]) <= radius * radius)
+            pairs.repartition(tasks, "leaf")
+            .join(sites.toDF("leaf", "leaf_sites"), "leaf")
+            .join(sites, "cube")
         )
 
 
@@ -175,20 +175,28 @@ def count_within(
     near = grid.near_cubes(sorted(set(radii.values())))
     sites = grid.leaves.select(F.col("cube").alias("leaf"), F.inline("sites"))
 
-    in_bulk = near.where("whole").groupBy("leaf", "radius").agg(F.sum("weight").alias("found"))
-    one_by_one = (
-        grid.close_sites(near.where(~F.col("whole")))
+    site, box = F.col("site"), F.col("box")
+    # A cube that lies wholly in a site's radius counts as one heavy site in its own place.
+    as_one = F.array(site.withField("weight", F.col("weight")))
+    others = F.when(_wholly_close(_box(site, site), box), as_one).otherwise(F.col("sites"))
+    by_sites = (
+        grid.with_sites(near.where(~F.col("whole")))
+        .withColumn("site", F.explode("leaf_sites"))
+        .where(_partly_close(_box(site, site), box))
+        .select("radius", "site", F.explode(others).alias("other"))
+        .where(_close(site, F.col("other")))
         .groupBy("site.site_no", "radius")
         .agg(F.sum("other.weight").alias("found"))
     )
-    others = [
+    by_boxes = near.where("whole").groupBy("leaf", "radius").agg(F.sum("weight").alias("found"))
+    counts = [
         (F.sum(F.when(F.col("radius") == radius, F.col("found"))) - 1).alias(name)
         for name, radius in radii.items()
     ]
     per_site = (
-        one_by_one.unionByName(in_bulk.join(sites, "leaf").select(one_by_one.columns))
+        by_sites.unionByName(by_boxes.join(sites, "leaf").select(by_sites.columns))
         .groupBy("site_no")
-        .agg(*others)
+        .agg(*counts)
         .join(sites, "site_no")
     )
     return attach(positions, per_site.select(*AXES, *radii), AXES).select("id", *radii)
@@ -197,41 +205,29 @@ def count_within(
 def chain_within(points: DataFrame, radius_km: float, leaf_sites: int = LEAF_SITES) -> DataFrame:
     """Give the same ``component`` to all ids that steps of at most ``radius_km`` connect.
 
-    A cube whose diagonal is the radius is connected in itself. Such cubes, not the points, are
-    the nodes of the graph, and each has links to a bounded number of others.
+    The grid is sized so that the diagonal of its largest cubes is the radius, which connects each
+    of them in itself. Those cubes, not the points, are the nodes of the graph, and the first close
+    pair of sites is enough to link two of them.
     """
     radius = chord_km(radius_km)
     positions = materialize(_with_position(points))
     grid = _Grid.build(positions, _SPLIT * radius / math.sqrt(3), leaf_sites)
-    near = grid.near_cubes([radius])
 
-    def node(position: Sequence[Column]) -> Column:
-        return _cube(position, grid.root_km, 1)
+    def node(position: Column) -> Column:
+        return F.concat_ws(",", *(_cube(position, grid.root_km, 1)[axis] for axis in AXES))
 
-    def name(cube: Column) -> Column:
-        return F.concat_ws(",", *(cube[axis] for axis in AXES))
+    def has_close_site(site: Column) -> Column:
+        in_reach = _partly_close(_box(site, site), F.col("box"))
+        return in_reach & F.exists("sites", lambda other: _close(site, other))
 
-    # From depth 1 on, a cube lies inside a single node.
-    near = near.withColumns(
-        {
-            "source": F.when(F.col("leaf.depth") > 0, grid.cube_of_box(F.col("leaf_box"), 1)),
-            "target": F.when(F.col("cube.depth") > 0, grid.cube_of_box(F.col("box"), 1)),
-        }
-    )
-    leaf_nodes = (
-        grid.leaves.select(F.col("cube").alias("leaf"), F.inline("sites"))
-        .select("leaf", node([F.col(axis) for axis in AXES]).alias("source"))
-        .distinct()
+    near = (
+        grid.near_cubes([radius])
+        .withColumns({"source": node(F.col("leaf_box.low")), "target": node(F.col("box.low"))})
+        .where(F.col("source") < F.col("target"))
     )
-    by_boxes = near.where("whole").select("leaf", "target").distinct().join(leaf_nodes, "leaf")
-    by_boxes = by_boxes.select("source", "target").distinct()
-    open_pairs = near.where(~F.col("whole")).join(by_boxes, ["source", "target"], "anti")
-    by_sites = grid.close_sites(open_pairs).select(
-        node([F.col("site")[axis] for axis in AXES]).alias("source"),
-        node([F.col("other")[axis] for axis in AXES]).alias("target"),
-    )
-    links = by_boxes.unionByName(by_sites.where(F.col("source") != F.col("target")).distinct())
-    links = links.select(*(name(F.col(end)).alias(end) for end in ("source", "target")))
-
-    nodes = positions.select("id", name(node([F.col(axis) for axis in AXES])).alias("cube"))
+    by_boxes = near.where("whole").select("source", "target").distinct()
+    unsettled = near.where(~F.col("whole")).join(by_boxes, ["source", "target"], "anti")
+    by_sites = grid.with_sites(unsettled).where(F.exists("leaf_sites", has_close_site))
+    links = by_boxes.unionByName(by_sites.select("source", "target").distinct())
+    nodes = positions.select("id", node(F.struct(*AXES)).alias("cube"))
     return with_component(nodes, "cube", links).drop("cube")

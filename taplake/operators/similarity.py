@@ -2,7 +2,8 @@
 
 Two sets can only reach the threshold if they share one of their rarest tokens, early enough in
 both to leave room for the required overlap (Xiao, Wang, Lin and Yu, "Efficient similarity joins
-for near duplicate detection", 2008). Only such pairs are compared.
+for near duplicate detection", 2008). Only such pairs meet, and a 64-bit summary of each set
+dismisses most of them before their tokens are fetched.
 """
 
 from collections.abc import Sequence
@@ -27,15 +28,26 @@ def all_tiles(size: Column, tile_size: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(size / tile_size) - 1))
 
 
+def _parity_bits(tokens: Column) -> Column:
+    """Let each token flip one of 64 bits: two sets differ in no more bits than tokens."""
+
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
+
+    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+
+
 def _shared_tokens(sets: DataFrame, block: Sequence[str]) -> DataFrame:
     """The tokens that several sets of a block hold, with how many ``remain`` from each on.
 
     Tokens are ordered from rare to common within their own block. The name of a town is rare
     in the world, but tells nothing apart inside the town.
     """
-    tokens = sets.select(
-        "set_no", *block, F.size("tokens").alias("size"), F.explode("tokens").alias("token")
-    ).select("set_no", "size", F.xxhash64(*block, "token").alias("token"))
+    tokens = (
+        sets.withColumns({"size": F.size("tokens"), "bits": _parity_bits(F.col("tokens"))})
+        .withColumn("token", F.explode("tokens"))
+        .select("set_no", "size", "bits", F.xxhash64(*block, "token").alias("token"))
+    )
     holders = tokens.groupBy("token").agg(F.count("*").alias("holders"))
     common_first = Window.partitionBy("set_no").orderBy(F.desc("holders"), F.desc("token"))
     shared = attach(tokens, holders.where(F.col("holders") > 1), ["token"])
@@ -47,7 +59,7 @@ def _candidates(shared: DataFrame, threshold: Fraction, tile_size: int) -> DataF
     size, remain, holders = F.col("size").cast("long"), F.col("remain"), F.col("holders")
 
     def side(name: str) -> Column:
-        return F.struct(size.alias("size"), "set_no", "remain").alias(name)
+        return F.struct(size.alias("size"), "set_no", "remain", "bits").alias(name)
 
     smaller = shared.where(remain * (whole + part) >= 2 * part * size).select(
         "token", side("a"), all_tiles(holders, tile_size).alias("tile")
@@ -56,10 +68,13 @@ def _candidates(shared: DataFrame, threshold: Fraction, tile_size: int) -> DataF
         "token", side("b"), tile_of("set_no", holders, tile_size).alias("tile")
     )
     a, b = F.col("a"), F.col("b")
-    enough_left = F.least(a["remain"], b["remain"]) * (whole + part) >= part * (a["size"] + b["size"])
+    sizes = a["size"] + b["size"]
+    enough_left = F.least(a["remain"], b["remain"]) * (whole + part) >= part * sizes
+    differences = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
+    few_differences = differences * (whole + part) <= (whole - part) * sizes
     return (
         smaller.join(larger, ["token", "tile"])
-        .where((a < b) & enough_left)
+        .where(few_differences & enough_left & (a < b))
         .select(a["set_no"].alias("set_a"), b["set_no"].alias("set_b"))
         .distinct()
     )

@@ -127,17 +127,18 @@ def assert_good_territories(assigned, points):
     places = on_sphere(rows["latitude"], rows["longitude"])
     own = on_sphere(rows["centre_latitude"], rows["centre_longitude"])
 
-    def cost(centres):
-        return ((places[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum()
+    def costs(centres):
+        return ((places[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1)
 
-    actual = ((places - own) ** 2).sum()
-    assert actual == pytest.approx(cost(np.unique(own, axis=0)), abs=1e-20)
+    own_costs = ((places - own) ** 2).sum(axis=1)
+    assert (own_costs <= costs(np.unique(own, axis=0))).all()
+    actual = own_costs.sum()
     means = pd.DataFrame(places).groupby(rows["territory"]).transform("mean").to_numpy()
     best = means / np.linalg.norm(means, axis=1, keepdims=True)
     assert ((places - best) ** 2).sum() >= 0.99 * actual - 1e-20
     cells = (rows[["latitude", "longitude"]] // 10).groupby(["latitude", "longitude"]).size()
     middles = np.array(list(cells.sort_values(ascending=False, kind="stable").index[:20])) * 10 + 5
-    assert actual <= cost(on_sphere(*middles.T)) + 1e-20
+    assert actual <= costs(on_sphere(*middles.T)).sum()
 
 
 def test_territories_are_settled_and_beat_the_grid(spark, medium_tables):
