@@ -2,9 +2,9 @@
 
 Two listings are the same brewery if they are in the same place and nothing but spelling tells
 them apart. A place is a street address in a city or, where addresses do not contradict it, a
-spot on the map or a phone, website or postal code within a city. Listings with the same address
-and phone are the same whatever their names. Branches of a chain share names, phones and
-websites but not addresses, and so stay apart.
+spot on the map or a phone, website or postal code within a city. Listings that share a phone at
+one address or spot are the same whatever their names. Branches of a chain share names, phones
+and websites but not addresses, and so stay apart.
 """
 
 from fractions import Fraction
@@ -85,6 +85,7 @@ def _places(entries: DataFrame) -> DataFrame:
         place("postal code", "city_key", "postal_key", "name_key"),
         place("spot", "spot"),
         place("address and phone", "address_key", "phone_key", by_name=False),
+        place("spot and phone", "spot", "phone_key", by_name=False),
     )
     state_key = empty_to_null(letters_and_digits(F.col("state"))).alias("state_key")
     members = entries.select(F.col("entry").alias("id"), "address_key", state_key, F.inline(places))

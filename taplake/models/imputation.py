@@ -21,6 +21,7 @@ from taplake.workspace import materialize
 
 _LEGAL_FORMS = ("llc", "inc", "ltd", "gmbh")
 _MEDIAN_ACCURACY = 1000
+_DECIMALS = 9
 # An area with fewer known points gives way to a wider one: one misplaced point could lead it.
 _TRUSTED_POINTS = 3
 
@@ -127,9 +128,10 @@ def predict_points(listings: DataFrame) -> DataFrame:
     smallest = F.min(F.when(F.col("points").isNotNull(), F.struct("width", *AXES)))
     placed = attach(members, centres, ["area", "width"], "left").groupBy("id", "split")
     x, y, z = (F.col("centre")[axis] for axis in AXES)
-    latitude, longitude = vector_latitude(x, y, z), vector_longitude(x, y)
+    latitude = F.round(vector_latitude(x, y, z), _DECIMALS)
+    longitude = F.round(vector_longitude(x, y), _DECIMALS)
     # The point 0, 0 would be read as missing.
-    latitude = F.when((latitude == 0) & (longitude == 0), 1e-9).otherwise(latitude)
+    latitude = F.when((latitude == 0) & (longitude == 0), 10.0**-_DECIMALS).otherwise(latitude)
     return placed.agg(smallest.alias("centre")).select(
         "id", "split", latitude.alias("predicted_latitude"), longitude.alias("predicted_longitude")
     )

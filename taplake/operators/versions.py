@@ -6,6 +6,7 @@ window after that holds at most one row per calendar day.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -82,34 +83,45 @@ def build_history(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def extend_history(
-    history: DataFrame, snapshot: DataFrame, day: date, columns: Sequence[str]
+def advance_history(
+    lasting: DataFrame, ended: DataFrame, snapshot: DataFrame, day: date, columns: Sequence[str]
 ) -> DataFrame:
-    """Merge the full snapshot of a newer ``day`` into a history, as a rebuild would have it."""
-    today = sightings(snapshot, columns).select("id", F.col("content").alias("today"))
-    newest = F.col("version_no").eqNullSafe(F.max("version_no").over(Window.partitionBy("id")))
-    stored = history.select(
-        "id", "version_no", F.struct(*columns).alias("content"), "valid_from", "valid_to"
-    ).withColumn("newest", newest)
-
-    is_open = F.col("version_no").isNotNull() & F.col("valid_to").isNull()
-    lasts = is_open & F.col("content").eqNullSafe(F.col("today"))
-    kept = F.struct(
-        "version_no",
-        "content",
-        "valid_from",
-        F.when(is_open & ~lasts, F.lit(day)).otherwise(F.col("valid_to")).alias("valid_to"),
+    """The versions that end on ``day`` or last beyond it, given that day's full snapshot.
+
+    ``lasting`` and ``ended`` are the history before the day. Of the ended versions only the
+    numbers are read, which an id needs when it comes back.
+    """
+    content = F.struct(*columns).alias("content")
+    facts = (
+        lasting.select("id", "version_no", content, "valid_from"),
+        ended.select("id", "version_no"),
+        snapshot.where(is_filled(F.col("id"))).select("id", "row_no", content),
     )
-    opened = F.struct(
-        (F.coalesce("version_no", F.lit(0)) + 1).alias("version_no"),
-        F.col("today").alias("content"),
-        F.lit(day).alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
+    ids = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy("id")
+        .agg(
+            F.coalesce(F.max("version_no"), F.lit(0)).alias("version_no"),
+            F.max("valid_from").alias("valid_from"),
+            F.max_by("content", "valid_from").alias("before"),
+            F.max_by("content", "row_no").alias("today"),
+        )
     )
-    opens = F.coalesce("newest", F.lit(True)) & F.col("today").isNotNull() & ~lasts
+
+    def version(number: Column, values: Column, valid_from: Column, valid_to: Column) -> Column:
+        return F.struct(
+            number.alias("version_no"),
+            values.alias("content"),
+            valid_from.alias("valid_from"),
+            valid_to.cast("date").alias("valid_to"),
+        )
+
+    number, before, today = F.col("version_no"), F.col("before"), F.col("today")
+    differs = ~before.eqNullSafe(today)
+    old = version(number, before, F.col("valid_from"), F.when(differs, day))
+    new = version(number + 1, F.when(differs, today), F.lit(day), F.lit(None))
     return (
-        stored.join(today, "id", "full")
-        .select("id", F.inline(F.array(kept, F.when(opens, opened))))
-        .where(F.col("version_no").isNotNull())
+        ids.select("id", F.inline(F.array(old, new)))
+        .where(F.col("content").isNotNull())
         .select("id", "version_no", "content.*", "valid_from", "valid_to")
     )

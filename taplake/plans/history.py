@@ -1,4 +1,8 @@
-"""A stored history of every listing's versions, kept up snapshot by snapshot."""
+"""A stored history of every listing's versions, kept up snapshot by snapshot.
+
+It is stored by the date on which versions ended. Ended versions never change, so a day's merge
+writes just two folders: the versions that the day ends, and those that still last.
+"""
 
 from datetime import date
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from taplake.operators.calendar import latest_date
-from taplake.operators.versions import build_history, extend_history
+from taplake.operators.versions import advance_history, build_history
 from taplake.sources.lake import Lake, Table
 
 TRACKED = ("name", "brewery_type", "address_1", "city", "country", "state")
@@ -22,6 +26,8 @@ HISTORY = Table(
             StructField("valid_to", DateType()),
         ]
     ),
+    ("valid_to",),
+    cluster=True,
 )
 
 
@@ -40,9 +46,10 @@ def merge_day(lake: Lake, snapshots: DataFrame, day: date) -> None:
     for label in filter(None, (copy.label(HISTORY) for copy in lake.copies())):
         if day < date.fromisoformat(label["through"]):
             raise ValueError(f"the history already reaches {label['through']}, past {day}")
-    stored = lake.read(HISTORY) if lake.exists(HISTORY) else lake.no_rows(HISTORY)
-    before_day = stored.where(F.col("valid_from") < day).withColumn(
-        "valid_to", F.nullif("valid_to", F.lit(day))
-    )
-    merged = extend_history(before_day, snapshots.where(F.col("snapshot_date") == day), day, TRACKED)
-    lake.replace(HISTORY, merged, {"through": day.isoformat()})
+    stored = lake.read_or_empty(HISTORY).where(F.col("valid_from") < day)
+    valid_to = F.col("valid_to")
+    lasting = stored.where(valid_to.isNull() | (valid_to == day)).drop("valid_to")
+    snapshot = snapshots.where(F.col("snapshot_date") == day)
+    versions = advance_history(lasting, stored.where(valid_to < day), snapshot, day, TRACKED)
+    lake.replace_days(HISTORY, versions, [day, None])
+    lake.set_label(HISTORY, {"through": day.isoformat()})

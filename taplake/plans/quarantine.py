@@ -46,7 +46,6 @@ def split_records(lake: Lake, records: DataFrame) -> None:
     lake.replace_days(ACCEPTED, judged.where(~rejected), days)
     lake.replace_days(REJECTED, judged.where(rejected), days)
 
-    accepted_dates, rejected_dates = (lake.read(t).select("snapshot_date") for t in (ACCEPTED, REJECTED))
-    stored = accepted_dates.union(rejected_dates).where(F.col("snapshot_date").isin(days)).count()
+    stored = sum(lake.read_days(table, days).count() for table in (ACCEPTED, REJECTED))
     if stored != offered:
         raise CountMismatchError(f"{offered} records were offered, but {stored} are stored")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taplake.feed import Feed
 from taplake.functions.json_text import is_object
 from taplake.operators.conform import curate, curate_payloads
+from taplake.operators.skew import spread
 from taplake.sources.documents import read_snapshots, scan_records
 from taplake.sources.lake import Label, Lake
 
@@ -66,6 +67,7 @@ class Offer:
 
 def publish_if_sound(lake: Lake, feed: Feed, records: DataFrame, day: date) -> Offer:
     """Replace silver with the raw ``records`` of ``day``, unless any is no JSON object."""
+    records = spread(records)
     offer = Offer(*records.agg(F.count("*"), F.count_if(~is_object(F.col("payload")))).first())
     if offer.published:
         lake.replace(feed.silver, curate_payloads(records, feed), {"snapshot_date": day.isoformat()})

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from taplake.feed import Feed
 from taplake.operators.conform import curate_payloads
-from taplake.operators.skew import attach, spread, top_k
+from taplake.operators.skew import spread, top_k
 from taplake.sources.lake import Lake, Table
 from taplake.workspace import materialize
 
@@ -22,7 +22,40 @@ def merged_silver(feed: Feed) -> Table:
 def _newest_records(records: DataFrame, feed: Feed) -> DataFrame:
     rows = curate_payloads(spread(records), feed, keep=["snapshot_date", "record_no"])
     newest = top_k(rows, [feed.key], [F.desc("snapshot_date"), F.desc("record_no")], 1)
-    return newest.select(*feed.schema.names, F.col("snapshot_date").alias("source_date"))
+    newest = newest.select(*feed.schema.names, F.col("snapshot_date").alias("source_date"))
+    # Filtering on the key any earlier would make Spark parse every payload twice.
+    return materialize(newest).where(F.col(feed.key).cast("string") != "")
+
+
+def _merge_into(copy: Lake, feed: Feed, stored: DataFrame, newest: DataFrame) -> None:
+    table, key = merged_silver(feed), feed.key
+    merged_so_far = stored.select(key, F.col("source_date").alias("merged_date")).dropna()
+    updates = (
+        newest.join(merged_so_far, key, "left")
+        .where(F.coalesce(F.col("source_date") >= F.col("merged_date"), F.lit(True)))
+        .drop("merged_date")
+    )
+    stored = stored.join(updates.select(key, F.lit(True).alias("replaced")), key, "left")
+    stays = F.col("replaced").isNull()
+
+    # This pass reads only keys, and returns one row per folder of the table.
+    folder = F.to_json(F.struct(*table.partition_by))
+    touched = dict(
+        stored.select(folder.alias("folder"), stays.alias("filled"), (~stays).alias("touched"))
+        .union(updates.select(folder, F.lit(True), F.lit(True)))
+        .groupBy("folder")
+        .agg(F.bool_or("filled").alias("filled"), F.bool_or("touched").alias("touched"))
+        .where("touched")
+        .drop("touched")
+        .collect()
+    )
+    kept = stored.where(stays).drop("replaced")
+    if copy.is_whole(table) and all(touched.values()):
+        # Silver will no longer be the snapshot that its label names.
+        copy.set_label(table, {})
+        copy.replace_partitions(table, kept.where(folder.isin(*touched)).unionByName(updates))
+    else:
+        copy.replace(table, kept.unionByName(updates), label={})
 
 
 def upsert(lake: Lake, feed: Feed, records: DataFrame) -> None:
@@ -31,17 +64,11 @@ def upsert(lake: Lake, feed: Feed, records: DataFrame) -> None:
     Newest means the latest ``snapshot_date``, then the highest ``record_no``. Records without a
     key are ignored, and so are those of an earlier date than the one already merged for their
     key, so snapshots may be merged again or out of order.
+
+    Only the partitions that gain or lose a row are rewritten. If one loses its last row, the
+    whole table is, because that is the only way in which Spark's writer drops a folder. Each
+    root is merged by itself, so that running again mends a stop between two roots.
     """
-    table, key = merged_silver(feed), feed.key
-    stored = lake.read(table)
-    merged_so_far = stored.where(F.col("source_date").isNotNull()).select(
-        key, F.col("source_date").alias("merged_date")
-    )
-    # Filtering on the key before this point would make Spark parse every payload twice.
-    newest = materialize(_newest_records(records, feed)).where(F.col(key) != "")
-    updates = (
-        newest.join(merged_so_far, key, "left")
-        .where(F.coalesce(F.col("source_date") >= F.col("merged_date"), F.lit(True)))
-        .drop("merged_date")
-    )
-    lake.replace(table, attach(stored, updates.select(key), [key], "anti").unionByName(updates))
+    table, newest = merged_silver(feed), _newest_records(records, feed)
+    for copy in sorted(lake.copies(), key=lambda copy: copy.is_whole(table)):
+        _merge_into(copy, feed, (copy if copy.is_whole(table) else lake).read(table), newest)

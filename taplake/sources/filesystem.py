@@ -21,6 +21,13 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return filesystem.exists(path)
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """Return the path of some entry of a folder that is not hidden, if there is one."""
+    filesystem, pattern = _resolve(spark, f"{folder}/[^._]*")
+    entries = filesystem.globStatus(pattern)
+    return entries[0].getPath().toString() if entries else None
+
+
 def read_marker(spark: SparkSession, uri: str) -> str | None:
     """Return the text of a small file, or None if it is missing."""
     filesystem, path = _resolve(spark, uri)

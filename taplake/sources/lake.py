@@ -5,10 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taplake.errors import IncompleteTableError
@@ -18,10 +16,11 @@ from taplake.workspace import materialize, new_folder
 
 _COMMIT_MARKER = "_SUCCESS"
 _LABEL_FILE = "_LABEL"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Opening a file costs time however few rows it gets, so even a small write uses every core.
 _CLUSTERING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-Label = Mapping[str, str | int]
+Label = Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -39,11 +38,11 @@ class Table:
     format: str = "parquet"
     cluster: bool = False
 
-    def day(self, day: date) -> "Table":
+    def day(self, day: date | None) -> "Table":
         """One date's folder of a table that is partitioned by date first."""
         column, *others = self.partition_by
         schema = StructType([field for field in self.schema if field.name != column])
-        path = f"{self.path}/{column}={day.isoformat()}"
+        path = f"{self.path}/{column}={day or _NULL_FOLDER}"
         return Table(path, schema, tuple(others), self.format, self.cluster)
 
 
@@ -52,7 +51,7 @@ class Lake:
     """Storage roots that hold the same tables: writes go to all, reads to the first whole one.
 
     Roots are written one after another, so with two or more a stop never leaves a table
-    without a whole copy.
+    without a whole copy. A write may carry a label, a small note on what the table now holds.
     """
 
     spark: SparkSession
@@ -91,83 +90,99 @@ class Lake:
         return all(filesystem.exists(self.spark, marker) for marker in markers)
 
     def label(self, table: Table) -> Label | None:
-        """The label of the last write, if that write reached every root."""
+        """The table's label, if it has the same one under every root."""
         paths = (f"{copy.location(table)}/{_LABEL_FILE}" for copy in self.copies())
         text, *others = (filesystem.read_marker(self.spark, path) for path in paths)
         return json.loads(text) if text and all(other == text for other in others) else None
 
+    def set_label(self, table: Table, label: Label) -> None:
+        """Give the table a new label under every root."""
+        for copy in self.copies():
+            copy._mark(table, _LABEL_FILE, json.dumps(label, sort_keys=True))
+
     def read(self, table: Table) -> DataFrame:
         """Read the table with its declared schema, so a partition value like ``01`` stays text."""
         for copy in self.copies():
             if copy.is_whole(table):
-                reader = self.spark.read.format(table.format).schema(table.schema)
-                return reader.load(copy.location(table), mode="FAILFAST").select(*table.schema.names)
+                return copy._load(table, [table])
         raise IncompleteTableError(f"no whole copy of {table.path} under {self.roots}")
 
     def read_or_empty(self, table: Table) -> DataFrame:
-        """Read the table, or return no rows if nothing was ever committed to it."""
-        if any(copy.is_whole(table) for copy in self.copies()):
-            return self.read(table)
-        return self.no_rows(table)
+        """Read the table, or return no rows if it was never written."""
+        return self.read(table) if self.exists(table) else self.no_rows(table)
+
+    def read_days(self, table: Table, days: Iterable[date]) -> DataFrame:
+        """Read what the first root holds of some dates, without listing the other dates' files."""
+        folders = [folder for folder in map(table.day, days) if self.primary.exists(folder)]
+        return self._load(table, folders) if folders else self.no_rows(table)
 
     def no_rows(self, table: Table) -> DataFrame:
         """An empty frame with the table's columns."""
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return self.spark.range(0).select(*columns).limit(0)
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in table.schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def replace(self, table: Table, rows: DataFrame, label: Label | None = None) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame, label: Label | None = None, *, stage: bool = True
+    ) -> None:
         """Replace the whole table; partitions that ``rows`` lack disappear.
 
         The rows are computed in full before an existing table is touched, so bad input cannot
-        destroy it, and ``rows`` may read the very table they replace.
+        destroy it, and ``rows`` may read the very table they replace. ``stage=False`` saves that
+        step where the rows are stored already or the old table is of no value.
         """
-        with self._prepared(table, rows, in_advance=self.exists(table)) as prepared:
+        stage = stage and (len(self.roots) > 1 or self.exists(table))
+        with self._prepared(table, rows, stage) as prepared:
             for copy in sorted(self.copies(), key=lambda copy: copy.is_whole(table)):
                 copy._write(table, prepared, "overwrite")
                 if label is not None:
-                    copy._mark(table, _LABEL_FILE, json.dumps(label, sort_keys=True))
+                    copy.set_label(table, label)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others untouched.
 
-        ``verify`` sees the finished rows before any stored file is given up, and may raise.
+        Spark swaps the folders only when all new files are written. ``verify`` sees the finished
+        rows before that, and may raise.
         """
-        with self._prepared(table, rows, in_advance=verify is not None) as prepared:
+        with self._prepared(table, rows, len(self.roots) > 1 or verify is not None) as prepared:
             if verify:
                 verify(prepared)
             for copy in self.copies():
                 copy._write(table, prepared, "overwrite", partitions="dynamic")
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
+    def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Make ``rows`` the content of ``days`` in a dated table, and commit each day.
 
         A day without rows becomes an empty folder. Other days stay untouched.
         """
+        folders = [(copy, table.day(day)) for day in days for copy in self.copies()]
+        old_files = [filesystem.any_data_file(self.spark, c.location(f)) for c, f in folders]
         self.replace_partitions(table, rows)
-        for day, copy in product(days, self.copies()):
-            folder = table.day(day)
-            if copy.exists(folder) and not copy.is_whole(folder):
-                copy._mark(folder, _COMMIT_MARKER, "")
-            else:
-                # A folder that was just swapped in has no marker yet, so this day got no rows.
+        for (copy, folder), old_file in zip(folders, old_files):
+            if not copy.exists(folder) or (old_file and filesystem.exists(self.spark, old_file)):
                 copy._write(folder, self.no_rows(folder), "overwrite")
+            copy._mark(folder, _COMMIT_MARKER, "")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows to the table as new files."""
-        with self._prepared(table, rows, in_advance=False) as prepared:
+        with self._prepared(table, rows, len(self.roots) > 1) as prepared:
             for copy in self.copies():
                 copy._write(table, prepared, "append")
 
+    def _load(self, table: Table, folders: list[Table]) -> DataFrame:
+        reader = self.spark.read.format(table.format).schema(table.schema)
+        paths = [self.location(folder) for folder in folders]
+        rows = reader.load(paths, basePath=self.location(table), mode="FAILFAST")
+        return rows.select(*table.schema.names)
+
     @contextmanager
-    def _prepared(self, table: Table, rows: DataFrame, in_advance: bool) -> Iterator[DataFrame]:
-        """Lay the rows out for the table. For several roots they are computed only once."""
+    def _prepared(self, table: Table, rows: DataFrame, stage: bool) -> Iterator[DataFrame]:
         rows = rows.select(*table.schema.names)
         if table.cluster:
             rows = rows.hint("rebalance", *table.partition_by)
         with default_settings(self.spark, _CLUSTERING if table.cluster else {}):
-            yield materialize(rows) if in_advance or len(self.roots) > 1 else rows
+            yield materialize(rows) if stage else rows
 
     def _write(self, table: Table, rows: DataFrame, mode: str, partitions: str = "static") -> None:
         writer = rows.write.format(table.format).mode(mode).partitionBy(*table.partition_by)

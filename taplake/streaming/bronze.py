@@ -63,24 +63,26 @@ DISTINCT_RECORDS = batched_table(
 )
 
 
-def _stored(lake: Lake, table: Table, days: list[date], through_batch: int) -> DataFrame:
-    dated = F.col(table.partition_by[0]).isin(days)
-    return lake.read_or_empty(table).where(dated & (F.col(BATCH) <= through_batch))
+def _from_earlier_batches(lake: Lake, table: Table, days: list[date], batch_no: int) -> DataFrame:
+    return lake.read_days(table, days).where(F.col(BATCH) < batch_no)
 
 
 def commit_finished_attempts(lake: Lake, pages: DataFrame, batch_no: int) -> None:
     """Keep a batch of API responses, and commit the attempts that it completes.
 
-    A body is judged once, on arrival. Finding the finished attempts reads only those verdicts.
+    A body is judged once, on arrival. Finding the finished attempts reads only those verdicts,
+    and bodies are read again only from the batches that brought pages of such attempts.
     """
     days, attempt = distinct_dates(pages, "run_date"), list(paging.ATTEMPT)
     append_batch(lake, RECEIVED_PAGES, paging.classify_pages(pages), batch_no)
-    received = _stored(lake, RECEIVED_PAGES, days, batch_no)
-    committed = _stored(lake, COMMITTED_ATTEMPTS, days, batch_no - 1).select(*attempt)
+    received = lake.read_days(RECEIVED_PAGES, days)
+    committed = _from_earlier_batches(lake, COMMITTED_ATTEMPTS, days, batch_no)
     waiting = received.join(committed, attempt, "anti")
     finished = materialize(paging.page_blocks(waiting).where("succeeded"))
 
-    append_batch(lake, ATTEMPT_RECORDS, paging.read_records(waiting, finished), batch_no)
+    batches = received.join(finished, attempt, "semi").agg(F.collect_set(BATCH)).first()[0]
+    records = paging.read_records(received.where(F.col(BATCH).isin(batches)), finished)
+    append_batch(lake, ATTEMPT_RECORDS, records, batch_no)
     summary = paging.summarize_attempts(finished).withColumnsRenamed(
         {"stop_page": "page_count", "records_read": "record_count", "last_request": "completed_at"}
     )
@@ -101,7 +103,7 @@ def append_first_copies(lake: Lake, records: DataFrame, batch_no: int) -> None:
     Earlier records are recognised by their SHA-256 digest, so their text is not read again.
     """
     identity = ["snapshot_date", "digest"]
-    known = _stored(lake, DISTINCT_RECORDS, distinct_dates(records), batch_no - 1).select(*identity)
+    known = _from_earlier_batches(lake, DISTINCT_RECORDS, distinct_dates(records), batch_no)
     digested = records.select("snapshot_date", "payload").withColumn(
         "digest", F.unhex(F.sha2("payload", 256))
     )

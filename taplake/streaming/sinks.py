@@ -35,7 +35,7 @@ def merge_batch(
     def working_copy(number: int) -> Table:
         return replace(table, path=f"progress/{table.path}_{('even', 'odd')[number & 1]}")
 
-    workspace = lake.primary
-    current = workspace.read(working_copy(batch_no - 1)) if batch_no else lake.no_rows(table)
-    workspace.replace(working_copy(batch_no), merge(current))
-    lake.replace(table, workspace.read(working_copy(batch_no)))
+    primary = lake.primary
+    current = primary.read(working_copy(batch_no - 1)) if batch_no else lake.no_rows(table)
+    primary.replace(working_copy(batch_no), merge(current), stage=False)
+    lake.replace(table, primary.read(working_copy(batch_no)), stage=False)

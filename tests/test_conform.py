@@ -48,6 +48,23 @@ def test_cleaning_follows_its_rules_and_is_idempotent(spark, texts):
     assert curate(once, LISTINGS).collect() == rows
 
 
+def test_grouped_count_per_country_state_and_type(spark):
+    rows = spark.createDataFrame(
+        [
+            ("1", "Brazil", "Acre", "micro"),
+            ("2", "Brazil", "Acre", "micro"),
+            ("3", "Brazil", "Pernambuco", "brewpub"),
+            ("4", "Canada", "Ontario", "regional"),
+        ],
+        "id string, country string, state string, brewery_type string",
+    )
+    assert rows_of(grouped_count(rows, LISTINGS)) == [
+        ("Brazil", "Acre", "micro", 2),
+        ("Brazil", "Pernambuco", "brewpub", 1),
+        ("Canada", "Ontario", "regional", 1),
+    ]
+
+
 def test_grouped_count_skips_null_ids_but_keeps_their_groups(spark):
     rows = spark.createDataFrame(
         [

@@ -46,6 +46,32 @@ def test_upsert_moves_inserts_and_keeps_rows_whatever_is_merged_again(spark, lak
     assert not any("state=Old" in str(path) for path in data_files(lake, LISTINGS.silver))
 
 
+def test_upsert_rewrites_only_touched_partitions_and_mends_a_lagging_root(spark, lake):
+    stored = [listing("moves"), listing("stays"), listing("far", state="Far")]
+    lake.replace(LISTINGS.silver, frame(spark, "silver_listings", stored))
+    untouched = [path for path in data_files(lake, LISTINGS.silver) if "state=Far" in str(path)]
+    moved = frame(spark, "bronze_records", records(day(1), {"id": "moves", "country": "Norland"}))
+    upsert.upsert(lake.primary, LISTINGS, moved)
+    upsert.upsert(lake, LISTINGS, moved)
+    assert untouched[0] in data_files(lake, LISTINGS.silver)
+    for copy in lake.copies():
+        merged = copy.read(LISTINGS.silver).select("id", "state")
+        assert rows_of(merged) == [("far", "Far"), ("moves", None), ("stays", "East")]
+
+
+def test_a_snapshot_without_ids_ends_every_version(spark, lake):
+    seen = [{"row_no": n, "snapshot_date": day(n), "id": id} for n, id in enumerate(["a", "", "a"])]
+    snapshots = frame(spark, "listing_snapshots", seen)
+
+    def merge(number):
+        history.merge_day(lake.primary, snapshots, day(number))
+        return rows_of(lake.read(history.HISTORY).select("version_no", "valid_from", "valid_to"))
+
+    assert merge(0) == [(1, day(0), None)]
+    assert merge(1) == [(1, day(0), day(1))]
+    assert merge(2) == [(1, day(0), day(1)), (2, day(2), None)]
+
+
 def test_merging_each_date_into_the_history_equals_a_rebuild(spark, lake, awkward_tables):
     snapshots, lake = tables.listing_snapshots(spark, awkward_tables), lake.primary
     history.rebuild(lake, snapshots.where(F.col("snapshot_date") < day(10)))
