@@ -86,7 +86,8 @@ def run_check(spark: SparkSession, options: argparse.Namespace) -> None:
     checks = snapshot_checks(records.withColumn("snapshot_date", F.lit(options.date)), LISTINGS)
     failed = checks.where(~F.col("passed")).collect()
     if failed:
-        raise LakeError("; ".join(f"{c.check_name} is {c.observed}, not {c.expected}" for c in failed))
+        findings = (f"{c.check_name} is {c.observed}, not {c.expected}" for c in failed)
+        raise LakeError("; ".join(findings))
     log.info("the snapshot of %s passed all checks", options.date)
 
 

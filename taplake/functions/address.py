@@ -78,6 +78,8 @@ _UNIT = rf"(?<![^ ])({'|'.join(_UNIT_WORDS)}) (?:# )?([A-Z]?-?[0-9][-0-9A-Z]*+|[
 _HOUSE_NUMBER = r"[0-9]++[A-Z]?(?:[-/][0-9]++[A-Z]?| 1/2)?"
 _NUMBER_FIRST = rf"\A({_HOUSE_NUMBER})(?: |\z)"
 _NUMBER_LAST = rf"(?<!\b(?:BOX|HIGHWAY|HWY|ROUTE|RTE)) (?:(?:N[ORº°]|Д) )?({_HOUSE_NUMBER})\z"
+_BRITISH_OR_CANADIAN_CODE = r"\A([A-Z]{1,2}[0-9][A-Z0-9]?)([0-9][A-Z][A-Z0-9])\z"
+_DUTCH_CODE = r"\A([0-9]{4})([A-Z]{2})\z"
 
 
 def _written_out(word: Column, table: dict[str, str]) -> Column:
@@ -94,11 +96,12 @@ def normalize_line(line: Column) -> Column:
 
 def units(line: Column) -> Column:
     """The suites, floors and the like that a normalized line names; null if there are none."""
+
+    def spell(kind: Column, number: Column) -> Column:
+        return F.concat_ws(" ", _written_out(kind, _UNIT_WORDS), number)
+
     kinds, numbers = (F.regexp_extract_all(line, F.lit(_UNIT), group) for group in (1, 2))
-    named = F.zip_with(
-        kinds, numbers, lambda kind, number: F.concat_ws(" ", _written_out(kind, _UNIT_WORDS), number)
-    )
-    return empty_to_null(F.array_join(F.array_distinct(named), ", "))
+    return empty_to_null(F.array_join(F.array_distinct(F.zip_with(kinds, numbers, spell)), ", "))
 
 
 def without_units(line: Column) -> Column:
@@ -144,11 +147,7 @@ def postal_parts(code: Column) -> tuple[Column, Column]:
     """
     packed = F.regexp_replace(F.upper(code), r"[\s\p{Z}-]+", "")
     zip_plus_four = packed.rlike(r"\A[0-9]{9}\z")
-    british_or_canadian = r"\A([A-Z]{1,2}[0-9][A-Z0-9]?)([0-9][A-Z][A-Z0-9])\z"
-    dutch = r"\A([0-9]{4})([A-Z]{2})\z"
-    main = (
-        F.when(zip_plus_four, F.substring(packed, 1, 5))
-        .when(packed.rlike(british_or_canadian), F.regexp_replace(packed, british_or_canadian, "$1 $2"))
-        .when(packed.rlike("[0-9]"), F.regexp_replace(packed, dutch, "$1 $2"))
-    )
+    spaced = F.regexp_replace(packed, _BRITISH_OR_CANADIAN_CODE, "$1 $2")
+    spaced = F.regexp_replace(spaced, _DUTCH_CODE, "$1 $2")
+    main = F.when(zip_plus_four, F.substring(packed, 1, 5)).when(packed.rlike("[0-9]"), spaced)
     return main, F.when(zip_plus_four, F.substring(packed, 6, 4))

@@ -32,7 +32,8 @@ def _parse_whole(text: Column, value_type: DataType) -> Column:
     a closing key makes the parser read to its end, so trailing content is noticed.
     """
     wrapped = F.concat(F.lit('{"document":{"value":'), text, F.lit(f',"{_END_KEY}":null}}}}'))
-    schema = StructType().add("document", MapType(StringType(), value_type)).add("corrupt", "string")
+    document_type = MapType(StringType(), value_type)
+    schema = StructType().add("document", document_type).add("corrupt", StringType())
 
     def unwrap(parsed: Column) -> Column:
         read_to_end = F.map_keys(parsed["document"]) == F.lit(["value", _END_KEY])

@@ -34,10 +34,8 @@ def near_duplicates(
     names = named.groupBy(*name).agg(F.count("*").alias("ids"))
     names = materialize(names.withColumn("set_no", F.monotonically_increasing_id()))
 
-    same_name = names.where(F.col("ids") > 1).select(
-        F.col("set_no").alias("set_a"), F.col("set_no").alias("set_b"), F.lit(1.0).alias("similarity")
-    )
-    pairs = similar_sets(names, _CITY, threshold, tile_size).unionByName(same_name)
+    same_name = names.where("ids > 1").select("set_no", "set_no", F.lit(1.0))
+    pairs = similar_sets(names, _CITY, threshold, tile_size).union(same_name)
     bearers = attach(named, names, name).select(
         "set_no", tile_of("id", F.col("ids"), tile_size).alias("tile"), "id"
     )

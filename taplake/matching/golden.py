@@ -112,7 +112,8 @@ def _links(entries: DataFrame) -> DataFrame:
     alike = similar_sets(names, ["place"], NAME_SIMILARITY)
     for set_no, end in (("set_a", "source"), ("set_b", "target")):
         alike = attach(alike, names.select("set_no", "id").toDF(set_no, end), [set_no])
-    return links_by_key(members, ["place", "name_key"]).unionByName(alike.select("source", "target"))
+    identical = links_by_key(members, ["place", "name_key"])
+    return identical.unionByName(alike.select("source", "target"))
 
 
 def _resolve(listings: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def _traits() -> Column:
         "no point": ~has_point,
     }
     brewery_type = F.concat(F.lit("type "), fold(null_to_empty(F.col("brewery_type"))))
-    return F.array_compact(F.array(brewery_type, *(F.when(gap, name) for name, gap in gaps.items())))
+    missing = (F.when(gap, name) for name, gap in gaps.items())
+    return F.array_compact(F.array(brewery_type, *missing))
 
 
 def _examples(snapshots: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def delisting_risk(snapshots: DataFrame) -> DataFrame:
 
     The risk is estimated only from what the first snapshot says: the type and the missing details.
     """
-    examples = materialize(_examples(snapshots)).withColumn("label", F.col("delisted").cast("double"))
+    examples = materialize(_examples(snapshots))
+    examples = examples.withColumn("label", F.col("delisted").cast("double"))
     train = examples.where(is_train())
     train_count, base_rate = train.agg(F.count("*"), F.avg("label")).first()
     if base_rate in (None, 0.0, 1.0):

@@ -30,7 +30,7 @@ def _recentre(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 
 def _starting_centres(points: DataFrame, k: int) -> list[np.ndarray]:
-    """The middles of the ``k`` fullest ten-degree cells, and where k-means on the map takes them."""
+    """The middles of the ``k`` fullest ten-degree cells, before and after k-means on the map."""
     cells = np.array(
         points.groupBy(F.floor("latitude"), F.floor("longitude"))
         .agg(F.count("*"), *map(F.sum, AXES))

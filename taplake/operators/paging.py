@@ -62,17 +62,17 @@ def page_blocks(classified: DataFrame) -> DataFrame:
     # Sorted data pages keep step with their positions until the first gap, and never again.
     first_page, pages, leading = F.col("first_page"), F.col("pages"), F.col("leading")
     data_pages = F.filter(pages, lambda p: p["outcome"] == DATA)
+    before_gap = F.filter(data_pages, lambda p, index: p["page_no"] == first_page + index)
     stop_page = first_page + F.size(leading)
     stop = F.get(F.filter(pages, lambda p: p["page_no"] == stop_page), 0)
-    blocks = blocks.withColumn(
-        "leading", F.filter(data_pages, lambda p, i: p["page_no"] == first_page + i)
-    ).select(
+    last_request = F.greatest(F.array_max(leading["requested_at"]), stop["requested_at"])
+    blocks = blocks.withColumn("leading", before_gap).select(
         *ATTEMPT,
         first_page,
         F.size(pages).alias("pages_logged"),
         leading["record_count"].alias("run"),
         stop["outcome"].alias("stop"),
-        F.greatest(F.array_max(leading["requested_at"]), stop["requested_at"]).alias("last_request"),
+        last_request.alias("last_request"),
     )
 
     in_order = Window.partitionBy(*ATTEMPT).orderBy("first_page")

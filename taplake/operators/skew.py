@@ -21,7 +21,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key; null matches null.
 
     The null-safe condition also gives the lookup a shuffle of its own when it was just

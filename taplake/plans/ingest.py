@@ -90,6 +90,7 @@ def convert_documents(lake: Lake, feed: Feed, files: DataFrame) -> None:
     days, text = distinct_dates(files), F.col("text")
     elements = F.posexplode(document_elements(text)).alias("index", "payload")
     records = files.select("snapshot_date", "file_path", elements)
-    store_bronze(lake, feed, records.withColumn("record_pos", F.col("index").cast("long") + 1), days)
+    record_pos = F.col("index").cast("long") + 1
+    store_bronze(lake, feed, records.withColumn("record_pos", record_pos), days)
     lake.replace_days(unconverted_files(feed), files.where(~is_document(text)), days)
     log.info("files that could not be converted are listed in %s", unconverted_files(feed).path)

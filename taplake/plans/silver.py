@@ -70,7 +70,8 @@ def publish_if_sound(lake: Lake, feed: Feed, records: DataFrame, day: date) -> O
     records = spread(records)
     offer = Offer(*records.agg(F.count("*"), F.count_if(~is_object(F.col("payload")))).first())
     if offer.published:
-        lake.replace(feed.silver, curate_payloads(records, feed), {"snapshot_date": day.isoformat()})
+        label = {"snapshot_date": day.isoformat()}
+        lake.replace(feed.silver, curate_payloads(records, feed), label)
     return offer
 
 

@@ -26,7 +26,9 @@ def store_snapshot_files(files: DataFrame) -> str:
     return root
 
 
-def _stored_texts(spark: SparkSession, data_dir: str, root_name: str, whole_files: bool) -> DataFrame:
+def _stored_texts(
+    spark: SparkSession, data_dir: str, root_name: str, whole_files: bool
+) -> DataFrame:
     files = tables.bronze_files(spark, data_dir).where(F.col("storage_root") == root_name)
     texts = documents.read_snapshots(spark, store_snapshot_files(files), whole_files=whole_files)
     return texts.withColumn("file_path", F.url_decode("file_path"))
@@ -37,7 +39,7 @@ def _bronze_with_ids(lake: Lake) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every feed's last successful extraction per date under two roots; return the records."""
+    """Store each feed's last successful extraction per date under two roots; return its records."""
     lake = Lake.scratch(spark, *ROOTS)
     ingest.ingest_pages(lake, LISTINGS, tables.api_pages(spark, data_dir))
     run_date = F.col("snapshot_date").alias("run_date")
@@ -92,7 +94,8 @@ def bronze_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     files = tables.bronze_files(spark, data_dir).where(F.col("storage_root") == "bucket")
     ingest.convert_documents(lake, LISTINGS, files.withColumnRenamed("file_text", "text"))
-    return _bronze_with_ids(lake).select("file_path", "record_pos", "snapshot_date", "id", "payload")
+    records = _bronze_with_ids(lake)
+    return records.select("file_path", "record_pos", "snapshot_date", "id", "payload")
 
 
 BRONZE_TO_JSON_LINES_SQL = f"""

@@ -115,7 +115,7 @@ FROM {sql.CLEANED_ARCHIVE} GROUP BY ALL
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver's counts and bring them up to the latest raw snapshot; return the changes."""
     lake, records = Lake.scratch(spark), tables.bronze_records(spark, data_dir)
-    listings = tables.silver_listings(spark, data_dir).replace("", None, list(LISTINGS.partition_by))
+    listings = tables.silver_listings(spark, data_dir).replace("", None, ["country", "state"])
     lake.replace(LISTINGS.gold, grouped_count(listings, LISTINGS))
     latest = records.where(F.col("snapshot_date") == latest_date(records))
     return gold.update_counts(lake, LISTINGS, latest)

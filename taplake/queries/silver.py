@@ -195,9 +195,8 @@ def _one_date_per_task(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("snapshot_date").count().collect()
     widths = [math.ceil(count / _APPEND_TASK_ROWS) for _, count in sizes]
     position = F.array_position(date_array([day for day, _ in sizes]), F.col("snapshot_date")) - 1
-    first_task, width = (
-        F.lit(numbers).cast("array<int>")[position] for numbers in ([0, *accumulate(widths)], widths)
-    )
+    first_task = F.lit([0, *accumulate(widths)])[position]
+    width = F.lit(widths).cast("array<int>")[position]
     return rows.repartitionById(sum(widths) or 1, first_task + F.pmod(F.hash("row_no"), width))
 
 

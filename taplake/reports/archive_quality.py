@@ -121,7 +121,8 @@ def volume_anomalies(snapshots: DataFrame) -> DataFrame:
     counts = snapshots.groupBy("snapshot_date", _country()).agg(F.count("*").alias("row_count"))
     counts = densify(counts, ["country"], "row_count", distinct_dates(snapshots))
 
-    recent = Window.partitionBy("country").orderBy("snapshot_date").rowsBetween(-_BASELINE_DATES, -1)
+    by_date = Window.partitionBy("country").orderBy("snapshot_date")
+    recent = by_date.rowsBetween(-_BASELINE_DATES, -1)
     rows, baseline = F.col("row_count"), F.col("baseline")
     verdict = (
         F.when(F.count("*").over(recent) < _MIN_BASELINE_DATES, "unknown")
@@ -149,7 +150,8 @@ def late_arrivals(snapshots: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_ids"))
     )
     snapshot = Window.partitionBy("snapshot_date")
-    share = F.sum("row_count").over(snapshot.orderBy("days_late")) / F.sum("row_count").over(snapshot)
+    landed = F.sum("row_count")
+    share = landed.over(snapshot.orderBy("days_late")) / landed.over(snapshot)
     return (
         rows.groupBy(*delay)
         .agg(F.count("*").alias("row_count"))

@@ -61,10 +61,8 @@ def freshness(pages: DataFrame) -> DataFrame:
             F.sum(failed_since).alias("failed_attempts_since"),
         )
     )
-    days_stale = F.datediff(pages.agg(F.max("run_date")).scalar(), last_good)
-    return feeds.select(
-        "feed_id", last_good, "record_count", days_stale.alias("days_stale"), "failed_attempts_since"
-    )
+    days_stale = F.datediff(pages.agg(F.max("run_date")).scalar(), last_good).alias("days_stale")
+    return feeds.select("feed_id", last_good, "record_count", days_stale, "failed_attempts_since")
 
 
 def overlaps(pages: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ class StreamJob:
         self._resumable().trigger(availableNow=True).start().awaitTermination()
 
     def _resumable(self) -> DataStreamWriter:
-        return self.writer.option("checkpointLocation", f"{self.lake.roots[0]}/progress/{self.name}")
+        progress = f"{self.lake.roots[0]}/progress/{self.name}"
+        return self.writer.option("checkpointLocation", progress)
 
 
 def read_arrivals(

@@ -158,7 +158,8 @@ def _awkward_pages(rng: random.Random) -> list[dict]:
     mixed = json.dumps([_pick_fields(rng) for _ in range(6)], indent=1)
     odd = f"[{','.join(_AWKWARD_JSON)}]"
     scalars = '[1, "{}", null, [{"id": "nested"}], {"id": 7}]'
-    endings = [None, (None, None), (500, "[]"), (429, "{}"), "", "[", "[1]]", '{"a":1}', (200, None)]
+    endings = [None, (None, None), (500, "[]"), (429, "{}")]
+    endings += ["", "[", "[1]]", '{"a":1}', (200, None)]
     rows = [
         *attempt(200, 3, 0, 5, (500, None)),
         *attempt(2, (503, ""), attempt_no=2),

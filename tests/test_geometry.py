@@ -43,9 +43,10 @@ def test_nearest_neighbours_are_exact(spark, points):
         own = distances[int(row.id)]
         expected = np.sort(own[own <= 50])[:3]
         assert [n.distance_km for n in row.neighbours] == pytest.approx(expected, abs=1e-8)
-        assert [own[int(n.neighbour_id)] for n in row.neighbours] == pytest.approx(expected, abs=1e-8)
+        named = [int(n.neighbour_id) for n in row.neighbours]
+        assert own[named] == pytest.approx(expected, abs=1e-8)
         stacked = np.flatnonzero(own < 1e-9)[:3]
-        assert [int(n.neighbour_id) for n in row.neighbours[: len(stacked)]] == list(stacked)
+        assert named[: len(stacked)] == list(stacked)
 
 
 def test_radius_counts_are_exact_where_cubes_are_split_many_times(spark, points):

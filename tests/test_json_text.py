@@ -54,7 +54,7 @@ def results(spark):
     texts = [random_json(rng) for _ in range(1500)]
     texts += [damage(rng, text) for text in texts * 2]
     texts += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "[1,]", '{"a":"x\\q, "b":1}', "[\f]"]
-    texts += ['["\\u007b}"]', "{a:1}", '{"a":1}//', "﻿{}"]
+    texts += ['["\\u007b}"]', "{a:1}", '{"a":1}//', "\ufeff{}"]
     text = F.col("text")
     kinds = F.transform(
         json_text.typed_entries(text),

@@ -42,7 +42,7 @@ def test_replace_drops_vanished_partitions_under_every_root(spark, lake):
 
 def test_mirrors_agree_even_if_the_rows_are_not_repeatable(spark, lake):
     unrepeatable = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
-    lake.replace(BY_STATE, spark.range(5).select(F.lit("x").alias("state"), unrepeatable.alias("id")))
+    lake.replace(BY_STATE, spark.range(5).select(F.lit("x"), unrepeatable).toDF("state", "id"))
     disk, bucket = (rows_of(copy.read(BY_STATE)) for copy in lake.copies())
     assert disk == bucket
 

@@ -97,7 +97,8 @@ def test_updated_gold_equals_a_rebuild_and_twice_does_no_harm(spark, lake, awkwa
 
 
 def test_backfill_finishes_missing_dates_and_rebuilds_only_on_request(spark, lake, awkward_tables):
-    snapshots = tables.listing_snapshots(spark, awkward_tables).where(F.col("snapshot_date") < day(4))
+    snapshots = tables.listing_snapshots(spark, awkward_tables)
+    snapshots = snapshots.where(F.col("snapshot_date") < day(4))
     table = LISTINGS.dated_gold
     gold.backfill(lake, LISTINGS, snapshots.where(F.col("snapshot_date") == day(1)))
     first_day = data_files(lake, table)
@@ -114,7 +115,8 @@ def test_backfill_finishes_missing_dates_and_rebuilds_only_on_request(spark, lak
 def test_every_record_is_either_accepted_or_quarantined(spark, lake, awkward_tables):
     raw = tables.bronze_records(spark, awkward_tables)
     quarantine.split_records(lake, raw)
-    accepted, rejected = (lake.read(t).collect() for t in (quarantine.ACCEPTED, quarantine.REJECTED))
+    accepted = lake.read(quarantine.ACCEPTED).collect()
+    rejected = lake.read(quarantine.REJECTED).collect()
     assert sorted(r.record_no for r in accepted + rejected) == sorted(r[0] for r in raw.collect())
     assert accepted and all(row.id and row.country for row in accepted)
 

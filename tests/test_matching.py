@@ -50,12 +50,14 @@ def test_street_lines_are_split_and_spelled_one_way(spark):
 def test_postal_codes_take_their_usual_form(spark):
     rows = [listing("", postal_code=code, street="1 Mill Ln") for code in POSTAL_CODES]
     found = with_address_parts(frame(spark, "silver_listings", rows)).collect()
-    assert {r.postal_code: (r.standard_postal_code, r.postal_extension) for r in found} == POSTAL_CODES
+    parts = {row.postal_code: (row.standard_postal_code, row.postal_extension) for row in found}
+    assert parts == POSTAL_CODES
     assert found[0].standard_address == "1 MILL LANE, 01234"
 
 
 def test_a_name_with_more_ids_than_a_tile_gives_all_its_pairs(spark):
-    rows = [listing(f"{n:02}", name="Old Mill Brewing" + "s" * (n % 2), city="X") for n in range(20)]
+    names = ["Old Mill Brewing", "Old Mill Brewings"] * 10
+    rows = [listing(f"{number:02}", name=name, city="X") for number, name in enumerate(names)]
     pairs = near_duplicates(frame(spark, "silver_listings", rows), tile_size=3)
     assert rows_of(pairs.select("id_a", "id_b")) == list(combinations([r["id"] for r in rows], 2))
 

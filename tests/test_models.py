@@ -71,7 +71,7 @@ def test_points_are_as_close_as_a_city_median(spark, medium_tables, listings):
         return np.median(np.linalg.norm(apart, axis=1))
 
     city = [["country", "state", "city"]]
-    baseline = (lookup(train, test, city, axis, pd.Series.median) for axis in ("latitude", "longitude"))
+    baseline = (lookup(train, test, city, c, pd.Series.median) for c in ("latitude", "longitude"))
     error = median_error(test["predicted_latitude"], test["predicted_longitude"])
     assert error <= 1.25 * median_error(*baseline)
     assert rows["predicted_latitude"].between(-90, 90).all()

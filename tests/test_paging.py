@@ -81,7 +81,7 @@ def test_passing_errors_are_retried_and_no_page_is_fetched_again_later(spark, tm
             return 404, None
         return [(None, None), (429, None), (200, "[]")][len(log.read_text()) - 1]
 
-    feeds = spark.createDataFrame([(1, "flaky{page}"), (2, "gone{page}")], "feed_id int, url string")
+    feeds = spark.createDataFrame([(1, "flaky{page}"), (2, "gone{page}")], ["feed_id", "url"])
     pages = PagedApi(concurrency=2, backoff_seconds=0, get=flaky_get).fetch(feeds, day(1))
     assert outcomes(pages) == outcomes(pages) == [(1, "complete", 0), (2, "http_error", 0)]
     assert [(tmp_path / name).read_text() for name in ("flaky1", "gone1")] == ["xxx", "x"]

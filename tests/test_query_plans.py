@@ -56,7 +56,8 @@ def test_reports_read_only_their_columns(spark, small_tables, monkeypatch, name,
 
 def test_top_k_cuts_each_group_before_the_shuffle(spark):
     rows = spark.range(10).withColumn("key", F.col("id") > 3)
-    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(top_k(rows, ["key"], ["id"], 3)), re.S)
+    plan = plan_of(top_k(rows, ["key"], ["id"], 3))
+    assert re.search("Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
