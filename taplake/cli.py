@@ -93,7 +93,12 @@ def run_check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_curate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace silver with a date's bronze snapshot."""
-    silver.curate_day(_lake(spark, options), LISTINGS, options.date)
+    lake, day = _lake(spark, options), options.date
+    if not options.strict:
+        return silver.curate_day(lake, LISTINGS, day)
+    offer = silver.publish_if_sound(lake, LISTINGS, lake.read(LISTINGS.bronze.day(day)), day)
+    if not offer.published:
+        raise LakeError(f"{offer.malformed_count} of {offer.row_count} records are malformed")
 
 
 def run_aggregate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,6 +117,13 @@ def run_repair(spark: SparkSession, options: argparse.Namespace) -> None:
     findings.groupBy("status", "source_root").count().show()
 
 
+def run_audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fail if silver or gold holds different rows under different roots."""
+    for table in (LISTINGS.silver, LISTINGS.gold):
+        if difference := mirror.table_drift(_lake(spark, options), table).first():
+            raise LakeError(f"{table.path} differs between roots, such as in {difference.asDict()}")
+
+
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of tables, and show or store its result."""
     result = named_queries()[options.name](spark, options.tables)
@@ -135,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--concurrency": dict(type=int, default=PagedApi.concurrency, help="requests in flight"),
         "--retries": dict(type=int, default=refresh.Retry.times, help="per failed stage"),
         "--retry-delay": dict(type=float, default=refresh.Retry.delay_seconds, help="in seconds"),
+        "--strict": dict(action="store_true", help="refuse a snapshot with malformed records"),
         "--max-rows": dict(type=int, default=compaction.MAX_FILE_ROWS, help="per file"),
         "documents": dict(help="the folder that holds the dated folders"),
         "folders": dict(nargs=2, metavar="FOLDER"),
@@ -150,10 +163,11 @@ def build_parser() -> argparse.ArgumentParser:
         "ingest": (run_ingest, [*day, *api]),
         "convert": (run_convert, ["documents", "--root"]),
         "check": (run_check, day),
-        "curate": (run_curate, day),
+        "curate": (run_curate, [*day, "--strict"]),
         "aggregate": (run_aggregate, ["--root"]),
         "compact": (run_compact, ["--root", "--max-rows"]),
         "repair": (run_repair, ["folders"]),
+        "audit": (run_audit, ["--root"]),
         "query": (run_query, ["name", "--tables", "--output"]),
     }
     parser = argparse.ArgumentParser(prog="taplake", description=__doc__)

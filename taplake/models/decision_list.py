@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taplake.functions.hashing import fingerprint
 from taplake.models.examples import is_train
 from taplake.operators.skew import attach, commonest
 from taplake.workspace import materialize
@@ -20,9 +21,7 @@ _PRIOR_WEIGHT = 8.0
 
 def clue(*parts: Column | str, when: Column | None = None) -> Column:
     """The value of a clue made of several parts, which a row has only ``when`` it applies."""
-    # The hash passes over nulls, so which parts are null goes into it as well.
-    value = F.xxhash64(*parts, *map(F.isnull, parts))
-    return value if when is None else F.when(when, value)
+    return fingerprint(*parts) if when is None else F.when(when, fingerprint(*parts))
 
 
 def _clues(examples: DataFrame, clues: Sequence[Column]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The chance that a listing leaves the directory, by logistic regression."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -50,21 +51,28 @@ def _examples(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _fit(train: DataFrame, train_count: int) -> PipelineModel:
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PENALTY_EXAMPLES / train_count, tol=1e-4
+    )
+    return Pipeline(stages=[encoder, regression]).fit(train)
+
+
 def delisting_risk(snapshots: DataFrame) -> DataFrame:
     """For each id of the first snapshot: whether the last one lacks it, and the ``risk`` of that.
 
     The risk is estimated only from what the first snapshot says: the type and the missing details.
+    Alike examples are counted first, so the regression iterates over few, weighted rows.
     """
     examples = materialize(_examples(snapshots))
-    examples = examples.withColumn("label", F.col("delisted").cast("double"))
-    train = examples.where(is_train())
-    train_count, base_rate = train.agg(F.count("*"), F.avg("label")).first()
+    label = F.col("delisted").cast("double").alias("label")
+    train = materialize(examples.where(is_train()).groupBy("traits", label).count())
+    delisted = F.sum(F.col("label") * F.col("count"))
+    train_count, base_rate = train.agg(F.sum("count"), delisted / F.sum("count")).first()
     if base_rate in (None, 0.0, 1.0):
         risk = F.lit(0.5 if base_rate is None else base_rate)
     else:
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-        encoder = encoder.fit(train)
-        regression = LogisticRegression(regParam=_PENALTY_EXAMPLES / train_count, tol=1e-4)
-        examples = regression.fit(encoder.transform(train)).transform(encoder.transform(examples))
+        examples = _fit(train, train_count).transform(examples)
         risk = vector_to_array("probability")[1]
     return examples.select("id", "split", "delisted", risk.alias("risk"))

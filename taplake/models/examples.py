@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taplake.functions.hashing import fingerprint
 from taplake.functions.text import is_filled
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -21,11 +22,15 @@ def is_train() -> Column:
 
 def unambiguous(listings: DataFrame) -> DataFrame:
     """One row per non-empty id, leaving out the ids whose rows contradict each other."""
-    content = F.struct(*(name for name in listings.columns if name != "id"))
+    fields = [name for name in listings.columns if name != "id"]
+    content = fingerprint(*fields)
     return (
         listings.where(is_filled(F.col("id")))
         .groupBy("id")
-        .agg(F.min(content).alias("lowest"), F.max(content).alias("highest"))
-        .where(F.col("lowest") == F.col("highest"))
-        .select("id", "lowest.*")
+        .agg(
+            (F.min(content) == F.max(content)).alias("rows_agree"),
+            *(F.first(name).alias(name) for name in fields),
+        )
+        .where("rows_agree")
+        .drop("rows_agree")
     )

@@ -89,8 +89,8 @@ def nearest_neighbours(points: DataFrame, k: int, max_km: float) -> DataFrame:
 
     distance = distance_km(*map(F.col, (*_SITE, "neighbour_latitude", "neighbour_longitude")))
     in_reach = (
-        _searched_cells(contenders)
-        .join(_occupied_cells(contenders), "cell")
+        _occupied_cells(contenders)
+        .join(_searched_cells(contenders), "cell")
         .withColumn("distance_km", distance)
         .where(F.col("distance_km") <= F.col("reach"))
     )

@@ -1,4 +1,4 @@
-"""Compare two storage roots file by file, and restore each from the better copy.
+"""Compare mirrored storage roots, and restore raw files from the better copy.
 
 Texts are reduced to a digest and a verdict where they are read, so only those are shuffled.
 """
@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.json_text import is_document
+from taplake.operators.comparison import compare_partitions
 from taplake.sources.documents import copy_files, read_files
+from taplake.sources.lake import Lake, Table
 from taplake.workspace import materialize
 
 
@@ -89,3 +91,15 @@ def repair(
     return findings.join(rewritten, "file_path", "left").select(
         "file_path", "status", source, F.coalesce("read_back", "text_sha256").alias("text_sha256")
     )
+
+
+def table_drift(lake: Lake, table: Table) -> DataFrame:
+    """The partitions of a table in which a mirror ``root`` differs from the first root."""
+    if len(lake.roots) < 2:
+        raise ValueError("a lake with one root has no mirror")
+    first, *mirrors = (copy.read(table) for copy in lake.copies())
+    findings = (
+        compare_partitions(first, mirror, table.partition_by).withColumn("root", F.lit(root))
+        for root, mirror in zip(lake.roots[1:], mirrors)
+    )
+    return reduce(DataFrame.unionByName, findings).where(F.col("change") != "none")

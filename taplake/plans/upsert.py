@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from taplake.feed import Feed
 from taplake.operators.conform import curate_payloads
-from taplake.operators.skew import spread, top_k
+from taplake.operators.skew import attach, spread, top_k
 from taplake.sources.lake import Lake, Table
 from taplake.workspace import materialize
 
@@ -35,7 +35,7 @@ def _merge_into(copy: Lake, feed: Feed, stored: DataFrame, newest: DataFrame) ->
         .where(F.coalesce(F.col("source_date") >= F.col("merged_date"), F.lit(True)))
         .drop("merged_date")
     )
-    stored = stored.join(updates.select(key, F.lit(True).alias("replaced")), key, "left")
+    stored = attach(stored, updates.select(key, F.lit(True).alias("replaced")), [key], "left")
     stays = F.col("replaced").isNull()
 
     # This pass reads only keys, and returns one row per folder of the table.

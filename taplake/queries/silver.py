@@ -3,6 +3,7 @@
 import math
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +11,9 @@ from pyspark.sql.types import StructType
 from taplake.feed import LISTINGS, SNAPSHOT_DATE
 from taplake.functions.text import is_filled
 from taplake.operators.calendar import date_array, distinct_dates, latest_date
-from taplake.operators.conform import conform, curate
+from taplake.operators.comparison import compare_partitions
+from taplake.operators.conform import conform, curate, curate_payloads
+from taplake.operators.skew import spread
 from taplake.plans import compaction, history, quarantine, silver, upsert
 from taplake.plans.ingest import store_bronze
 from taplake.queries import sql_parts as sql
@@ -19,6 +22,16 @@ from taplake.sources import tables
 from taplake.sources.lake import Lake, Table
 
 _APPEND_TASK_ROWS = 1_000_000
+_OFFER_COLUMNS = pa.schema(
+    {
+        "snapshot_date": pa.date32(),
+        "row_count": pa.int64(),
+        "malformed_count": pa.int64(),
+        "published": pa.bool_(),
+        "serving_date": pa.date32(),
+        "silver_rows": pa.int64(),
+    }
+)
 
 
 def silver_curate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +120,27 @@ SELECT * FROM silver_listings SEMI JOIN (
 """
 
 
+def silver_replace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which partitions the latest raw snapshot would add, remove or change in silver."""
+    records = tables.bronze_records(spark, data_dir)
+    latest = spread(records.where(F.col("snapshot_date") == latest_date(records)))
+    stored = tables.silver_listings(spark, data_dir).replace("", None, ["country", "state"])
+    return compare_partitions(stored, curate_payloads(latest, LISTINGS), LISTINGS.partition_by)
+
+
+SILVER_REPLACE_PREVIEW_SQL = f"""
+SELECT country, state, sum(before)::BIGINT AS rows_before, sum(after)::BIGINT AS rows_after,
+       CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed'
+            WHEN bool_or(before <> after) THEN 'changed' ELSE 'none' END AS change
+FROM (SELECT {sql.COLUMNS}, count(*) FILTER (NOT is_new) AS before,
+             count(*) FILTER (is_new) AS after
+      FROM (SELECT *, false AS is_new FROM {sql.STORED_SILVER}
+            UNION ALL SELECT *, true FROM {sql.curated(sql.LATEST_RECORDS)})
+      GROUP BY ALL)
+GROUP BY country, state
+"""
+
+
 def silver_strict_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each snapshot in turn to a silver table that refuses any with malformed JSON."""
     lake, records = Lake.scratch(spark), tables.bronze_records(spark, data_dir)
@@ -115,12 +149,9 @@ def silver_strict_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot = records.where(F.col("snapshot_date") == day)
         offer = silver.publish_if_sound(lake, LISTINGS, snapshot, day)
         serving = silver.serving_date(lake, LISTINGS), lake.read_or_empty(LISTINGS.silver).count()
-        outcomes.append((day, offer.row_count, offer.malformed_count, offer.published, *serving))
-    return spark.createDataFrame(
-        outcomes,
-        "snapshot_date date, row_count bigint, malformed_count bigint, published boolean,"
-        " serving_date date, silver_rows bigint",
-    )
+        outcome = (day, offer.row_count, offer.malformed_count, offer.published, *serving)
+        outcomes.append(dict(zip(_OFFER_COLUMNS.names, outcome)))
+    return spark.createDataFrame(pa.Table.from_pylist(outcomes, _OFFER_COLUMNS))
 
 
 SILVER_STRICT_PUBLISH_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from taplake.errors import IncompleteTableError
-from taplake.session import default_settings
+from taplake.session import temporary_settings
 from taplake.sources import filesystem
 from taplake.workspace import materialize, new_folder
 
@@ -181,7 +181,7 @@ class Lake:
         rows = rows.select(*table.schema.names)
         if table.cluster:
             rows = rows.hint("rebalance", *table.partition_by)
-        with default_settings(self.spark, _CLUSTERING if table.cluster else {}):
+        with temporary_settings(self.spark, _CLUSTERING if table.cluster else {}):
             yield materialize(rows) if stage else rows
 
     def _write(self, table: Table, rows: DataFrame, mode: str, partitions: str = "static") -> None:

@@ -1,6 +1,7 @@
 """Paged JSON APIs, fetched in parallel by the executors."""
 
 import http.client
+import re
 import time
 import urllib.error
 import urllib.request
@@ -8,18 +9,16 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from taplake.operators.paging import DATA, classify_pages
 from taplake.workspace import materialize
 
-_RESPONSE_COLUMNS = (
-    "feed_id bigint, page_no int, requested_at timestamp, elapsed_ms int, http_status int,"
-    " body string"
-)
 _RESPONSE_SCHEMA = pa.schema(
     {
         "feed_id": pa.int64(),
@@ -31,6 +30,8 @@ _RESPONSE_SCHEMA = pa.schema(
     }
 )
 _TOO_MANY_REQUESTS = 429
+_WAVE_GROWTH = 8
+_OPENS_RECORDS = re.compile(r"\s*\[\s*[^\s\]]")
 
 Response = tuple[int | None, str | None]
 
@@ -71,9 +72,9 @@ class PagedApi:
         """Page through every feed and return the log of responses.
 
         ``feeds`` has one row per ``feed_id``, with a ``url`` that holds ``{page}`` and may hold
-        ``{page_size}``. The number of pages is unknown, so they are asked for in waves that
-        double in width; a feed takes part until a wave shows its end or an error. Each wave is
-        stored at once, so that later steps never repeat a request.
+        ``{page_size}``. The number of pages is unknown, so they are asked for in ever wider
+        waves; a feed takes part until a wave shows its end or an error. Each wave is stored at
+        once, so that later steps never repeat a request.
         """
         waves = []
         first, last = 1, 2
@@ -89,7 +90,7 @@ class PagedApi:
             open_feeds = materialize(open_feeds.join(unfinished, "feed_id", "semi"))
             if last >= self.max_pages or open_feeds.isEmpty():
                 break
-            first, last = last + 1, max(2 * last, self.concurrency)
+            first, last = last + 1, _WAVE_GROWTH * last
         responses = reduce(DataFrame.unionByName, waves)
         return responses.select(
             "feed_id",
@@ -101,18 +102,24 @@ class PagedApi:
     def _wave(self, feeds: DataFrame, first: int, last: int) -> DataFrame:
         url = F.replace(F.col("url"), F.lit("{page_size}"), F.lit(str(self.page_size)))
         url = F.replace(url, F.lit("{page}"), F.col("page_no").cast("string"))
+        task = F.pmod(F.hash("feed_id").cast("long") + F.col("page_no"), F.lit(self.concurrency))
         requests = (
             feeds.withColumn("page_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
             .withColumn("url", url)
-            .repartition(self.concurrency)
+            .repartitionById(self.concurrency, task.cast("int"))
+            .sortWithinPartitions("feed_id", "page_no")
         )
-        return requests.mapInArrow(self._answer, _RESPONSE_COLUMNS)
+        return requests.mapInArrow(self._answer, from_arrow_schema(_RESPONSE_SCHEMA))
 
     def _answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                response = {**request, **self._request(request["url"])}
-                yield pa.RecordBatch.from_pylist([response], _RESPONSE_SCHEMA)
+        """Make a task's requests in page order, and none for a feed that it saw end or fail."""
+        stopped_feed = None
+        for request in chain.from_iterable(batch.to_pylist() for batch in batches):
+            if request["feed_id"] != stopped_feed:
+                response = self._request(request["url"])
+                yield pa.RecordBatch.from_pylist([request | response], _RESPONSE_SCHEMA)
+                if not _OPENS_RECORDS.match(response["body"] or ""):
+                    stopped_feed = request["feed_id"]
 
     def _request(self, url: str) -> dict:
         """Ask for one page, trying again after silence, throttling or a server error."""

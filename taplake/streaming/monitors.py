@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -24,6 +25,9 @@ from taplake.operators.paging import PAGE
 from taplake.sources.lake import Lake, Table
 from taplake.streaming.runner import StreamJob
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 FETCH_HEALTH = Table(
     "monitoring/fetch_health",
     StructType()
@@ -47,10 +51,9 @@ RECORD_QUALITY = Table(
 )
 
 
-def _publish(name: str, lake: Lake, table: Table, windows: DataFrame) -> StreamJob:
+def _publisher(lake: Lake, table: Table, windows: DataFrame) -> DataStreamWriter:
     writer = windows.withColumn("window_start", F.col("window.start")).writeStream
-    writer = writer.outputMode("complete").foreachBatch(lambda rows, _: lake.replace(table, rows))
-    return StreamJob(name, lake, writer)
+    return writer.outputMode("complete").foreachBatch(lambda rows, _: lake.replace(table, rows))
 
 
 def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,8 +62,11 @@ def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         yield from rows.group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-def watch_fetches(lake: Lake, pages: DataFrame) -> StreamJob:
-    """Keep the API's error rate and response time per ten minutes in ``FETCH_HEALTH``."""
+def watch_fetches(lake: Lake, pages: DataFrame, state_partitions: int | None = None) -> StreamJob:
+    """Keep the API's error rate and response time per ten minutes in ``FETCH_HEALTH``.
+
+    ``state_partitions`` is fixed for good by the first run, and defaults to its number of cores.
+    """
     requests = pages.select(*PAGE, "requested_at", "http_status", "elapsed_ms")
     # A stream's dropDuplicates does not combine before its shuffle, so a request that was logged
     # millions of times would be sent to one task.
@@ -74,7 +80,13 @@ def watch_fetches(lake: Lake, pages: DataFrame) -> StreamJob:
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
     windows = windows.withColumn("error_share", F.col("error_count") / F.col("request_count"))
-    return _publish("watch_fetches", lake, FETCH_HEALTH, windows)
+    # Every request is remembered, so the state is kept on disk rather than on the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        _STATE_PARTITIONS: str(state_partitions or lake.spark.sparkContext.defaultParallelism),
+    }
+    return StreamJob("watch_fetches", lake, _publisher(lake, FETCH_HEALTH, windows), settings)
 
 
 def watch_records(lake: Lake, feed: Feed, records: DataFrame) -> StreamJob:
@@ -94,4 +106,6 @@ def watch_records(lake: Lake, feed: Feed, records: DataFrame) -> StreamJob:
         F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in faults)
     )
     windows = windows.withColumn("passed", F.greatest(*faults) == 0)
-    return _publish("watch_records", lake, RECORD_QUALITY, windows)
+    # Records are counted in the tasks that read them; only a few numbers per window are state.
+    settings = {_STATE_PARTITIONS: "4"}
+    return StreamJob("watch_records", lake, _publisher(lake, RECORD_QUALITY, windows), settings)

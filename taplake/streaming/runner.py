@@ -1,13 +1,14 @@
 """What all streaming jobs share: where they read, where they keep progress, when they run."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from taplake.session import temporary_settings
 from taplake.sources.lake import Lake
 from taplake.workspace import new_folder
 
@@ -18,23 +19,26 @@ class StreamJob:
 
     Its progress is kept in the lake beside the tables it writes, so starting the same job on the
     same lake resumes it. The two belong together: neither may be reset without the other.
+    ``settings`` are SQL settings that apply to this stream alone.
     """
 
     name: str
     lake: Lake
     writer: DataStreamWriter
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run in the background, looking for new input at the given interval."""
-        return self._resumable().trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every))
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
-        self._resumable().trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
 
-    def _resumable(self) -> DataStreamWriter:
-        progress = f"{self.lake.roots[0]}/progress/{self.name}"
-        return self.writer.option("checkpointLocation", progress)
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A stream takes its own copy of the session's settings when it starts.
+        with temporary_settings(self.lake.spark, self.settings):
+            return writer.start(checkpointLocation=f"{self.lake.roots[0]}/progress/{self.name}")
 
 
 def read_arrivals(

@@ -4,8 +4,9 @@ import json
 
 from taplake.cli import main
 from taplake.feed import LISTINGS
+from taplake.plans.ingest import store_bronze
 from tests.comparison import rows_of
-from tests.made_up import attempt, listing
+from tests.made_up import attempt, day, frame, listing, records
 
 
 def test_stages_run_one_by_one_and_failures_set_the_exit_status(lake, tmp_path):
@@ -23,6 +24,19 @@ def test_stages_run_one_by_one_and_failures_set_the_exit_status(lake, tmp_path):
     assert main(["aggregate", *roots]) == 0
     assert rows_of(lake.read(LISTINGS.gold)) == [("Norland", "East", "", 2)]
 
+    assert main(["audit", *roots]) == 0
+    lake.primary.replace(LISTINGS.silver, lake.read(LISTINGS.silver).replace("b", "a", "id"))
+    assert main(["audit", *roots]) == 1
+
+
+def test_a_strict_curate_refuses_a_malformed_snapshot(spark, lake):
+    # The cut-off record is made up for the test.
+    snapshot = frame(spark, "bronze_records", records(day(1), '{"id":'))
+    store_bronze(lake.primary, LISTINGS, snapshot, [day(1)])
+    options = ["--date", str(day(1)), "--root", lake.roots[0]]
+    assert main(["check", *options]) == main(["curate", "--strict", *options]) == 1
+    assert not lake.exists(LISTINGS.silver)
+
 
 def test_a_named_query_stores_its_result(spark, small_tables, tmp_path):
     output = str(tmp_path / "result")

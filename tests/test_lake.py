@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from taplake.errors import IncompleteTableError
-from taplake.session import default_settings
+from taplake.session import temporary_settings
 from taplake.sources.lake import Lake, Table
 from taplake.workspace import shared_folder
 from tests.comparison import rows_of
@@ -33,7 +33,7 @@ def test_partition_values_stay_text_and_empty_ones_become_null(lake):
 
 
 def test_replace_drops_vanished_partitions_under_every_root(spark, lake):
-    with default_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         store(lake, BY_STATE, ("East", "a"), ("West", "b"), label={"run": 1})
         store(lake, BY_STATE, ("East", "c"), label={"run": 2})
     assert [rows_of(copy.read(BY_STATE)) for copy in lake.copies()] == [[("East", "c")]] * 2

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taplake.operators.components import connected_components
 from taplake.operators.similarity import similar_sets
 from taplake.operators.skew import commonest, exact_medians
+from taplake.session import temporary_settings
 from tests.comparison import rows_of
 
 
@@ -19,13 +20,10 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     chain, star, couples = nodes[:900], nodes[900:1400], list(zip(nodes[1400::2], nodes[1401::2]))
     links = [*pairwise(chain), *((star[7], node) for node in star), *couples, *couples]
     rng.shuffle(links)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
-    try:
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         links = spark.createDataFrame(links, "source string, target string")
         labels = connected_components(links, links_per_task=200)
         found = labels.groupBy("component").agg(F.collect_list("node")).collect()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(sorted(row[1]) for row in found) == sorted(map(sorted, [chain, star, *couples]))
 
 

@@ -64,7 +64,8 @@ def outcomes(pages):
 def test_fetching_follows_each_feed_to_its_own_end(feeds):
     pages = PagedApi(page_size=2, concurrency=2, retries=0).fetch(feeds, day(1))
     assert outcomes(pages) == [(1, "complete", 20), (2, "complete", 0), (3, "no_response", 6)]
-    assert rows_of(pages.groupBy("feed_id").count()) == [(1, 16), (2, 2), (3, 4)]
+    # Each of the two tasks asks for at most one page that holds no data.
+    assert rows_of(pages.groupBy("feed_id").count()) == [(1, 10 + 2), (2, 0 + 2), (3, 3 + 2)]
 
 
 def test_a_feed_that_outruns_the_page_guard_is_unfinished_rather_than_short(feeds):

@@ -11,7 +11,7 @@ from taplake.operators.conform import curate_payloads
 from taplake.operators.counts import grouped_count
 from taplake.operators.skew import top_k, with_totals
 from taplake.plans.silver import read_partition
-from taplake.session import default_settings
+from taplake.session import temporary_settings
 from taplake.sources import tables
 from tests.made_up import frame, listing
 
@@ -68,7 +68,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "64",
     }
     key = F.when(F.col("id") % 3 > 0, F.col("id"))
-    with default_settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         sized = with_totals(spark.range(30_000).withColumn("key", key), ["key"], size=F.count("*"))
         assert sum(row.size == 10_000 for row in sized.collect()) == 10_000
     assert "skew=true" in plan_of(sized)
