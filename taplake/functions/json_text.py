@@ -87,8 +87,19 @@ def is_object(text: Column) -> Column:
     return object_fields(text, []).isNotNull()
 
 
-def object_entries(text: Column) -> Column:
-    """The ``(key, value)`` pairs of a JSON object, one per key; null for any other text."""
+def object_members(text: Column) -> Column:
+    """A JSON object as a map of text that keeps repeated keys; null for any other text."""
+    return _parse_whole(text, _TEXT_MAP)
+
+
+def has_value(members: Column, key: str) -> Column:
+    """Whether ``object_members`` hold the key, and its last value is not null."""
+    from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
+    return F.get(F.map_values(members), F.size(members) - from_end).isNotNull()
+
+
+def typed_entries(text: Column) -> Column:
+    """One ``(key, value)`` per key of a JSON object, for ``entry_field`` and ``entry_kind``."""
 
     def last_of_each_key(entries: Column) -> Column:
         keys = entries["key"]
@@ -99,17 +110,7 @@ def object_entries(text: Column) -> Column:
         has_repeats = F.size(F.array_distinct(keys)) < F.size(entries)
         return F.when(has_repeats, survivors).otherwise(entries)
 
-    return let(F.map_entries(_parse_whole(text, _TEXT_MAP)), last_of_each_key)
-
-
-def object_keys(text: Column) -> Column:
-    """The keys of a JSON object as written, repeats included; null for any other text."""
-    return F.map_keys(_parse_whole(text, _TEXT_MAP))
-
-
-def typed_entries(text: Column) -> Column:
-    """Like ``object_entries``, in a form that ``entry_field`` and ``entry_kind`` can read."""
-    return object_entries(_mark_strings(text))
+    return let(F.map_entries(object_members(_mark_strings(text))), last_of_each_key)
 
 
 def entry_field(key: Column) -> Column:

@@ -162,6 +162,28 @@ class _Grid:
         )
 
 
+def _count_site_by_site(pairs: DataFrame) -> DataFrame:
+    """The weight that each site of a leaf has ``found`` in the leaves paired with its own."""
+    spot, box = _box(F.col("site"), F.col("site")), F.col("box")
+    # A leaf that lies wholly in a site's radius is not opened, and counts as a single row.
+    opened = F.when(~_wholly_close(spot, box), F.col("sites"))
+    close = _in_radius(F.col(f"own_{axis}") - F.col(axis) for axis in AXES)
+    return (
+        pairs.withColumn("site", F.explode("leaf_sites"))
+        .where(_partly_close(spot, box))
+        .select(
+            "radius",
+            *(F.col("site")[name].alias(f"own_{name}") for name in ("site_no", *AXES)),
+            F.col("weight").alias("leaf_weight"),
+            opened.alias("opened"),
+        )
+        .select("*", F.inline_outer("opened"))
+        .where(F.coalesce(close, F.lit(True)))
+        .groupBy(F.col("own_site_no").alias("site_no"), "radius")
+        .agg(F.sum(F.coalesce("weight", "leaf_weight")).alias("found"))
+    )
+
+
 def count_within(
     points: DataFrame, radii_km: Mapping[str, float], leaf_sites: int = LEAF_SITES
 ) -> DataFrame:
@@ -175,19 +197,7 @@ def count_within(
     near = grid.near_cubes(sorted(set(radii.values())))
     sites = grid.leaves.select(F.col("cube").alias("leaf"), F.inline("sites"))
 
-    site, box = F.col("site"), F.col("box")
-    # A cube that lies wholly in a site's radius counts as one heavy site in its own place.
-    as_one = F.array(site.withField("weight", F.col("weight")))
-    others = F.when(_wholly_close(_box(site, site), box), as_one).otherwise(F.col("sites"))
-    by_sites = (
-        grid.with_sites(near.where(~F.col("whole")))
-        .withColumn("site", F.explode("leaf_sites"))
-        .where(_partly_close(_box(site, site), box))
-        .select("radius", "site", F.explode(others).alias("other"))
-        .where(_close(site, F.col("other")))
-        .groupBy("site.site_no", "radius")
-        .agg(F.sum("other.weight").alias("found"))
-    )
+    by_sites = _count_site_by_site(grid.with_sites(near.where(~F.col("whole"))))
     by_boxes = near.where("whole").groupBy("leaf", "radius").agg(F.sum("weight").alias("found"))
     counts = [
         (F.sum(F.when(F.col("radius") == radius, F.col("found"))) - 1).alias(name)

@@ -7,32 +7,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.feed import Feed
-from taplake.functions.json_text import entry_field, entry_kind, object_keys, typed_entries
+from taplake.functions.json_text import (
+    entry_field,
+    entry_kind,
+    has_value,
+    object_members,
+    typed_entries,
+)
 from taplake.functions.text import ascii_lower
 from taplake.operators.calendar import distinct_dates, with_adjacent_dates
-from taplake.operators.conform import curate_payloads, parse_payloads
+from taplake.operators.conform import curate_payloads
 from taplake.operators.skew import spread
 
 
-def required_columns(records: DataFrame, feed: Feed) -> DataFrame:
-    """Per date and schema column: the records that have it, lack it, or send it miscased."""
-    keys, field = F.col("keys"), F.col("field")
-    # Records have few distinct lists of keys, so each list is examined once, not each record.
-    shapes = spread(records).groupBy("snapshot_date", object_keys(F.col("payload")).alias("keys"))
-    present = F.array_contains(keys, field)
-    miscased = ~present & F.array_contains(F.transform(keys, ascii_lower), ascii_lower(field))
-
-    def records_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+def _shapes(records: DataFrame, feed: Feed) -> DataFrame:
+    """Count the records per date and list of keys, then repeat each count for every ``field``.
 
+    Records have few distinct lists of keys, so all further work is on few rows. ``keys`` and
+    ``present`` are null for malformed records.
+    """
+    members = F.col("members")
     return (
-        shapes.count()
+        spread(records)
+        .withColumn("members", object_members(F.col("payload")))
+        .withColumns({"keys": F.map_keys(members), "identified": has_value(members, feed.key)})
+        .groupBy("snapshot_date", "keys", "identified")
+        .count()
         .withColumn("field", F.explode(F.lit(feed.schema.names)))
+        .withColumn("present", F.array_contains("keys", F.col("field")))
+    )
+
+
+def _records_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
+def required_columns(records: DataFrame, feed: Feed) -> DataFrame:
+    """Per date and schema column: the records that have it, lack it, or send it miscased."""
+    present = F.col("present")
+    in_any_case = F.array_contains(F.transform("keys", ascii_lower), ascii_lower(F.col("field")))
+    return (
+        _shapes(records, feed)
         .groupBy("snapshot_date", "field")
         .agg(
-            records_where(present).alias("present_count"),
-            records_where(~present).alias("missing_count"),
-            records_where(miscased).alias("miscased_count"),
+            _records_where(present).alias("present_count"),
+            _records_where(~present).alias("missing_count"),
+            _records_where(~present & in_any_case).alias("miscased_count"),
         )
         .withColumn("passed", F.col("present_count") > 0)
     )
@@ -40,34 +60,32 @@ def required_columns(records: DataFrame, feed: Feed) -> DataFrame:
 
 def snapshot_checks(records: DataFrame, feed: Feed) -> DataFrame:
     """Three checks per date: no null keys, every column occurs, and cleaning loses no row."""
+    is_key = F.col("field") == feed.key
+    raw = (
+        _shapes(records, feed)
+        .groupBy("snapshot_date")
+        .agg(
+            _records_where(is_key).alias("raw_rows"),
+            _records_where(is_key & ~F.col("identified")).alias("null_keys"),
+            F.size(F.collect_set(F.when(F.col("present"), F.col("field")))).alias("columns"),
+        )
+    )
+    cleaned = curate_payloads(records, feed, ["snapshot_date"]).groupBy("snapshot_date").count()
 
-    def check(name: str, observed: Column, expected: Column) -> list[Column]:
-        return [
+    def check(name: str, observed: Column, expected: Column) -> Column:
+        return F.struct(
             F.lit(name).alias("check_name"),
-            observed.alias("observed"),
+            observed.cast("long").alias("observed"),
             expected.cast("long").alias("expected"),
-        ]
+            (observed == expected).alias("passed"),
+        )
 
-    null_keys = (
-        parse_payloads(spread(records), [feed.key])
-        .groupBy("snapshot_date")
-        .agg(*check("null_ids", F.count_if(F.col("record")[feed.key].isNull()), F.lit(0)))
-    )
-    columns = (
-        required_columns(records, feed)
-        .groupBy("snapshot_date")
-        .agg(*check("required_columns", F.count_if("passed"), F.lit(len(feed.schema))))
-    )
-    raw = records.groupBy("snapshot_date").agg(F.count("*").alias("raw"))
-    rows = (
-        curate_payloads(records, feed, keep=["snapshot_date"])
-        .groupBy("snapshot_date")
-        .agg(F.count("*").alias("cleaned"))
-        .join(raw, "snapshot_date", "right")
-        .select("snapshot_date", *check("row_count", F.coalesce("cleaned", F.lit(0)), F.col("raw")))
+    checks = F.array(
+        check("null_ids", F.col("null_keys"), F.lit(0)),
+        check("required_columns", F.col("columns"), F.lit(len(feed.schema))),
+        check("row_count", F.coalesce("count", F.lit(0)), F.col("raw_rows")),
     )
-    checks = null_keys.unionByName(columns).unionByName(rows)
-    return checks.withColumn("passed", F.col("observed") == F.col("expected"))
+    return raw.join(cleaned, "snapshot_date", "left").select("snapshot_date", F.inline(checks))
 
 
 def _kind_counts(records: DataFrame) -> DataFrame:

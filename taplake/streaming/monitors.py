@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from taplake.feed import Feed
-from taplake.functions.json_text import object_entries
+from taplake.functions.json_text import has_value, object_members
 from taplake.operators.paging import PAGE
 from taplake.sources.lake import Lake, Table
 from taplake.streaming.runner import StreamJob
@@ -91,15 +91,14 @@ def watch_fetches(lake: Lake, pages: DataFrame, state_partitions: int | None = N
 
 def watch_records(lake: Lake, feed: Feed, records: DataFrame) -> StreamJob:
     """Keep the null-key and required-column checks of a sliding hour in ``RECORD_QUALITY``."""
-    entries = F.col("entries")
-    has_key = F.exists(entries, lambda e: (e["key"] == feed.key) & e["value"].isNotNull())
-    missing = F.array_except(F.lit(feed.schema.names), entries["key"])
+    members = F.col("members")
+    missing = F.array_except(F.lit(feed.schema.names), F.map_keys(members))
     faults = {
-        "malformed_count": entries.isNull(),
-        "null_id_count": ~has_key,
+        "malformed_count": members.isNull(),
+        "null_id_count": members.isNotNull() & ~has_value(members, feed.key),
         "incomplete_count": F.array_size(missing) > 0,
     }
-    judged = records.withColumn("entries", object_entries(F.col("payload"))).select(
+    judged = records.withColumn("members", object_members(F.col("payload"))).select(
         "landed_at", *(fault.alias(name) for name, fault in faults.items())
     )
     windows = judged.groupBy(F.window("landed_at", "1 hour", "15 minutes")).agg(
