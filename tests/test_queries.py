@@ -1,6 +1,7 @@
 """Every named query against the SQL that states its result."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,14 +18,31 @@ STATEMENTS = {
 RESPELLED = {"bronze_ingest": ["payload"], "bronze_to_json_lines": ["payload"]}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Run the selected queries side by side: on tables this small, one cannot fill the cores."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_sql_states(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
+def test_query_returns_what_its_sql_states(results, request, name, tables):
+    result, data_dir = results[name, tables].result(), request.getfixturevalue(tables)
     assert_matches_sql(result, STATEMENTS[name], data_dir, RESPELLED.get(name, ()))
 
 
+@pytest.mark.parametrize("tables", ["awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_query_without_sql_returns_no_rows_for_empty_tables(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_query_without_sql_has_rows_exactly_if_its_input_does(results, name, tables):
+    assert (results[name, tables].result().num_rows == 0) == (tables == "empty_tables")
