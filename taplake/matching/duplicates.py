@@ -23,31 +23,32 @@ def near_duplicates(
     Each distinct name of a city is compared once, however many ids bear it. Names are turned
     back into ids in tiles, so the pairs of a very common name are written by many tasks.
     """
-    name = [*_CITY, "tokens"]
-    tokens = F.sort_array(trigrams(letters_and_digits(F.col("name"))))
+    name = [*_CITY, "name"]
     named = materialize(
-        spread(listings.where(is_filled(F.col("id")) & is_filled(F.trim("city"))))
-        .withColumns({"city": fold(F.col("city")), "tokens": tokens})
-        .select("id", *name)
+        spread(listings.select("id", *name).where(is_filled(F.col("id"))))
+        .withColumns({"city": fold(F.col("city")), "name": letters_and_digits(F.col("name"))})
         .distinct()
-    ).where(F.size("tokens") > 0)
-    names = named.groupBy(*name).agg(F.count("*").alias("ids"))
-    names = materialize(names.withColumn("set_no", F.monotonically_increasing_id()))
+    ).where(is_filled(F.col("city")) & (F.length("name") >= 3))
+    names = materialize(
+        named.groupBy(*name)
+        .agg(F.count("*").alias("ids"))
+        .withColumns({"tokens": trigrams(F.col("name")), "set_no": F.monotonically_increasing_id()})
+    )
 
-    same_name = names.where("ids > 1").select("set_no", "set_no", F.lit(1.0))
-    pairs = similar_sets(names, _CITY, threshold, tile_size).union(same_name)
-    bearers = attach(named, names, name).select(
-        "set_no", tile_of("id", F.col("ids"), tile_size).alias("tile"), "id"
+    itself = F.struct("ids", "set_no")
+    shared_names = names.where(F.col("ids") > 1).select(itself, itself, F.lit(1.0))
+    pairs = similar_sets(names.drop("name"), _CITY, threshold, tile_size).union(shared_names)
+    bearers = attach(named, names.drop("tokens"), name).select(
+        "set_no", tile_of("id", F.col("ids"), tile_size), "id"
     )
-    tiles = names.select("set_no", all_tiles(F.col("ids"), tile_size).alias("tile"))
-    for end in ("a", "b"):
-        pairs = attach(pairs, tiles.toDF(f"set_{end}", f"tile_{end}"), [f"set_{end}"])
     for end in ("a", "b"):
-        tile = [f"set_{end}", f"tile_{end}"]
-        pairs = attach(pairs, bearers.toDF(*tile, end), tile)
+        side = F.col(end)
+        tile = {f"set_{end}": side["set_no"], f"tile_{end}": all_tiles(side["ids"], tile_size)}
+        pairs = attach(pairs.withColumns(tile), bearers.toDF(*tile, f"id_{end}"), list(tile))
+    ids = ("id_a", "id_b")
     return (
-        pairs.where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
+        pairs.where(F.col("id_a") != F.col("id_b"))
+        .groupBy(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b"))
         .agg(F.max("similarity").alias("similarity"))
     )
 

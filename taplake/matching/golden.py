@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from taplake.feed import LISTINGS
 from taplake.functions.contact import phone_key, site_key
 from taplake.functions.geo import is_valid_point
-from taplake.functions.text import empty_to_null, fold, letters_and_digits, squeeze_spaces, trigrams
+from taplake.functions.text import (
+    empty_to_null,
+    fold,
+    letters_and_digits,
+    null_to_empty,
+    squeeze_spaces,
+    trigrams,
+)
 from taplake.matching.addresses import with_address_parts
 from taplake.operators.components import links_by_key, with_component
 from taplake.operators.similarity import similar_sets
@@ -25,27 +32,12 @@ from taplake.workspace import materialize
 NAME_SIMILARITY = Fraction(13, 20)
 _ARTICLES_AND_LEGAL_FORMS = r"(?iU)\b(the|llc|inc|ltd|gmbh|co|company)\b"
 _SPOT_DECIMALS = 3
-# Fields that only make sense together are taken from one row.
-_FIELD_GROUPS = (
-    ("name",),
-    ("brewery_type",),
-    ("address_1",),
-    ("address_2",),
-    ("address_3",),
-    ("city",),
-    ("state_province",),
-    ("postal_code",),
-    ("country",),
-    ("longitude", "latitude"),
-    ("phone",),
-    ("website_url",),
-    ("state",),
-    ("street",),
-)
+_POINT = ("longitude", "latitude")
+_FIELDS = [name for name in LISTINGS.schema.names if name != LISTINGS.key]
 
 
 def _entries(listings: DataFrame) -> DataFrame:
-    """The distinct rows with what matching needs. A row without id is known by its content."""
+    """The rows with what matching needs. ``entry`` is the id, or the content where it is empty."""
     columns = LISTINGS.schema.names
     by_content = F.concat(F.lit("~"), F.sha2(F.to_json(F.struct(*columns)), 256))
     has_point = is_valid_point(F.col("latitude"), F.col("longitude"))
@@ -65,8 +57,7 @@ def _entries(listings: DataFrame) -> DataFrame:
         with_address_parts(spread(listings))
         .withColumns(features)
         .withColumn("address_key", empty_to_null(F.col("address_key")))
-        .groupBy(*columns, *features)
-        .agg(F.count("*").alias("copies"))
+        .select(*columns, *features)
     )
 
 
@@ -109,11 +100,8 @@ def _links(entries: DataFrame) -> DataFrame:
         .withColumn("tokens", trigrams(F.col("name_key")))
         .withColumn("set_no", F.monotonically_increasing_id())
     )
-    alike = similar_sets(names, ["place"], NAME_SIMILARITY)
-    for set_no, end in (("set_a", "source"), ("set_b", "target")):
-        alike = attach(alike, names.select("set_no", "id").toDF(set_no, end), [set_no])
-    identical = links_by_key(members, ["place", "name_key"])
-    return identical.unionByName(alike.select("source", "target"))
+    alike = similar_sets(names, ["place"], NAME_SIMILARITY).select("a.id", "b.id")
+    return links_by_key(members, ["place", "name_key"]).union(alike)
 
 
 def _resolve(listings: DataFrame) -> DataFrame:
@@ -134,11 +122,11 @@ def membership(listings: DataFrame) -> DataFrame:
 
 def _usable_values() -> dict[str, Column]:
     """Every field but the id, tidied, and null where it is empty or a placeholder."""
-    values = {name: empty_to_null(squeeze_spaces(F.col(name))) for name, *_ in _FIELD_GROUPS}
+    values = {name: empty_to_null(squeeze_spaces(F.col(name))) for name in _FIELDS}
     values["brewery_type"] = fold(values["brewery_type"])
     values["phone"] = F.when(F.col("phone_key").isNotNull(), values["phone"])
     values["website_url"] = F.when(F.col("site_key").isNotNull(), values["website_url"])
-    for name in ("longitude", "latitude"):
+    for name in _POINT:
         values[name] = F.when(F.col("spot").isNotNull(), F.col(name))
     return values
 
@@ -152,17 +140,16 @@ def golden_records(listings: DataFrame) -> DataFrame:
     values = _usable_values()
     fullness = sum(F.col(name).isNotNull().cast("int") for name in values)
 
-    def best(first: str, *others: str) -> Column:
-        text = F.col(first).cast("string")
-        mixed_case = (text != F.upper(text)) & (text != F.lower(text))
-        ranked = F.struct(mixed_case.alias("mixed_case"), "fullness", first, *others)
-        return F.max(F.when(text.isNotNull(), ranked))
-
-    def as_in_silver(value: Column, name: str) -> Column:
-        is_text = name not in (*LISTINGS.partition_by, "longitude", "latitude")
-        return (F.coalesce(value, F.lit("")) if is_text else value).alias(name)
+    def best(name: str) -> Column:
+        value = F.col(name)
+        if name in _POINT:
+            # Both coordinates must come from the same row.
+            return F.max(F.when(value.isNotNull(), F.struct("fullness", *_POINT)))[name]
+        mixed_case = (value != F.upper(value)) & (value != F.lower(value))
+        ranked = F.struct(mixed_case.alias("mixed_case"), "fullness", name)
+        text = F.max(F.when(value.isNotNull(), ranked))[name]
+        return text if name in LISTINGS.partition_by else null_to_empty(text)
 
-    fields = [as_in_silver(best(*group)[name], name) for group in _FIELD_GROUPS for name in group]
     return (
         _resolve(listings)
         .withColumns(values)
@@ -170,9 +157,9 @@ def golden_records(listings: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(
             _golden_id().alias("id"),
-            *fields,
+            *(best(name).alias(name) for name in _FIELDS),
             F.count_distinct("entry").alias("listing_count"),
-            F.sum("copies").alias("row_count"),
+            F.count("*").alias("row_count"),
         )
         .drop("component")
     )

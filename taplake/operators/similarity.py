@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.operators.skew import attach
+from taplake.workspace import materialize
 
 # A token that more sets hold is split into tiles of about this size, one join key each.
 TILE_SETS = 2048
@@ -61,12 +62,12 @@ def _candidates(shared: DataFrame, threshold: Fraction, tile_size: int) -> DataF
     def side(name: str) -> Column:
         return F.struct(size.alias("size"), "set_no", "remain", "bits").alias(name)
 
-    smaller = shared.where(remain * (whole + part) >= 2 * part * size).select(
+    # The smaller set of a pair must share even more of itself, so fewer of its tokens can lead.
+    leading = materialize(shared.where(remain * whole >= part * size))
+    smaller = leading.where(remain * (whole + part) >= 2 * part * size).select(
         "token", side("a"), all_tiles(holders, tile_size).alias("tile")
     )
-    larger = shared.where(remain * whole >= part * size).select(
-        "token", side("b"), tile_of("set_no", holders, tile_size).alias("tile")
-    )
+    larger = leading.select("token", side("b"), tile_of("set_no", holders, tile_size).alias("tile"))
     a, b = F.col("a"), F.col("b")
     sizes = a["size"] + b["size"]
     enough_left = F.least(a["remain"], b["remain"]) * (whole + part) >= part * sizes
@@ -86,15 +87,17 @@ def similar_sets(
     """All pairs of sets in the same block whose Jaccard ``similarity`` reaches the threshold.
 
     ``sets`` has a unique ``set_no``, the ``block`` columns and an array of distinct ``tokens``.
-    It is read several times, so materialize it. Each pair is returned once, as ``set_a`` and
-    ``set_b``.
+    It is read several times, so materialize it. Each pair is returned once, as the structs ``a``
+    and ``b``, which hold ``set_no`` and any further columns of the two sets.
     """
+    carried = [name for name in sets.columns if name not in (*block, "tokens")]
 
     def contents(end: str) -> DataFrame:
         return sets.select(
             F.col("set_no").alias(f"set_{end}"),
             F.struct(*block).alias(f"block_{end}"),
             F.col("tokens").alias(f"tokens_{end}"),
+            F.struct(*carried).alias(end),
         )
 
     candidates = _candidates(_shared_tokens(sets, block), threshold, tile_size)
@@ -103,6 +106,4 @@ def similar_sets(
     sizes = F.size("tokens_a").cast("long") + F.size("tokens_b")
     part, whole = threshold.numerator, threshold.denominator
     similar = (F.col("block_a") == F.col("block_b")) & (overlap * (whole + part) >= part * sizes)
-    return pairs.where(similar).select(
-        "set_a", "set_b", (overlap / (sizes - overlap)).alias("similarity")
-    )
+    return pairs.where(similar).select("a", "b", (overlap / (sizes - overlap)).alias("similarity"))

@@ -41,15 +41,17 @@ def merge_day(lake: Lake, snapshots: DataFrame, day: date) -> None:
     """Add the snapshot of ``day`` to the stored history, reading no other date.
 
     The newest date may be merged again, for example after late rows arrived. An older one needs
-    a ``rebuild``.
+    a ``rebuild``. A day without a snapshot changes nothing.
     """
     for label in filter(None, (copy.label(HISTORY) for copy in lake.copies())):
         if day < date.fromisoformat(label["through"]):
             raise ValueError(f"the history already reaches {label['through']}, past {day}")
+    snapshot = snapshots.where(F.col("snapshot_date") == day)
+    if snapshot.isEmpty():
+        return
     stored = lake.read_or_empty(HISTORY).where(F.col("valid_from") < day)
     valid_to = F.col("valid_to")
     lasting = stored.where(valid_to.isNull() | (valid_to == day)).drop("valid_to")
-    snapshot = snapshots.where(F.col("snapshot_date") == day)
     versions = advance_history(lasting, stored.where(valid_to < day), snapshot, day, TRACKED)
     lake.replace_days(HISTORY, versions, [day, None])
     lake.set_label(HISTORY, {"through": day.isoformat()})

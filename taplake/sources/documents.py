@@ -18,6 +18,9 @@ from taplake.functions.json_text import document_records
 from taplake.sources import filesystem
 from taplake.workspace import materialize
 
+# A dot that would make Spark skip a file, or try to decompress it.
+_MEANINGFUL_DOT = r"(?i)\A\.|\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z)"
+
 
 def _path_below(spark: SparkSession, root: str) -> Column:
     # Spark reports URIs, in which a plus sign stands for itself.
@@ -78,12 +81,12 @@ def scan_records(texts: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def portable_path(path: Column) -> Column:
-    """Escape a relative path so that any file system stores it and Spark does not skip it.
+    """Escape a relative path so that any file system stores it and Spark reads it as plain text.
 
     Ordinary paths stay as they are; ``url_decode`` restores the others.
     """
     escaped = F.regexp_replace(F.url_encode(path), "(?<=.)%2F(?=[A-Za-z0-9])", "/")
-    return F.regexp_replace(F.regexp_replace(escaped, r"\A\.", "%2E"), r"\A_", "%5F")
+    return F.regexp_replace(F.regexp_replace(escaped, _MEANINGFUL_DOT, "%2E"), r"\A_", "%5F")
 
 
 class Folder:

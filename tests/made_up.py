@@ -177,7 +177,7 @@ def _awkward_pages(rng: random.Random) -> list[dict]:
 def _awkward_files(rng: random.Random) -> list[dict]:
     lines = "\r\n".join(_BROKEN_JSON) + '\r{"id":"x"}\n[{"id":"y"},2]\n[{},null]'
     texts = [*_BROKEN_JSON, *_AWKWARD_JSON[:3], lines, f"[{',\n'.join(_AWKWARD_JSON)}]", '[1,"a"]']
-    names = ["../up.json", "_hidden", ".dot/_x", "a b+c%20:*?.json", "/é//ü", "plain.json"]
+    names = ["../up{}", "_hidden{}", ".dot/_x{}", "a b+c%20:*?{}", "/é//ü{}", "{}.gz", "a/{}.json"]
     rows = []
     for number, text in enumerate(texts * 2):
         on = day(1 + number // len(texts))
@@ -185,7 +185,7 @@ def _awkward_files(rng: random.Random) -> list[dict]:
             if rng.random() < 0.9:
                 rows.append(
                     {
-                        "file_path": f"{names[number % len(names)]}{number}",
+                        "file_path": names[number % len(names)].format(number),
                         "storage_root": root,
                         "snapshot_date": on,
                         "written_at": moment(on) + timedelta(microseconds=rng.randrange(2)),

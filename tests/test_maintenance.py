@@ -59,7 +59,7 @@ def test_upsert_rewrites_only_touched_partitions_and_mends_a_lagging_root(spark,
         assert rows_of(merged) == [("far", "Far"), ("moves", None), ("stays", "East")]
 
 
-def test_a_snapshot_without_ids_ends_every_version(spark, lake):
+def test_a_snapshot_without_ids_ends_versions_but_a_day_without_one_does_not(spark, lake):
     seen = [{"row_no": n, "snapshot_date": day(n), "id": id} for n, id in enumerate(["a", "", "a"])]
     snapshots = frame(spark, "listing_snapshots", seen)
 
@@ -69,7 +69,7 @@ def test_a_snapshot_without_ids_ends_every_version(spark, lake):
 
     assert merge(0) == [(1, day(0), None)]
     assert merge(1) == [(1, day(0), day(1))]
-    assert merge(2) == [(1, day(0), day(1)), (2, day(2), None)]
+    assert merge(2) == merge(3) == [(1, day(0), day(1)), (2, day(2), None)]
 
 
 def test_merging_each_date_into_the_history_equals_a_rebuild(spark, lake, awkward_tables):

@@ -42,7 +42,7 @@ def test_similarity_join_misses_no_pair(spark, threshold):
     frame = spark.createDataFrame(sets, "set_no long, place string, tokens array<string>")
     found = similar_sets(frame, ["place"], threshold, tile_size=16).collect()
     assert len(found) == len(expected)
-    assert {tuple(sorted(row[:2])): row.similarity for row in found} == expected
+    assert {tuple(sorted([a.set_no, b.set_no])): value for a, b, value in found} == expected
 
 
 def test_medians_are_exact_beyond_the_size_of_the_sketch(spark):

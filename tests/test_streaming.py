@@ -14,7 +14,7 @@ from taplake.streaming import bronze, monitors, serving
 from taplake.streaming.runner import read_arrivals
 from taplake.streaming.sinks import BATCH
 from tests.comparison import assert_matches_sql, rows_of
-from tests.made_up import arrow_table, attempt, awkward_rows, frame
+from tests.made_up import arrow_table, attempt, awkward_rows, day, frame, records
 
 # The input table, the job, the table it writes and the SQL of the result.
 JOBS = {
@@ -85,6 +85,21 @@ def test_result_survives_disorder_stops_and_a_crash(spark, lake, tmp_path, awkwa
     assert_matches_sql(lake.read(table).drop(BATCH, "digest"), statement, awkward_tables)
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arrivals = read_arrivals(spark, str(inbox), tables.BRONZE_RECORDS_SCHEMA)
+    query = serving.curate_arrivals(lake, LISTINGS, arrivals).start(every="100 milliseconds")
+    try:
+        landing = frame(spark, "bronze_records", records(day(1), {"id": "a"}))
+        landing.write.mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    for copy in lake.copies():
+        assert rows_of(copy.read(serving.landed_silver(LISTINGS)).select("id")) == [("a",)]
+
+
 def test_records_are_stored_only_once_their_attempt_is_complete(spark, lake):
     first, second, end = attempt(1, 2, 0)
     commit = partial(bronze.commit_finished_attempts, lake.primary)
