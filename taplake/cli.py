@@ -52,7 +52,7 @@ def _retry(options: argparse.Namespace) -> refresh.Retry:
 def _extractor(spark: SparkSession, options: argparse.Namespace) -> Callable[[date], DataFrame]:
     feeds = spark.createDataFrame(list(enumerate(options.url, 1)), "feed_id bigint, url string")
     api = PagedApi(page_size=options.page_size, concurrency=options.concurrency)
-    return lambda day: api.fetch(feeds, day)
+    return lambda day: api.extract(feeds, day)
 
 
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,7 +82,7 @@ def run_convert(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check a date's bronze snapshot, and fail if any check does."""
-    records = _lake(spark, options).read(LISTINGS.bronze.day(options.date))
+    records = _lake(spark, options).read(LISTINGS.bronze.partition(options.date))
     checks = snapshot_checks(records.withColumn("snapshot_date", F.lit(options.date)), LISTINGS)
     failed = checks.where(~F.col("passed")).collect()
     if failed:
@@ -96,7 +96,7 @@ def run_curate(spark: SparkSession, options: argparse.Namespace) -> None:
     lake, day = _lake(spark, options), options.date
     if not options.strict:
         return silver.curate_day(lake, LISTINGS, day)
-    offer = silver.publish_if_sound(lake, LISTINGS, lake.read(LISTINGS.bronze.day(day)), day)
+    offer = silver.publish_if_sound(lake, LISTINGS, lake.read(LISTINGS.bronze.partition(day)), day)
     if not offer.published:
         raise LakeError(f"{offer.malformed_count} of {offer.row_count} records are malformed")
 

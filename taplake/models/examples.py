@@ -1,4 +1,4 @@
-"""The rows that models learn from and are judged on."""
+"""The rows that models learn from and are scored on."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,6 +1,6 @@
 """Jobs that publish the gold counts."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -39,15 +39,15 @@ def update_counts(lake: Lake, feed: Feed, records: DataFrame) -> DataFrame:
 
 
 def backfill(
-    lake: Lake, feed: Feed, snapshots: DataFrame, rebuild: Iterable[date] = ()
+    lake: Lake, feed: Feed, snapshots: DataFrame, rebuild: Collection[date] = ()
 ) -> list[date]:
     """Store the counts of the archived dates that lack them, and of those in ``rebuild``.
 
     All are counted in one pass. A date counts as done only once it is committed under every
     root, so after a stop the same call finishes the rest. Returns the dates written.
     """
-    table, rebuild = feed.dated_gold, set(rebuild)
-    days = [d for d in distinct_dates(snapshots) if d in rebuild or not lake.is_whole(table.day(d))]
+    table, archived = feed.dated_gold, distinct_dates(snapshots)
+    days = [day for day in archived if day in rebuild or not lake.is_whole(table.partition(day))]
     if days:
         rows = curate(snapshots.where(F.col("snapshot_date").isin(days)), feed, ["snapshot_date"])
         lake.replace_days(table, grouped_count(rows, feed, ["snapshot_date"]), days)

@@ -37,14 +37,14 @@ def split_records(lake: Lake, records: DataFrame) -> None:
     """Replace the dates of ``records`` in ``ACCEPTED`` and ``REJECTED``, parsing each once."""
     offered, days = records.agg(F.count("*"), F.collect_set("snapshot_date")).first()
     rejected = F.col("reason").isNotNull()
-    judged = materialize(
+    screened = materialize(
         parse_payloads(spread(records), LISTINGS.schema.names)
         .withColumn("reason", rejection_reason(F.col("record")))
         .withColumn("payload", F.when(rejected, F.col("payload")))
         .select(*REJECTED.schema.names, *curated_fields(LISTINGS))
     )
-    lake.replace_days(ACCEPTED, judged.where(~rejected), days)
-    lake.replace_days(REJECTED, judged.where(rejected), days)
+    lake.replace_days(ACCEPTED, screened.where(~rejected), days)
+    lake.replace_days(REJECTED, screened.where(rejected), days)
 
     stored = sum(lake.read_days(table, days).count() for table in (ACCEPTED, REJECTED))
     if stored != offered:

@@ -45,7 +45,7 @@ def reconcile(lake: Lake, feed: Feed, day: date) -> int:
     """Check that silver has every bronze record and gold every silver key; return the records."""
     silver = lake.read(feed.silver)
     totals = {
-        "bronze_rows": lake.read(feed.bronze.day(day)).agg(F.count("*")),
+        "bronze_rows": lake.read(feed.bronze.partition(day)).agg(F.count("*")),
         "silver": silver.agg(F.struct(F.count("*").alias("rows"), F.count(feed.key).alias("keys"))),
         "gold_total": lake.read(feed.gold).agg(F.coalesce(F.sum(feed.count_name), F.lit(0))),
     }

@@ -17,7 +17,8 @@ from taplake.sources.lake import Label, Lake
 
 def bronze_label(lake: Lake, feed: Feed, day: date) -> Label:
     """Name one date's snapshot. Ingesting the date again gives new files, so a new name."""
-    names = sorted(path.rpartition("/")[2] for path in lake.read(feed.bronze.day(day)).inputFiles())
+    paths = lake.read(feed.bronze.partition(day)).inputFiles()
+    names = sorted(path.rpartition("/")[2] for path in paths)
     files = hashlib.sha256("\n".join(names).encode()).hexdigest()
     return {"snapshot_date": day.isoformat(), "bronze_files": files}
 
@@ -36,7 +37,7 @@ def curate_day(lake: Lake, feed: Feed, day: date, *, resume: bool = False) -> No
     label = bronze_label(lake, feed, day)
     pending = [c.roots[0] for c in lake.copies() if not resume or c.label(feed.silver) != label]
     if pending:
-        rows = curate_payloads(lake.read(feed.bronze.day(day)), feed)
+        rows = curate_payloads(lake.read(feed.bronze.partition(day)), feed)
         Lake(lake.spark, tuple(pending)).replace(feed.silver, rows, label)
 
 
@@ -73,11 +74,3 @@ def publish_if_sound(lake: Lake, feed: Feed, records: DataFrame, day: date) -> O
         label = {"snapshot_date": day.isoformat()}
         lake.replace(feed.silver, curate_payloads(records, feed), label)
     return offer
-
-
-def read_partition(lake: Lake, feed: Feed, **values: str | None) -> DataFrame:
-    """The silver rows with the given partition values; other partitions' files are not opened."""
-    rows = lake.read(feed.silver)
-    for column, value in values.items():
-        rows = rows.where(F.col(column).eqNullSafe(value))
-    return rows

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -27,29 +27,36 @@ def _newest_records(records: DataFrame, feed: Feed) -> DataFrame:
     return materialize(newest).where(F.col(feed.key).cast("string") != "")
 
 
-def _merge_into(copy: Lake, feed: Feed, stored: DataFrame, newest: DataFrame) -> None:
-    table, key = merged_silver(feed), feed.key
+def _not_outdated(newest: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     merged_so_far = stored.select(key, F.col("source_date").alias("merged_date")).dropna()
-    updates = (
+    return (
         newest.join(merged_so_far, key, "left")
         .where(F.coalesce(F.col("source_date") >= F.col("merged_date"), F.lit(True)))
         .drop("merged_date")
     )
-    stored = attach(stored, updates.select(key, F.lit(True).alias("replaced")), [key], "left")
-    stays = F.col("replaced").isNull()
 
-    # This pass reads only keys, and returns one row per folder of the table.
-    folder = F.to_json(F.struct(*table.partition_by))
-    touched = dict(
-        stored.select(folder.alias("folder"), stays.alias("filled"), (~stays).alias("touched"))
-        .union(updates.select(folder, F.lit(True), F.lit(True)))
-        .groupBy("folder")
-        .agg(F.bool_or("filled").alias("filled"), F.bool_or("touched").alias("touched"))
-        .where("touched")
-        .drop("touched")
-        .collect()
+
+def _touched_folders(stored: DataFrame, updates: DataFrame, folder: Column) -> dict[str, bool]:
+    """Each folder that gains or loses a row, and whether it has rows afterwards.
+
+    This reads only keys, and returns no more entries than the table has folders.
+    """
+    fates = stored.select(folder, F.when(F.col("replaced"), "leaves").otherwise("stays"))
+    fates = fates.union(updates.select(folder, F.lit("arrives"))).toDF("folder", "fate")
+    folders = fates.groupBy("folder").agg(
+        F.bool_or(F.col("fate") != "leaves").alias("has_rows"),
+        F.bool_or(F.col("fate") != "stays").alias("touched"),
     )
-    kept = stored.where(stays).drop("replaced")
+    return dict(folders.where("touched").select("folder", "has_rows").collect())
+
+
+def _merge_into(copy: Lake, feed: Feed, stored: DataFrame, newest: DataFrame) -> None:
+    table, key = merged_silver(feed), feed.key
+    updates = _not_outdated(newest, stored, key)
+    stored = attach(stored, updates.select(key, F.lit(True).alias("replaced")), [key], "left")
+    kept = stored.where(F.col("replaced").isNull()).drop("replaced")
+    folder = F.to_json(F.struct(*table.partition_by))
+    touched = _touched_folders(stored, updates, folder)
     if copy.is_whole(table) and all(touched.values()):
         # Silver will no longer be the snapshot that its label names.
         copy.set_label(table, {})

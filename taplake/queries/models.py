@@ -1,4 +1,4 @@
-"""Queries that learn from the directory. The tests judge them on held-out ids."""
+"""Queries that learn from the directory. The tests score them on held-out ids."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -109,7 +109,7 @@ def silver_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     if largest is None:
         return lake.no_rows(LISTINGS.silver)
-    return silver.read_partition(lake, LISTINGS, country=largest.country, state=largest.state)
+    return lake.read_partition(LISTINGS.silver, largest.country, largest.state)
 
 
 SILVER_PARTITION_SCAN_SQL = """

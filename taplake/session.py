@@ -46,7 +46,10 @@ def local_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
+    """Apply SQL settings for the length of a block.
+
+    Other threads of the session see them too; give each thread a ``spark.newSession()``.
+    """
     previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,7 +17,9 @@ from taplake.workspace import materialize, new_folder
 
 _COMMIT_MARKER = "_SUCCESS"
 _LABEL_FILE = "_LABEL"
+# How Spark spells a partition value in a folder's name.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_ESCAPES = {code: f"%{code:02X}" for code in (*range(1, 32), *b"\"#%'*/:=?[\\]^{\x7f")}
 # Opening a file costs time however few rows it gets, so even a small write uses every core.
 _CLUSTERING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -38,11 +41,12 @@ class Table:
     format: str = "parquet"
     cluster: bool = False
 
-    def day(self, day: date | None) -> "Table":
-        """One date's folder of a table that is partitioned by date first."""
+    def partition(self, value: object) -> "Table":
+        """The folder of one value of the first partition column, as a table of its own."""
         column, *others = self.partition_by
         schema = StructType([field for field in self.schema if field.name != column])
-        path = f"{self.path}/{column}={day or _NULL_FOLDER}"
+        name = _NULL_FOLDER if value in (None, "") else str(value).translate(_FOLDER_ESCAPES)
+        path = f"{self.path}/{column}={name}"
         return Table(path, schema, tuple(others), self.format, self.cluster)
 
 
@@ -102,10 +106,11 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """Read the table with its declared schema, so a partition value like ``01`` stays text."""
-        for copy in self.copies():
-            if copy.is_whole(table):
-                return copy._load(table, [table])
-        raise IncompleteTableError(f"no whole copy of {table.path} under {self.roots}")
+        return self._whole_copy(table)._load(table, [table])
+
+    def read_partition(self, table: Table, *values: object) -> DataFrame:
+        """Read one partition's folder; the others are not even listed."""
+        return self._whole_copy(table)._load(table, [reduce(Table.partition, values, table)])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read the table, or return no rows if it was never written."""
@@ -113,8 +118,7 @@ class Lake:
 
     def read_days(self, table: Table, days: Iterable[date]) -> DataFrame:
         """Read what the first root holds of some dates, without listing the other dates' files."""
-        folders = [folder for folder in map(table.day, days) if self.primary.exists(folder)]
-        return self._load(table, folders) if folders else self.no_rows(table)
+        return self.primary._load(table, map(table.partition, days))
 
     def no_rows(self, table: Table) -> DataFrame:
         """An empty frame with the table's columns."""
@@ -156,11 +160,13 @@ class Lake:
 
         A day without rows becomes an empty folder. Other days stay untouched.
         """
-        folders = [(copy, table.day(day)) for day in days for copy in self.copies()]
+        folders = [(copy, table.partition(day)) for day in days for copy in self.copies()]
         old_files = [filesystem.any_data_file(self.spark, c.location(f)) for c, f in folders]
         self.replace_partitions(table, rows)
         for (copy, folder), old_file in zip(folders, old_files):
-            if not copy.exists(folder) or (old_file and filesystem.exists(self.spark, old_file)):
+            # Spark swaps only the folders that got rows, so an old file tells that this got none.
+            is_stale = old_file is not None and filesystem.exists(self.spark, old_file)
+            if is_stale or not copy.exists(folder):
                 copy._write(folder, self.no_rows(folder), "overwrite")
             copy._mark(folder, _COMMIT_MARKER, "")
 
@@ -170,9 +176,17 @@ class Lake:
             for copy in self.copies():
                 copy._write(table, prepared, "append")
 
-    def _load(self, table: Table, folders: list[Table]) -> DataFrame:
+    def _whole_copy(self, table: Table) -> "Lake":
+        for copy in self.copies():
+            if copy.is_whole(table):
+                return copy
+        raise IncompleteTableError(f"no whole copy of {table.path} under {self.roots}")
+
+    def _load(self, table: Table, folders: Iterable[Table]) -> DataFrame:
+        paths = [self.location(folder) for folder in folders if self.exists(folder)]
+        if not paths:
+            return self.no_rows(table)
         reader = self.spark.read.format(table.format).schema(table.schema)
-        paths = [self.location(folder) for folder in folders]
         rows = reader.load(paths, basePath=self.location(table), mode="FAILFAST")
         return rows.select(*table.schema.names)
 

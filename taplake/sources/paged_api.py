@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from taplake.operators.paging import DATA, classify_pages
+from taplake.operators.paging import COMPLETE, DATA, attempts_of, classify_pages
 from taplake.workspace import materialize
 
 _RESPONSE_SCHEMA = pa.schema(
@@ -68,6 +68,20 @@ class PagedApi:
     max_pages: int = 10_000_000
     get: Callable[[str, float], Response] = http_get
 
+    def extract(self, feeds: DataFrame, run_date: date, attempts: int = 2) -> DataFrame:
+        """``fetch`` every feed, then try those that failed again from their first page.
+
+        With many feeds, starting all of them over for the sake of one might never succeed.
+        """
+        logs = [self.fetch(feeds, run_date)]
+        for attempt_no in range(2, attempts + 1):
+            failed = attempts_of(logs[-1]).where(F.col("outcome") != COMPLETE)
+            feeds = materialize(feeds.join(failed, "feed_id", "semi"))
+            if feeds.isEmpty():
+                break
+            logs.append(self.fetch(feeds, run_date, attempt_no))
+        return reduce(DataFrame.unionByName, logs)
+
     def fetch(self, feeds: DataFrame, run_date: date, attempt_no: int = 1) -> DataFrame:
         """Page through every feed and return the log of responses.
 

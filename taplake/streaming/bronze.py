@@ -70,8 +70,8 @@ def _from_earlier_batches(lake: Lake, table: Table, days: list[date], batch_no:
 def commit_finished_attempts(lake: Lake, pages: DataFrame, batch_no: int) -> None:
     """Keep a batch of API responses, and commit the attempts that it completes.
 
-    A body is judged once, on arrival. Finding the finished attempts reads only those verdicts,
-    and bodies are read again only from the batches that brought pages of such attempts.
+    A body is classified once, on arrival. Finding the finished attempts reads only those
+    outcomes, and bodies are read again only from the batches that hold pages of such attempts.
     """
     days, attempt = distinct_dates(pages, "run_date"), list(paging.ATTEMPT)
     append_batch(lake, RECEIVED_PAGES, paging.classify_pages(pages), batch_no)

@@ -98,10 +98,10 @@ def watch_records(lake: Lake, feed: Feed, records: DataFrame) -> StreamJob:
         "null_id_count": members.isNotNull() & ~has_value(members, feed.key),
         "incomplete_count": F.array_size(missing) > 0,
     }
-    judged = records.withColumn("members", object_members(F.col("payload"))).select(
+    checked = records.withColumn("members", object_members(F.col("payload"))).select(
         "landed_at", *(fault.alias(name) for name, fault in faults.items())
     )
-    windows = judged.groupBy(F.window("landed_at", "1 hour", "15 minutes")).agg(
+    windows = checked.groupBy(F.window("landed_at", "1 hour", "15 minutes")).agg(
         F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in faults)
     )
     windows = windows.withColumn("passed", F.greatest(*faults) == 0)

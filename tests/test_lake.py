@@ -32,6 +32,16 @@ def test_partition_values_stay_text_and_empty_ones_become_null(lake):
     assert rows_of(lake.read(BY_STATE)) == [("01", "a"), ("1", "b"), (None, "c")]
 
 
+def test_one_partition_is_read_without_listing_the_others(lake):
+    all_of_ascii = ["".join(map(chr, range(start, start + 16))) for start in range(1, 129, 16)]
+    states = [None, "01", "São Paulo ", *all_of_ascii]
+    store(lake.primary, BY_STATE, *((state, "a") for state in states))
+    for state in states:
+        rows = lake.read_partition(BY_STATE, state)
+        assert rows_of(rows) == [(state, "a")] and len(rows.inputFiles()) == 1
+    assert rows_of(lake.read_partition(BY_STATE, "1")) == []
+
+
 def test_replace_drops_vanished_partitions_under_every_root(spark, lake):
     with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         store(lake, BY_STATE, ("East", "a"), ("West", "b"), label={"run": 1})
@@ -74,7 +84,7 @@ def test_replacing_days_leaves_other_days_and_can_empty_one(spark, lake):
     lake.replace_days(BY_DAY, new, [day(1), day(2)])
     for copy in lake.copies():
         assert rows_of(copy.read(BY_DAY)) == [(day(1), "new"), (day(3), "old")]
-    assert lake.is_whole(BY_DAY.day(day(2)))
+    assert lake.is_whole(BY_DAY.partition(day(2)))
 
 
 def test_a_single_path_is_not_taken_for_a_list_of_roots(spark):

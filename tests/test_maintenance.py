@@ -107,7 +107,7 @@ def test_backfill_finishes_missing_dates_and_rebuilds_only_on_request(spark, lak
 
     assert gold.backfill(lake, LISTINGS, snapshots) == [day(2), day(3)]
     assert gold.backfill(lake, LISTINGS, snapshots, rebuild=[day(3)]) == [day(3)]
-    assert data_files(lake, table.day(day(1))) == first_day
+    assert data_files(lake, table.partition(day(1))) == first_day
     for copy in lake.copies():
         assert copy.read(table).agg(F.sum("brewery_count")).first()[0] == snapshots.count()
 

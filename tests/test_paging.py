@@ -1,4 +1,4 @@
-"""Reading feeds page by page: judging a log of responses, and fetching one."""
+"""Reading feeds page by page: interpreting a log of responses, and fetching one."""
 
 import json
 
@@ -68,6 +68,11 @@ def test_fetching_follows_each_feed_to_its_own_end(feeds):
     assert rows_of(pages.groupBy("feed_id").count()) == [(1, 10 + 2), (2, 0 + 2), (3, 3 + 2)]
 
 
+def test_only_failed_feeds_get_another_attempt(feeds):
+    pages = PagedApi(page_size=2, concurrency=2, retries=0).extract(feeds, day(1))
+    assert rows_of(pages.groupBy("feed_id").max("attempt_no")) == [(1, 1), (2, 1), (3, 2)]
+
+
 def test_a_feed_that_outruns_the_page_guard_is_unfinished_rather_than_short(feeds):
     pages = PagedApi(page_size=2, concurrency=2, retries=0, max_pages=3).fetch(feeds, day(1))
     assert outcomes(pages)[0] == (1, "missing_page", 6)

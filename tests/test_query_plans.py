@@ -10,7 +10,6 @@ from taplake.feed import LISTINGS
 from taplake.operators.conform import curate_payloads
 from taplake.operators.counts import grouped_count
 from taplake.operators.skew import top_k, with_totals
-from taplake.plans.silver import read_partition
 from taplake.session import temporary_settings
 from taplake.sources import tables
 from tests.made_up import frame, listing
@@ -36,7 +35,7 @@ def test_gold_and_location_reads_skip_what_they_do_not_need(spark, lake):
     counts = grouped_count(lake.read(LISTINGS.silver), LISTINGS)
     assert columns_read(counts) == {"id", "brewery_type"}
     assert plan_of(counts).count("Exchange") == 1 and "partial_count" in plan_of(counts)
-    location = plan_of(read_partition(lake, LISTINGS, country="Norland", state="East"))
+    location = plan_of(lake.read(LISTINGS.silver).where("country = 'Norland' AND state = 'East'"))
     assert re.search(r"PartitionFilters: \[[^\]]*Norland[^\]]*East", location)
 
 
