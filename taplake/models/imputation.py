@@ -22,8 +22,8 @@ from taplake.workspace import materialize
 _LEGAL_FORMS = ("llc", "inc", "ltd", "gmbh")
 _MEDIAN_ACCURACY = 1000
 _DECIMALS = 9
-# An area with fewer known points gives way to a wider one: one misplaced point could lead it.
-_TRUSTED_POINTS = 3
+# An area with fewer known points gives way to a wider one, whose median is steadier.
+_TRUSTED_POINTS = 5
 
 
 def _has_point() -> Column:

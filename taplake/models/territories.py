@@ -29,6 +29,21 @@ def _recentre(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
 
 
+def _cluster_cells(centres: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
+    """Run k-means on map cells, each given as the sum of its points' vectors."""
+    weights = np.linalg.norm(sums, axis=1)
+    while len(centres) < min(k, len(sums)):
+        worst_served = np.argmax(weights - np.max(sums @ centres.T, axis=1))
+        centres = np.vstack([centres, sums[worst_served] / weights[worst_served]])
+    for _ in range(_MAP_PASSES):
+        totals = np.zeros_like(centres)
+        np.add.at(totals, np.argmax(sums @ centres.T, axis=1), sums)
+        centres, previous = _recentre(centres, totals), centres
+        if np.array_equal(centres, previous):
+            break
+    return centres
+
+
 def _starting_centres(points: DataFrame, k: int) -> list[np.ndarray]:
     """The middles of the ``k`` fullest ten-degree cells, before and after k-means on the map."""
     cells = np.array(
@@ -39,14 +54,8 @@ def _starting_centres(points: DataFrame, k: int) -> list[np.ndarray]:
     corners, counts, sums = cells[:, :2], cells[:, 2], cells[:, 3:]
     regions, region_of = np.unique(corners // _SEED_CELL_DEGREES, axis=0, return_inverse=True)
     fullest = np.argsort(-np.bincount(region_of, counts), kind="stable")[:k]
-    seeds = centres = _on_sphere(*((regions[fullest] + 0.5) * _SEED_CELL_DEGREES).T)
-    for _ in range(_MAP_PASSES):
-        totals = np.zeros_like(centres)
-        np.add.at(totals, np.argmax(sums @ centres.T, axis=1), sums)
-        centres, previous = _recentre(centres, totals), centres
-        if np.array_equal(centres, previous):
-            break
-    return [seeds, centres]
+    seeds = _on_sphere(*((regions[fullest] + 0.5) * _SEED_CELL_DEGREES).T)
+    return [seeds, _cluster_cells(seeds, sums, k)]
 
 
 def _nearest(centres: np.ndarray) -> Column:

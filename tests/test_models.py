@@ -146,9 +146,9 @@ def test_territories_are_settled_and_beat_the_grid(spark, medium_tables):
     assert_good_territories(models.map_territories(spark, medium_tables), points)
 
 
-@pytest.mark.parametrize("sites", [3, 60])
-def test_territories_of_a_single_town(spark, sites):
-    spots = np.random.default_rng(1).normal(40.5, 0.01, (sites, 2))
+@pytest.mark.parametrize(("sites", "degrees"), [(3, 0.01), (60, 0.01), (20, 2.0), (400, 2.0)])
+def test_territories_of_a_single_town_or_country(spark, sites, degrees):
+    spots = np.random.default_rng(1).normal(40.5, degrees, (sites, 2))
     points = pd.DataFrame(np.vstack([spots, spots[:2]]), columns=["latitude", "longitude"])
     points["id"] = points.index.astype(str)
     assert_good_territories(territories(spark.createDataFrame(points)), points)
