@@ -161,6 +161,14 @@ def array_elements(text: Column) -> Column:
     return let(_parse_whole(text, _TEXT_ARRAY), restore_scalars)
 
 
+def array_field(text: Column, name: str) -> Column:
+    """``object_field`` of each element of a JSON array; null for any other text."""
+    in_one_pass = _parse_whole(text, ArrayType(_record_type([name])))[name]
+    # That pass fails as a whole if a single element is not an object.
+    one_by_one = F.transform(array_elements(text), lambda element: object_field(element, name))
+    return F.coalesce(in_one_pass, one_by_one)
+
+
 def is_document(text: Column) -> Column:
     """Whether the text is a JSON array or object."""
     return F.when(_opens_array(text), array_length(text).isNotNull()).otherwise(is_object(text))

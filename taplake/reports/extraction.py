@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taplake.functions.json_text import array_elements, object_field
+from taplake.functions.json_text import array_field
 from taplake.functions.text import is_filled
 from taplake.operators import paging
 from taplake.operators.skew import top_k
@@ -71,9 +71,8 @@ def overlaps(pages: DataFrame) -> DataFrame:
     # Most feeds fit one page, and cannot overlap.
     several_pages = (F.array_size("run") > 1) | (F.col("first_page") > 1)
     bodies = paging.read_pages(pages, blocks.where(F.col("succeeded") & several_pages))
-    ids = F.transform(array_elements(F.col("body")), lambda record: object_field(record, "id"))
     return (
-        bodies.select(*paging.PAGE, F.explode(ids).alias("id"))
+        bodies.select(*paging.PAGE, F.explode(array_field(F.col("body"), "id")).alias("id"))
         .where(is_filled(F.col("id")))
         .groupBy(*paging.ATTEMPT, "id")
         .agg(

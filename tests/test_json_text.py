@@ -66,6 +66,7 @@ def results(spark):
         json_text.is_document(text).alias("is_document"),
         json_text.is_empty_value(text).alias("is_empty"),
         json_text.object_field(text, "a").alias("a"),
+        json_text.array_field(text, "a").alias("each_a"),
         json_text.array_length(text).alias("length"),
         json_text.document_elements(text).alias("elements"),
         json_text.document_records(text, ["a"]).alias("records"),
@@ -82,11 +83,19 @@ def test_a_text_counts_only_if_all_of_it_is_valid(results):
         assert row.length == (len(value) if isinstance(value, list) else None), row.text
 
 
+def is_field_of(text: str | None, value: object) -> bool:
+    expected = value.get("a") if isinstance(value, dict) else None
+    is_plain = expected is None or isinstance(expected, str)
+    return (text if is_plain else json.loads(text)) == expected
+
+
 def test_a_field_is_the_last_of_its_key_as_text(results):
     for row, value in results:
-        expected = value.get("a") if isinstance(value, dict) else None
-        is_plain = expected is None or isinstance(expected, str)
-        assert (row.a if is_plain else json.loads(row.a)) == expected, row.text
+        assert is_field_of(row.a, value), row.text
+        if isinstance(value, list):
+            assert all(is_field_of(*pair) for pair in zip(row.each_a, value, strict=True)), row.text
+        else:
+            assert row.each_a is None, row.text
 
 
 def test_kinds_tell_quoted_values_from_bare_ones(results):
