@@ -1,5 +1,6 @@
 """What all streaming jobs share: where they read, where they keep progress, when they run."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -12,6 +13,9 @@ from taplake.session import temporary_settings
 from taplake.sources.lake import Lake
 from taplake.workspace import new_folder
 
+# Keeps jobs that are started from several threads from taking each other's settings.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,7 +41,7 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         # A stream takes its own copy of the session's settings when it starts.
-        with temporary_settings(self.lake.spark, self.settings):
+        with _STARTING, temporary_settings(self.lake.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.lake.roots[0]}/progress/{self.name}")
 
 

@@ -38,6 +38,22 @@ def test_a_strict_curate_refuses_a_malformed_snapshot(spark, lake):
     assert not lake.exists(LISTINGS.silver)
 
 
+def test_a_lake_of_whole_documents_is_repaired_converted_and_published(lake, tmp_path):
+    document = json.dumps([listing("a"), listing("b")])
+    folders = [tmp_path / "cut off", tmp_path / "whole"]
+    for folder, text in zip(folders, (document[:20], document)):
+        (folder / str(day(1))).mkdir(parents=True)
+        (folder / str(day(1)) / "listings.json").write_text(text)
+    root = ["--root", lake.roots[0]]
+
+    assert main(["repair", *map(str, folders)]) == 0
+    assert main(["convert", str(folders[0]), *root]) == 0
+    assert main(["restart", "--date", str(day(1)), "--retries", "0", *root]) == 0
+    assert main(["compact", "--max-rows", "1", *root]) == 0
+    assert rows_of(lake.read(LISTINGS.gold)) == [("Norland", "East", "", 2)]
+    assert len(lake.read(LISTINGS.silver).inputFiles()) == 2
+
+
 def test_a_named_query_stores_its_result(spark, small_tables, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "location_rollup", "--tables", small_tables, "--output", output]) == 0
