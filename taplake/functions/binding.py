@@ -1,5 +1,6 @@
 """Reuse of a costly value inside one expression."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,3 +14,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     lambdas, where a JSON text would be parsed again for every use.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def constant(values: list, schema: str) -> Column:
+    """A nested array as one literal; ``lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), schema, {"mode": "FAILFAST"})

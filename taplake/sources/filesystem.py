@@ -48,3 +48,13 @@ def write_marker(spark: SparkSession, uri: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def rename_parts(spark: SparkSession, folder: str, old_suffix: str, new_suffix: str) -> None:
+    """Give the part files that Spark has just written to a new folder another suffix."""
+    filesystem, pattern = _resolve(spark, f"{folder}/part-*{old_suffix}")
+    for entry in filesystem.globStatus(pattern):
+        path = entry.getPath()
+        _, renamed = _resolve(spark, path.toString().removesuffix(old_suffix) + new_suffix)
+        if not filesystem.rename(path, renamed):
+            raise OSError(f"could not rename {path.toString()}")

@@ -33,3 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read them back.
+
+    Unlike a checkpoint, a table has a measured size, so Spark broadcasts it to a join if it is
+    small and spares the other side its shuffle.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
