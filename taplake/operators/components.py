@@ -21,7 +21,7 @@ from taplake.workspace import materialize
 LINKS_PER_TASK = 500_000
 
 
-def _lowest_connected(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each is connected to."""
     root = np.arange(nodes)
     while len(source):
@@ -44,7 +44,7 @@ def _merge_locally(batches: list[pa.RecordBatch]) -> pa.Table:
 
     by_hash = np.argsort(hashes)
     numbers = np.argsort(by_hash)[codes]
-    root = _lowest_connected(numbers[: len(links)], numbers[len(links) :], len(by_hash))
+    root = lowest_connected(numbers[: len(links)], numbers[len(links) :], len(by_hash))
     nodes = encoded.dictionary.take(by_hash)
     return pa.table({"node": nodes, "root": nodes.take(root), "root_hash": hashes[by_hash][root]})
 
@@ -65,9 +65,11 @@ def _contract(links: DataFrame, link_count: int, salt: int, links_per_task: int)
     hashed = links.withColumns(
         {f"{end}_hash": F.xxhash64(F.lit(salt), end) for end in ("source", "target")}
     )
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    node_type = links.schema["source"].dataType.simpleString()
     return (
-        hashed.coalesce(math.ceil(link_count / links_per_task))
-        .mapInArrow(merge, "node string, root string, root_hash long")
+        hashed.repartition(max(cores, math.ceil(link_count / links_per_task)))
+        .mapInArrow(merge, f"node {node_type}, root {node_type}, root_hash long")
         .groupBy("node")
         .agg(F.min(F.struct("root_hash", "root"))["root"].alias("parent"))
     )
@@ -81,7 +83,7 @@ def _rename(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Label each ``node`` of the ``source``-``target`` links (text) with its ``component``.
+    """Label each ``node`` of the ``source``-``target`` links with its ``component``.
 
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
     """
@@ -90,8 +92,6 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     passes = []
     while link_count := links.count():
         passes.append(materialize(_contract(links, link_count, len(passes), links_per_task)))
-        if link_count <= links_per_task:
-            break
         renamed = _rename(_rename(links, "source", passes[-1]), "target", passes[-1])
         ordered = renamed.select(
             F.least("source", "target").alias("source"),
