@@ -94,7 +94,9 @@ class _GramIndex:
         self.tolerance = tolerance
         self.item_ids = pa.array([item.item_id for item in items], pa.int64())
         characters = map(chr, range(sys.maxunicode + 1))
-        self.folding = code_points("".join(c.lower()[0] if c.isalnum() else " " for c in characters))
+        self.folding = code_points(
+            "".join(c.lower()[0] if c.isalnum() else " " for c in characters)
+        )
         self.items = _Folded([item.text for item in items], self.folding, tolerance.band_width)
         self.size = len(self.items.symbols)
 
@@ -228,7 +230,9 @@ def find_leaks(
     )
 
 
-def flag_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def flag_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
     """Per input row: ``doc_id``, whether it is ``contaminated``, and the ``leaks`` found in it.
 
     Odd input is treated as in ``find_leaks``, and repeated rows each keep their own row.
@@ -243,7 +247,9 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
     """Keep the rows, with all their columns, in which ``find_leaks`` finds nothing."""
     leaks = find_leaks(docs, benchmark, tolerance)
     found = stage(leaks.select("doc_id", "text_hash").distinct(), "leaks")

@@ -4,10 +4,20 @@
 digests, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.llm import corpus, decontamination, pieces, repeats, simhash
+from taplake.llm import (
+    corpus,
+    decontamination,
+    language,
+    pieces,
+    pii,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +61,57 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's plainly written identifiers, and list them with the disguised ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("bigint")
+
+    docs = corpus.documents(spark, data_dir)
+    plain = F.filter("found", lambda span: ~span.disguised)
+    return docs.select("doc_id", pii.personal_data("text").alias("found")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents at random into 40 shards whose row counts are at most one apart."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    described = corpus.documents(spark, data_dir).select(
+        "doc_id",
+        (F.length(content).cast("bigint") + 16).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    placed = sharding.shuffle_into_shards(described, shards=40)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from three quarters of the documents, and predict that of every one."""
+    docs = corpus.documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return language.identify(docs, language.train(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").cast("bigint").alias("n_spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each document's repetition and its distance from the corpus's languages."""
+    docs = corpus.documents(spark, data_dir)
+    assessed = quality.assess("text", quality.learn_references(docs))
+    return docs.select("doc_id", F.inline(F.array(assessed)))

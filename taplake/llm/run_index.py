@@ -53,7 +53,8 @@ class RunIndex:
         transform = symbols.astype(np.min_scalar_type(symbols.max()))[suffixes - 1]
         heads = changes(transform)
         self.run_starts = np.flatnonzero(heads)
-        self._heads = np.packbits(np.pad(heads, (0, -len(heads) % 64)), bitorder="little").view("<u8")
+        whole_words = np.pad(heads, (0, -len(heads) % 64))
+        self._heads = np.packbits(whole_words, bitorder="little").view("<u8")
         self._heads_before = offsets_of(np.bitwise_count(self._heads))
 
         # Prefixed with their symbols, the runs follow each other in the order of those symbols.

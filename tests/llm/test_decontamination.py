@@ -49,7 +49,9 @@ def test_the_filter_loses_no_match_and_adds_none(spark, tolerance, block):
         prose(100 + n, n % 3) + edited(chance.choice(items), n % 11, chance) + prose(200 + n, n % 2)
         for n in range(45)
     ]
-    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items), tolerance, block)
+    found = find_leaks(
+        documents(spark, enumerate(texts)), benchmark(spark, items), tolerance, block
+    )
     expected = ordered(by_brute_force(texts, items, tolerance))
     assert 10 < len(expected) < len(texts)
     assert ordered(found.select("doc_id", "item_id", "edits").collect()) == expected

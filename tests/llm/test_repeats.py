@@ -16,7 +16,10 @@ from tests.llm.samples import awkward_rows, documents, ordered, prose, with_clas
 
 
 def by_brute_force(rows, length):
-    texts = [(row[0], float("inf") if row[0] is None else row[0], (row[1] or "").encode()) for row in rows]
+    texts = [
+        (row[0], float("inf") if row[0] is None else row[0], (row[1] or "").encode())
+        for row in rows
+    ]
     earliest = {}
     for _, rank, data in sorted(texts, key=lambda text: text[1]):
         for start in range(len(data) - length + 1):

@@ -35,7 +35,9 @@ def near_pairs(prints, distance):
 )
 def test_a_bit_is_set_if_over_half_of_the_shingles_set_it(spark, text, shingles):
     hashed = [F.xxhash64(F.lit(shingle)) for shingle in shingles]
-    found, *hashes = documents(spark, [(1, text)]).select(simhash.fingerprint("text"), *hashed).first()
+    found, *hashes = documents(spark, [(1, text)]).select(
+        simhash.fingerprint("text"), *hashed
+    ).first()
     for bit in range(64):
         assert found >> bit & 1 == (2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
@@ -57,7 +59,9 @@ def test_every_difference_within_the_distance_passes_some_probe(distance):
 def test_links_connect_what_all_near_pairs_connect(spark, distance, max_bucket):
     chance = random.Random(5)
     centres = [chance.getrandbits(64) for _ in range(2)]
-    flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randint(2, 5))) for _ in range(900))
+    flips = (
+        sum(1 << bit for bit in chance.sample(range(64), chance.randint(2, 5))) for _ in range(900)
+    )
     prints = {(chance.choice(centres) ^ flip) - 2**63 for flip in flips}
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
     links = simhash.near_links(table, distance, max_bucket).collect()
