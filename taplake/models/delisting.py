@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from taplake.operators.versions import sightings
 from taplake.workspace import materialize
 
 _FIELDS = ("brewery_type", "address_1", "phone", "website_url", "latitude", "longitude")
-# The model has one weight per trait, so this bounds what is sent to every task.
-_MAX_TRAITS = 4096
+# Types are free text. Hashing gives each of them a weight, in a model of fixed size.
+_WEIGHTS = 1 << 18
 # The penalty on weights is worth this many examples: it steadies small samples, then fades.
 _PENALTY_EXAMPLES = 10.0
 
@@ -52,7 +52,7 @@ def _examples(snapshots: DataFrame) -> DataFrame:
 
 
 def _fit(train: DataFrame, train_count: int) -> PipelineModel:
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_WEIGHTS)
     regression = LogisticRegression(
         weightCol="count", regParam=_PENALTY_EXAMPLES / train_count, tol=1e-4
     )

@@ -118,6 +118,16 @@ def test_risk_is_the_base_rate_if_nobody_ever_left(spark):
     assert rows_of(risks) == [("0", "test", False, 0.0), ("a", "train", False, 0.0)]
 
 
+def test_each_of_five_thousand_types_counts_towards_the_risk(spark):
+    first = [{"id": f"{n}a", "brewery_type": f"type {n}"} for n in range(5000)]
+    seen = [(day(1), row) for row in first] + [(day(2), row) for row in first[::2]]
+    rows = [{"row_no": n, "snapshot_date": on, **row} for n, (on, row) in enumerate(seen)]
+    risks = delisting_risk(frame(spark, "listing_snapshots", rows)).toPandas()
+    assert (risks["split"] == "train").all()
+    # Only two types that share a hash and have opposite fates stay undecided.
+    assert (abs(risks["risk"] - risks["delisted"]) < 0.3).mean() > 0.98
+
+
 def assert_good_territories(assigned, points):
     rows = assigned.toPandas().merge(points, on="id", validate="one_to_one")
     sites = len(points.drop_duplicates(["latitude", "longitude"]))
