@@ -1,12 +1,9 @@
 """Paged JSON APIs, fetched in parallel by the executors."""
 
-import http.client
 import re
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import reduce
 from itertools import chain
@@ -16,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from taplake.errors import ExtractionFailedError
 from taplake.operators.paging import COMPLETE, DATA, attempts_of, classify_pages
+from taplake.sources.http_client import HttpClient, Response
 from taplake.workspace import materialize
 
 _RESPONSE_SCHEMA = pa.schema(
@@ -33,31 +32,15 @@ _TOO_MANY_REQUESTS = 429
 _WAVE_GROWTH = 8
 _OPENS_RECORDS = re.compile(r"\s*\[\s*[^\s\]]")
 
-Response = tuple[int | None, str | None]
-
-
-def http_get(url: str, timeout_seconds: float) -> Response:
-    """Return the status and body of a GET request; both are None without a response."""
-    request = urllib.request.Request(
-        url, headers={"Accept": "application/json", "User-Agent": "taplake"}
-    )
-    try:
-        with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
-            # A file: URL answers without a status.
-            return response.status or 200, response.read().decode("utf-8-sig", errors="replace")
-    except urllib.error.HTTPError as error:
-        return error.code, None
-    except (OSError, http.client.HTTPException):
-        return None, None
-
 
 @dataclass(frozen=True)
 class PagedApi:
     """How to talk to an API that serves feeds as numbered pages of JSON arrays.
 
-    ``concurrency`` bounds the requests in flight. ``max_pages`` guards against a server that
-    never sends an empty page: a feed that reaches it stays unfinished and so fails its ingest,
-    rather than being stored short.
+    ``concurrency`` bounds the requests in flight. A feed may have any number of pages. To guard
+    against a server that never sends an empty one, set ``max_pages``: a feed that has not ended
+    by then raises ``ExtractionFailedError``. A page is not tried again if the server asks for a
+    longer pause than ``max_pause_seconds``.
     """
 
     page_size: int = 200
@@ -65,8 +48,9 @@ class PagedApi:
     timeout_seconds: float = 30.0
     retries: int = 2
     backoff_seconds: float = 1.0
-    max_pages: int = 10_000_000
-    get: Callable[[str, float], Response] = http_get
+    max_pause_seconds: float = 300.0
+    max_pages: int | None = None
+    get: Callable[[str, float], Response | tuple] = field(default_factory=HttpClient)
 
     def extract(self, feeds: DataFrame, run_date: date, attempts: int = 2) -> DataFrame:
         """``fetch`` every feed, then try those that failed again from their first page.
@@ -94,7 +78,8 @@ class PagedApi:
         first, last = 1, 2
         open_feeds = feeds.select(F.col("feed_id").cast("long"), "url")
         while True:
-            waves.append(materialize(self._wave(open_feeds, first, min(last, self.max_pages))))
+            last = min(last, self.max_pages or last)
+            waves.append(materialize(self._wave(open_feeds, first, last)))
             unfinished = (
                 classify_pages(waves[-1])
                 .groupBy("feed_id")
@@ -102,8 +87,10 @@ class PagedApi:
                 .where("unfinished")
             )
             open_feeds = materialize(open_feeds.join(unfinished, "feed_id", "semi"))
-            if last >= self.max_pages or open_feeds.isEmpty():
+            if (feed := open_feeds.first()) is None:
                 break
+            if last == self.max_pages:
+                raise ExtractionFailedError(f"feed {feed.feed_id} has not ended after {last} pages")
             first, last = last + 1, _WAVE_GROWTH * last
         responses = reduce(DataFrame.unionByName, waves)
         return responses.select(
@@ -134,17 +121,19 @@ class PagedApi:
                 yield pa.RecordBatch.from_pylist([request | response], _RESPONSE_SCHEMA)
                 if not _OPENS_RECORDS.match(response["body"] or ""):
                     stopped_feed = request["feed_id"]
+        if isinstance(self.get, HttpClient):
+            self.get.close()
 
     def _request(self, url: str) -> dict:
         """Ask for one page, trying again after silence, throttling or a server error."""
         for retry in range(self.retries + 1):
-            if retry:
-                time.sleep(self.backoff_seconds * 2 ** (retry - 1))
             requested_at, started = datetime.now(UTC), time.monotonic()
-            status, body = self.get(url, self.timeout_seconds)
+            status, body, pause = Response(*self.get(url, self.timeout_seconds))
             elapsed_ms = None if status is None else int(1000 * (time.monotonic() - started))
-            if status is not None and status < 500 and status != _TOO_MANY_REQUESTS:
+            may_pass = status is None or status >= 500 or status == _TOO_MANY_REQUESTS
+            if not may_pass or retry == self.retries or pause > self.max_pause_seconds:
                 break
+            time.sleep(max(pause, self.backoff_seconds * 2**retry))
         return {
             "requested_at": requested_at,
             "elapsed_ms": elapsed_ms,

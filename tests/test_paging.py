@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from taplake.errors import ExtractionFailedError
 from taplake.operators import paging
 from taplake.sources.paged_api import PagedApi
 from tests.comparison import rows_of
@@ -73,9 +74,9 @@ def test_only_failed_feeds_get_another_attempt(feeds):
     assert rows_of(pages.groupBy("feed_id").max("attempt_no")) == [(1, 1), (2, 1), (3, 2)]
 
 
-def test_a_feed_that_outruns_the_page_guard_is_unfinished_rather_than_short(feeds):
-    pages = PagedApi(page_size=2, concurrency=2, retries=0, max_pages=3).fetch(feeds, day(1))
-    assert outcomes(pages)[0] == (1, "missing_page", 6)
+def test_a_feed_that_outruns_the_page_guard_raises_and_is_named(feeds):
+    with pytest.raises(ExtractionFailedError, match="feed 1 has not ended after 5 pages"):
+        PagedApi(page_size=2, concurrency=2, retries=0, max_pages=5).extract(feeds, day(1))
 
 
 def test_passing_errors_are_retried_and_no_page_is_fetched_again_later(spark, tmp_path):
