@@ -1,7 +1,7 @@
 """Strict reading of JSON held in text columns.
 
 A text counts only if all of it is one valid JSON value. Keys are top-level and case-sensitive,
-and the last of a repeated key wins.
+and the last of a repeated key wins. Numbers keep the spelling they were written in.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,18 @@ _END_KEY = "taplake:end-of-text"
 _SPACE = r"[ \t\r\n]*+"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "'"
+_NUMBER_MARK = "taplake:number:"
+# A number that may not come back from a double as it was written: one with an exponent, a
+# trailing zero or over 15 digits, a large or a small fraction, or minus zero.
+_FRAGILE_NUMBER = (
+    rf"[:,\[]{_SPACE}(?:-0[^.]|-?+(?=\d)"
+    r"(?:[\d.]++[eE]|\d++\.\d\d++(?<=0)|[\d.]{17}|\d{8,}+\.|0\.000))"
+)
+# Everything from the previous match up to a number outside the strings, and that number.
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    rf"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?={_SPACE}[,\]}}])"
+)
 _TEXT_ARRAY = ArrayType(StringType())
 _TEXT_MAP = MapType(StringType(), StringType())
 
@@ -42,6 +54,34 @@ def _parse_whole(text: Column, value_type: DataType) -> Column:
     return let(F.from_json(wrapped, schema, _PARSER_OPTIONS), unwrap)
 
 
+def _unmark_numbers(value: Column, value_type: DataType) -> Column:
+    if isinstance(value_type, ArrayType):
+        return F.transform(value, lambda element: _unmark_numbers(element, value_type.elementType))
+    if isinstance(value_type, StructType):
+        fields = (
+            _unmark_numbers(text, StringType()) for text in by_position(value, len(value_type))
+        )
+        return F.when(value.isNotNull(), F.struct(*fields).cast(value_type))
+    return F.regexp_replace(value, rf'"{_NUMBER_MARK}([^"]*+)"|\A{_NUMBER_MARK}', "$1")
+
+
+def _parse_as_written(text: Column, value_type: DataType) -> Column:
+    """``_parse_whole`` for arrays and structs of text, without respelling their numbers.
+
+    The parser takes fractions through a double. In the rare text where that could show, numbers
+    cross it as marked strings.
+    """
+
+    def parse(fragile: Column) -> Column:
+        marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+        return let(
+            _parse_whole(F.when(fragile, marked).otherwise(text), value_type),
+            lambda value: F.when(fragile, _unmark_numbers(value, value_type)).otherwise(value),
+        )
+
+    return let(text.rlike(_FRAGILE_NUMBER), parse)
+
+
 def _mark_strings(text: Column) -> Column:
     """Start every JSON string with a mark, so that ``"1"`` and ``1`` differ once decoded."""
     return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
@@ -55,6 +95,12 @@ def _record_type(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def by_position(record: Column, count: int) -> list[Column]:
+    """The fields of a struct of text. Spark cannot tell names like ``id`` and ``ID`` apart."""
+    numbered = record.cast(_record_type([f"_{place}" for place in range(count)]))
+    return [numbered[f"_{place}"] for place in range(count)]
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text holds nothing but JSON white space."""
     return text.rlike(rf"\A{_SPACE}\z")
@@ -74,7 +120,7 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
 
     Strings are decoded, other values give their JSON text, and missing keys are null.
     """
-    return _parse_whole(text, _record_type(names))
+    return _parse_as_written(text, _record_type(names))
 
 
 def object_field(text: Column, name: str) -> Column:
@@ -84,7 +130,7 @@ def object_field(text: Column, name: str) -> Column:
 
 def is_object(text: Column) -> Column:
     """Whether the text is a JSON object."""
-    return object_fields(text, []).isNotNull()
+    return _parse_whole(text, _record_type([])).isNotNull()
 
 
 def object_members(text: Column) -> Column:
@@ -158,12 +204,12 @@ def array_elements(text: Column) -> Column:
         marked = F.from_json(_mark_strings(text), _TEXT_ARRAY)
         return F.when(only_objects, elements).otherwise(F.zip_with(elements, marked, as_json))
 
-    return let(_parse_whole(text, _TEXT_ARRAY), restore_scalars)
+    return let(_parse_as_written(text, _TEXT_ARRAY), restore_scalars)
 
 
 def array_field(text: Column, name: str) -> Column:
     """``object_field`` of each element of a JSON array; null for any other text."""
-    in_one_pass = _parse_whole(text, ArrayType(_record_type([name])))[name]
+    in_one_pass = _parse_as_written(text, ArrayType(_record_type([name])))[name]
     # That pass fails as a whole if a single element is not an object.
     one_by_one = F.transform(array_elements(text), lambda element: object_field(element, name))
     return F.coalesce(in_one_pass, one_by_one)
@@ -174,10 +220,14 @@ def is_document(text: Column) -> Column:
     return F.when(_opens_array(text), array_length(text).isNotNull()).otherwise(is_object(text))
 
 
+def on_one_line(text: Column) -> Column:
+    """Valid JSON without its raw line breaks, which stand only between tokens."""
+    return F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
+
+
 def document_elements(text: Column) -> Column:
     """An array's elements, or a lone object, as lines of JSON; null for any other text."""
-    # Valid JSON has raw line breaks only between tokens, where they mean nothing.
-    lone_object = F.array(F.translate(text, "\r\n", ""))
+    lone_object = F.array(on_one_line(text))
     return F.when(_opens_array(text), array_elements(text)).when(is_object(text), lone_object)
 
 
@@ -189,7 +239,7 @@ def document_records(text: Column, names: Sequence[str]) -> Column:
     record_type = _record_type(names)
     damaged = F.array(F.lit(None).cast(record_type))
     from_array = let(
-        _parse_whole(text, ArrayType(record_type)),
+        _parse_as_written(text, ArrayType(record_type)),
         lambda records: F.when(F.forall(records, F.isnotnull), records).otherwise(damaged),
     )
     return (
