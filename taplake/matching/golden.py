@@ -4,10 +4,12 @@ Two listings are the same brewery if they are in the same place and nothing but
 them apart. A place is a street address in a city or, where addresses do not contradict it, a
 spot on the map or a phone, website or postal code within a city. Listings that share a phone at
 one address or spot are the same whatever their names. Branches of a chain share names, phones
-and websites but not addresses, and so stay apart.
+and websites but not addresses, and so stay apart. No place reaches across two countries or states.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ NAME_SIMILARITY = Fraction(13, 20)
 _ARTICLES_AND_LEGAL_FORMS = r"(?iU)\b(the|llc|inc|ltd|gmbh|co|company)\b"
 _SPOT_DECIMALS = 3
 _POINT = ("longitude", "latitude")
+_ADDRESS = ("address_1", "address_2", "address_3", "street", "city", "postal_code")
+_LOCATION = (*_ADDRESS, "state_province", "state", "country", *_POINT)
 _FIELDS = [name for name in LISTINGS.schema.names if name != LISTINGS.key]
 
 
@@ -47,6 +51,8 @@ def _entries(listings: DataFrame) -> DataFrame:
         "entry": F.coalesce(empty_to_null(F.col("id")), by_content),
         "name_key": letters_and_digits(bare_name),
         "city_key": empty_to_null(letters_and_digits(F.col("city"))),
+        "state_key": empty_to_null(letters_and_digits(F.col("state"))),
+        "country_key": empty_to_null(letters_and_digits(F.col("country"))),
         "address_key": F.concat_ws(" ", "house_number", "street_name"),
         "phone_key": phone_key(F.col("phone")),
         "site_key": site_key(F.col("website_url")),
@@ -61,8 +67,25 @@ def _entries(listings: DataFrame) -> DataFrame:
     )
 
 
+def _divide(members: DataFrame, column: str) -> DataFrame:
+    """Divide each place that has several entries by the values of a column.
+
+    Members without a value go with the others where those agree, and else stay among themselves.
+    """
+    # Hashes keep the aggregate in Spark's hash table; text would need a sort.
+    member, value = F.xxhash64("id"), F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    members = materialize(members)
+    places = members.groupBy("place").agg(
+        (F.min(member) != F.max(member)).alias("shared"),
+        F.when(F.min(value) == F.max(value), F.min(value)).alias("agreed"),
+    )
+    part = F.concat_ws("\n", "place", F.coalesce(value, "agreed", F.lit(0)))
+    shared = attach(members, places.where("shared"), ["place"])
+    return shared.withColumn("place", part).drop("shared", "agreed", column)
+
+
 def _places(entries: DataFrame) -> DataFrame:
-    """Each entry's places that hold several entries and at most one address and one state."""
+    """Each entry's places; none has more than one country, state or address."""
 
     def place(kind: str, *parts: str, by_name: bool = True) -> Column:
         key = F.concat(F.lit(kind), *(F.concat(F.lit("\n"), part) for part in parts))
@@ -78,18 +101,10 @@ def _places(entries: DataFrame) -> DataFrame:
         place("address and phone", "address_key", "phone_key", by_name=False),
         place("spot and phone", "spot", "phone_key", by_name=False),
     )
-    state_key = empty_to_null(letters_and_digits(F.col("state"))).alias("state_key")
-    members = entries.select(F.col("entry").alias("id"), "address_key", state_key, F.inline(places))
+    limits = ["country_key", "state_key", "address_key"]
+    members = entries.select(F.col("entry").alias("id"), *limits, F.inline(places))
     members = members.where(F.col("place").isNotNull() & (F.col("name_key") != ""))
-
-    def several(column: str) -> Column:
-        # Hashes keep the aggregate in Spark's hash table; text would need a sort.
-        value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return ~F.min(value).eqNullSafe(F.max(value))
-
-    telling = several("id") & ~several("address_key") & ~several("state_key")
-    shared = members.groupBy("place").agg(telling.alias("telling")).where("telling")
-    return attach(members, shared, ["place"]).select("id", "place", "name_key")
+    return reduce(_divide, limits, members)
 
 
 def _links(entries: DataFrame) -> DataFrame:
@@ -134,32 +149,39 @@ def _usable_values() -> dict[str, Column]:
 def golden_records(listings: DataFrame) -> DataFrame:
     """One silver-shaped row per brewery, with the ``listing_count`` and ``row_count`` merged.
 
-    Its ``id`` is the lowest of its listings. Each field comes from the fullest row that has a
-    usable value for it, and mixed case is preferred to all capitals or none.
+    Its ``id`` is the lowest of its listings. The whole location, point included, comes from the
+    one row that gives most of it, so a brewery that moved gets no mixture of two addresses. Each
+    other field comes from the fullest row that has a usable value for it. Mixed case is preferred
+    to all capitals or none.
     """
-    values = _usable_values()
-    fullness = sum(F.col(name).isNotNull().cast("int") for name in values)
+
+    def filled(names: Sequence[str]) -> Column:
+        return sum(F.col(name).isNotNull().cast("int") for name in names)
+
+    def mixed_case(name: str) -> Column:
+        return (F.col(name) != F.upper(name)) & (F.col(name) != F.lower(name))
 
     def best(name: str) -> Column:
-        value = F.col(name)
-        if name in _POINT:
-            # Both coordinates must come from the same row.
-            return F.max(F.when(value.isNotNull(), F.struct("fullness", *_POINT)))[name]
-        mixed_case = (value != F.upper(value)) & (value != F.lower(value))
-        ranked = F.struct(mixed_case.alias("mixed_case"), "fullness", name)
-        text = F.max(F.when(value.isNotNull(), ranked))[name]
-        return text if name in LISTINGS.partition_by else null_to_empty(text)
+        ranked = F.struct(mixed_case(name), "fullness", name)
+        return F.max(F.when(F.col(name).isNotNull(), ranked))[name].alias(name)
+
+    def as_in_silver(name: str) -> Column:
+        value = F.col(f"location.{name}" if name in _LOCATION else name)
+        may_be_null = name in (*LISTINGS.partition_by, *_POINT)
+        return (value if may_be_null else null_to_empty(value)).alias(name)
 
+    merits = filled(["address_1"]), filled(_LOCATION), mixed_case("address_1"), mixed_case("city")
     return (
         _resolve(listings)
-        .withColumns(values)
-        .withColumn("fullness", fullness)
+        .withColumns(_usable_values())
+        .withColumn("fullness", filled(_FIELDS))
         .groupBy("component")
         .agg(
             _golden_id().alias("id"),
-            *(best(name).alias(name) for name in _FIELDS),
+            F.max(F.struct(*merits, "fullness", *_LOCATION)).alias("location"),
+            *(best(name) for name in _FIELDS if name not in _LOCATION),
             F.count_distinct("entry").alias("listing_count"),
             F.count("*").alias("row_count"),
         )
-        .drop("component")
+        .select("id", *map(as_in_silver, _FIELDS), "listing_count", "row_count")
     )

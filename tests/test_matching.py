@@ -99,6 +99,45 @@ def test_a_golden_record_takes_the_best_of_each_field(town):
     assert sum(row.row_count for row in golden.values()) == town.count()
 
 
+def test_a_place_is_shared_only_within_one_state_and_country(spark):
+    mill = {"name": "Old Mill Brewing", "address_1": "12 Main St", "city": "Springfield"}
+    crown = {"name": "Crown Brewery", "address_1": "1 High St", "city": "Perth"}
+    rows = [
+        listing("ohio 1", state="Ohio", **mill),
+        listing("ohio 2", state="OHIO", **mill),
+        listing("maine", state="Maine", **mill),
+        listing("either", state=None, **mill),
+        listing("scotland", country="Scotland", state=None, **crown),
+        listing("australia 1", country="Australia", state="WA", **crown),
+        listing("australia 2", country="australia", state=None, **crown),
+    ]
+    members = membership(frame(spark, "silver_listings", rows)).where("id != golden_id")
+    assert rows_of(members) == [("australia 2", "australia 1"), ("ohio 2", "ohio 1")]
+
+
+def test_every_golden_location_is_that_of_one_of_its_rows(spark, medium_tables):
+    moved = [
+        listing("moved", address_1="4 Ember Road", city="KEPLOSH", latitude=1.0, longitude=2.0),
+        listing(
+            "moved", address_1="37 GATE STREET", city="Skoureath", postal_code="7", state="West"
+        ),
+    ]
+    listings = silver_listings(spark, medium_tables).union(frame(spark, "silver_listings", moved))
+
+    def location(row):
+        names = ("address_1", "address_2", "street", "city", "postal_code", "state", "country")
+        return tuple(" ".join((row[name] or "").split()) for name in names)
+
+    golden_id, known = dict(membership(listings).collect()), set()
+    for row in listings.collect():
+        for point in ((row.latitude, row.longitude), (None, None)):
+            known.add((golden_id.get(row.id), location(row), point))
+    for row in golden_records(listings).collect():
+        # A row without an id has no membership to look up.
+        owners = (row.id, None)
+        assert known & {(owner, location(row), (row.latitude, row.longitude)) for owner in owners}
+
+
 def test_golden_counts_account_for_every_row(spark, awkward_tables):
     counts = golden_counts(spark, awkward_tables).collect()
     assert sum(row.row_count for row in counts) == silver_listings(spark, awkward_tables).count()
