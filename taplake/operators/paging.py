@@ -124,8 +124,8 @@ def read_pages(pages: DataFrame, blocks: DataFrame) -> DataFrame:
         (F.col("first_page") + index).cast("int").alias("page_no"),
         (F.col("records_before") + _sum(F.slice("run", 1, index))).alias("records_before"),
     )
-    bodies = pages.where(F.col("http_status") < 400).select(*PAGE, "body").dropDuplicates(PAGE)
-    return bodies.join(wanted, list(PAGE))
+    bodies = pages.where(F.col("http_status") < 400).select(*PAGE, "body")
+    return bodies.join(wanted, list(PAGE)).dropDuplicates(PAGE)
 
 
 def read_records(pages: DataFrame, blocks: DataFrame) -> DataFrame:

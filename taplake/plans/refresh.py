@@ -7,12 +7,11 @@ that crosses midnight or is restarted days later still works on one snapshot.
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from taplake.errors import CountMismatchError
 from taplake.feed import Feed
@@ -46,8 +45,7 @@ def reconcile(lake: Lake, feed: Feed, day: date) -> int:
     """Check that silver has every bronze record and gold every silver key; return the records."""
     silver = lake.read(feed.silver)
     # Bronze has one record per line, so it can be counted without parsing.
-    as_text = {"schema": StructType().add("line", StringType()), "format": "text"}
-    lines = replace(feed.bronze.partition(day), **as_text)
+    lines = feed.bronze.partition(day).as_stored
     totals = {
         "bronze_rows": lake.read(lines).agg(F.count("*")),
         "silver": silver.agg(F.struct(F.count("*").alias("rows"), F.count(feed.key).alias("keys"))),

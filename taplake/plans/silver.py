@@ -1,6 +1,6 @@
 """Jobs that replace silver with one date's snapshot."""
 
-import hashlib
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,22 +11,23 @@ from taplake.feed import Feed
 from taplake.functions.json_text import is_object
 from taplake.operators.conform import curate, curate_payloads
 from taplake.operators.skew import spread
+from taplake.sources import filesystem
 from taplake.sources.documents import read_snapshots, scan_records
 from taplake.sources.lake import Label, Lake
 
 
 def bronze_label(lake: Lake, feed: Feed, day: date) -> Label:
-    """Name one date's snapshot. Ingesting the date again gives new files, so a new name."""
-    paths = lake.read(feed.bronze.partition(day)).inputFiles()
-    names = sorted(path.rpartition("/")[2] for path in paths)
-    files = hashlib.sha256("\n".join(names).encode()).hexdigest()
-    return {"snapshot_date": day.isoformat(), "bronze_files": files}
+    """Name one date's snapshot after the write that stored it, whose id is in each file's name."""
+    folder = feed.bronze.partition(day)
+    path = filesystem.any_data_file(lake.spark, lake.whole_copy(folder).location(folder)) or ""
+    write_id = re.sub(r"part-[0-9]+-(.{36}).*", r"\1", path.rpartition("/")[2])
+    return {"snapshot_date": day.isoformat(), "bronze_write": write_id}
 
 
 def serving_date(lake: Lake, feed: Feed) -> date | None:
     """The date whose snapshot silver holds under every root, if there is one."""
-    label = lake.label(feed.silver)
-    return date.fromisoformat(label["snapshot_date"]) if label else None
+    day = (lake.label(feed.silver) or {}).get("snapshot_date")
+    return date.fromisoformat(day) if day else None
 
 
 def curate_day(lake: Lake, feed: Feed, day: date, *, resume: bool = False) -> None:

@@ -21,11 +21,22 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, uri: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    filesystem, path = _resolve(spark, uri)
+    filesystem.mkdirs(path)
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """Return the path of some entry of a folder that is not hidden, if there is one."""
-    filesystem, pattern = _resolve(spark, f"{folder}/[^._]*")
-    entries = filesystem.globStatus(pattern)
-    return entries[0].getPath().toString() if entries else None
+    filesystem, path = _resolve(spark, folder)
+    if filesystem.exists(path):
+        entries = filesystem.listStatusIterator(path)
+        while entries.hasNext():
+            entry = entries.next().getPath()
+            if not entry.getName().startswith((".", "_")):
+                return entry.toString()
+    return None
 
 
 def read_marker(spark: SparkSession, uri: str) -> str | None:

@@ -3,12 +3,12 @@
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from taplake.errors import IncompleteTableError
 from taplake.session import temporary_settings
@@ -32,7 +32,8 @@ class Table:
 
     ``cluster`` gathers each partition's rows before writing, which gives few, large files while
     still splitting a partition that is too big for one task. It is not worth its shuffle where
-    a write touches only a few partitions, such as one date.
+    a write touches only a few partitions, such as one date. A table with ``resolve`` stores
+    partial results, which that function merges whenever the table is read.
     """
 
     path: str
@@ -40,6 +41,16 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     cluster: bool = False
+    resolve: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def as_stored(self) -> "Table":
+        """The same files with no work done on their rows, for copying or counting them."""
+        stored = replace(self, cluster=False, resolve=None)
+        if self.format != "json":
+            return stored
+        columns = [StructField("line", StringType()), *(self.schema[c] for c in self.partition_by)]
+        return replace(stored, schema=StructType(columns), format="text")
 
     def partition(self, value: object) -> "Table":
         """The folder of one value of the first partition column, as a table of its own."""
@@ -50,6 +61,10 @@ class Table:
         return Table(path, schema, tuple(others), self.format, self.cluster)
 
 
+def _resolved(table: Table, rows: DataFrame) -> DataFrame:
+    return table.resolve(rows) if table.resolve else rows
+
+
 @dataclass(frozen=True)
 class Lake:
     """Storage roots that hold the same tables: writes go to all, reads to the first whole one.
@@ -106,15 +121,15 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """Read the table with its declared schema, so a partition value like ``01`` stays text."""
-        return self._whole_copy(table)._load(table, [table])
+        return _resolved(table, self.whole_copy(table)._load(table, [table]))
 
     def read_partition(self, table: Table, *values: object) -> DataFrame:
         """Read one partition's folder; the others are not even listed."""
-        return self._whole_copy(table)._load(table, [reduce(Table.partition, values, table)])
+        return self.whole_copy(table)._load(table, [reduce(Table.partition, values, table)])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read the table, or return no rows if it was never written."""
-        return self.read(table) if self.exists(table) else self.no_rows(table)
+        return self.read(table) if self.exists(table) else _resolved(table, self.no_rows(table))
 
     def read_days(self, table: Table, days: Iterable[date]) -> DataFrame:
         """Read what the first root holds of some dates, without listing the other dates' files."""
@@ -131,15 +146,23 @@ class Lake:
         """Replace the whole table; partitions that ``rows`` lack disappear.
 
         The rows are computed in full before an existing table is touched, so bad input cannot
-        destroy it, and ``rows`` may read the very table they replace. ``stage=False`` saves that
-        step where the rows are stored already or the old table is of no value.
+        destroy it, and ``rows`` may read the very table they replace. That takes a checkpoint,
+        except for a mirrored table with ``cluster``: its shuffle computes the rows, the root that
+        readers use is written last, and each further root is fed from the first committed copy.
+        ``stage=False`` saves the checkpoint where the rows are stored already or the old table is
+        of no value.
         """
-        stage = stage and (len(self.roots) > 1 or self.exists(table))
-        with self._prepared(table, rows, stage) as prepared:
-            for copy in sorted(self.copies(), key=lambda copy: copy.is_whole(table)):
-                copy._write(table, prepared, "overwrite")
-                if label is not None:
-                    copy.set_label(table, label)
+        stage = stage and self.exists(table) and not (table.cluster and len(self.roots) > 1)
+        whole = [copy for copy in self.copies() if copy.is_whole(table)]
+        order = [copy for copy in self.copies() if copy not in whole] + whole[::-1]
+        for copy in order:
+            if copy is order[0]:
+                with self._prepared(table, rows, stage) as prepared:
+                    copy._write(table, prepared, "overwrite")
+            else:
+                copy._write(table.as_stored, order[0].read(table.as_stored), "overwrite")
+            if label is not None:
+                copy.set_label(table, label)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
@@ -158,17 +181,19 @@ class Lake:
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Make ``rows`` the content of ``days`` in a dated table, and commit each day.
 
-        A day without rows becomes an empty folder. Other days stay untouched.
+        A day without rows becomes an empty folder. Other days stay untouched. The rows are
+        computed once, for the first root, and the other roots are fed from there.
         """
-        folders = [(copy, table.partition(day)) for day in days for copy in self.copies()]
-        old_files = [filesystem.any_data_file(self.spark, c.location(f)) for c, f in folders]
-        self.replace_partitions(table, rows)
-        for (copy, folder), old_file in zip(folders, old_files):
-            # Spark swaps only the folders that got rows, so an old file tells that this got none.
-            is_stale = old_file is not None and filesystem.exists(self.spark, old_file)
-            if is_stale or not copy.exists(folder):
-                copy._write(folder, self.no_rows(folder), "overwrite")
-            copy._mark(folder, _COMMIT_MARKER, "")
+        days, (first, *mirrors) = list(days), self.copies()
+        first._swap_days(table, rows, days)
+        for mirror in mirrors:
+            mirror._swap_days(table.as_stored, first.read_days(table.as_stored, days), days)
+
+    def empty_partition(self, table: Table, *values: object) -> None:
+        """Replace one partition by no rows, which ``replace_partitions`` cannot do."""
+        folder = reduce(Table.partition, values, table)
+        for copy in self.copies():
+            copy._write(folder, self.no_rows(folder), "overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows to the table as new files."""
@@ -176,12 +201,24 @@ class Lake:
             for copy in self.copies():
                 copy._write(table, prepared, "append")
 
-    def _whole_copy(self, table: Table) -> "Lake":
+    def whole_copy(self, table: Table) -> "Lake":
+        """The first root under which the table is whole; reads go there."""
         for copy in self.copies():
             if copy.is_whole(table):
                 return copy
         raise IncompleteTableError(f"no whole copy of {table.path} under {self.roots}")
 
+    def _swap_days(self, table: Table, rows: DataFrame, days: list[date | None]) -> None:
+        folders = [table.partition(day) for day in days]
+        old_files = [filesystem.any_data_file(self.spark, self.location(f)) for f in folders]
+        self.replace_partitions(table, rows)
+        for day, folder, old_file in zip(days, folders, old_files):
+            # Spark swaps only the folders that got rows, so an old file tells that this got none.
+            is_stale = old_file is not None and filesystem.exists(self.spark, old_file)
+            if is_stale or not self.exists(folder):
+                self.empty_partition(table, day)
+            self._mark(folder, _COMMIT_MARKER, "")
+
     def _load(self, table: Table, folders: Iterable[Table]) -> DataFrame:
         paths = [self.location(folder) for folder in folders if self.exists(folder)]
         if not paths:

@@ -66,6 +66,22 @@ def test_rows_that_fail_to_compute_leave_the_table_as_it_was(lake):
     assert rows_of(lake.read(table)) == [("East", "a")]
 
 
+def test_two_roots_cost_two_writes_and_may_be_replaced_from_themselves(spark, lake, monkeypatch):
+    store(lake, BY_STATE, ("East", "a"))
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: pytest.fail("third write"))
+    failing = lake.read(BY_STATE).withColumn("id", F.raise_error("bad input").cast("string"))
+    with pytest.raises(Exception, match="bad input"):
+        lake.replace(BY_STATE, failing)
+    assert lake.is_whole(BY_STATE)
+
+    lake.replace(BY_STATE, lake.read(BY_STATE).withColumn("id", F.upper("id")))
+    lake.replace_days(BY_DAY, spark.createDataFrame([(day(1), "b")], BY_DAY.schema), [day(1)])
+    for copy in lake.copies():
+        assert rows_of(copy.read(BY_STATE)) + rows_of(copy.read(BY_DAY)) == [
+            ("East", "A"), (day(1), "b")
+        ]
+
+
 def test_a_half_written_copy_is_never_read(lake):
     store(lake, BY_STATE, ("East", "whole"))
     store(lake.primary, BY_STATE, ("East", "half"))

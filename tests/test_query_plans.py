@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from taplake.cli import named_queries
 from taplake.feed import LISTINGS
+from taplake.operators import paging
 from taplake.operators.conform import curate_payloads
 from taplake.operators.counts import grouped_count
 from taplake.operators.skew import top_k, with_totals
 from taplake.session import temporary_settings
 from taplake.sources import tables
+from taplake.workspace import materialize
 from tests.made_up import frame, listing
 
 
@@ -53,6 +55,13 @@ def test_reports_read_only_their_columns(spark, small_tables, monkeypatch, name,
     assert columns_read(named_queries()[name](spark, small_tables)) == set(columns.split())
 
 
+def test_unwanted_attempts_are_dropped_before_bodies_are_sorted(spark, small_tables):
+    pages = tables.api_pages(spark, small_tables)
+    blocks = materialize(paging.page_blocks(paging.classify_pages(pages)))
+    plan = plan_of(paging.read_pages(pages, paging.last_successful(blocks)))
+    assert plan.rindex("first(body") < plan.index("Join")
+
+
 def test_top_k_cuts_each_group_before_the_shuffle(spark):
     rows = spark.range(10).withColumn("key", F.col("id") > 3)
     plan = plan_of(top_k(rows, ["key"], ["id"], 3))
