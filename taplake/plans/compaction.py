@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taplake.errors import CountMismatchError
 from taplake.sources.lake import Lake, Table
@@ -45,12 +46,20 @@ def _files_to_rewrite(rows: DataFrame, table: Table, max_rows: int) -> DataFrame
     return files.where("untidy")
 
 
+def _with_stored_columns(lake: Lake, table: Table) -> Table:
+    """The table with any further columns that its files hold, such as those of a merge."""
+    stored = lake.spark.read.option("mergeSchema", True).parquet(lake.location(table)).schema
+    further = [column for column in stored if column.name not in table.schema.names]
+    return replace(table, schema=StructType([*table.schema, *further]))
+
+
 def _compact_copy(lake: Lake, table: Table, max_rows: int) -> None:
-    keys, rows = table.partition_by, lake.read(table)
-    files = materialize(_files_to_rewrite(rows, table, max_rows))
+    files = materialize(_files_to_rewrite(lake.read(table), table, max_rows))
     old_files, most_files = files.agg(F.count("*"), F.max("wanted")).first()
     if not old_files:
         return
+    table = _with_stored_columns(lake, table)
+    keys, rows = table.partition_by, lake.read(table)
     offsets = files.select("file", "rows_before", "wanted")
     if old_files <= _MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
@@ -81,7 +90,8 @@ def compact(lake: Lake, table: Table, max_rows: int = MAX_FILE_ROWS) -> None:
     """Leave each partition with the fewest files of at most ``max_rows`` rows.
 
     Tidy partitions are not rewritten. The others are swapped only after the row counts of their
-    new contents were checked. Nothing else may write to the table meanwhile.
+    new contents were checked, and keep every stored column, whether ``table`` declares it or not.
+    Nothing else may write to the table meanwhile.
     """
     for copy in lake.copies():
         _compact_copy(copy, table, max_rows)

@@ -11,6 +11,7 @@ from taplake.feed import Feed
 from taplake.operators.calendar import distinct_dates
 from taplake.operators.conform import curate, curate_payloads
 from taplake.operators.counts import apply_count_changes, count_changes, grouped_count
+from taplake.plans.upsert import has_unfinished_merge
 from taplake.sources.lake import Lake
 from taplake.workspace import materialize
 
@@ -21,7 +22,8 @@ def aggregate(lake: Lake, feed: Feed, publish_to: Lake | None = None) -> None:
     Gold is small, and ``publish_to`` may name more roots for it than silver is kept under.
     """
     label, *others = (copy.label(feed.silver) for copy in lake.copies())
-    if not lake.is_whole(feed.silver) or any(other != label for other in others):
+    unequal = any(other != label for other in others)
+    if unequal or has_unfinished_merge(label) or not lake.is_whole(feed.silver):
         raise IncompleteTableError(f"the last write of {feed.silver.path} did not reach every root")
     (publish_to or lake).replace(feed.gold, grouped_count(lake.read(feed.silver), feed), label)
 

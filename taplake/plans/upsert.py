@@ -1,17 +1,25 @@
 """Merge newer raw records into silver by key, instead of replacing the table."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import replace
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from taplake.feed import Feed
+from taplake.functions.hashing import fingerprint
 from taplake.operators.conform import curate_payloads
 from taplake.operators.skew import attach, spread, top_k
-from taplake.sources.lake import Lake, Table
+from taplake.sources.lake import Label, Lake, Table
 from taplake.workspace import materialize
 
+# A write names its folders in a filter, so that no others are read.
+FOLDERS_PER_WRITE = 10_000
+_BASE, _RUNNING, _FINISHED = "merged_into", "merging", "merged"
+
 
 def merged_silver(feed: Feed) -> Table:
     """Silver with the ``source_date`` of each merged row; it reads as null for all others."""
@@ -36,33 +44,50 @@ def _not_outdated(newest: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _touched_folders(stored: DataFrame, updates: DataFrame, folder: Column) -> dict[str, bool]:
-    """Each folder that gains or loses a row, and whether it has rows afterwards.
-
-    This reads only keys, and returns no more entries than the table has folders.
-    """
+def _touched_folders(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``folder`` that gains or loses a row, its ``name``, and whether it ``has_rows`` then."""
+    folder = F.struct(*keys)
     fates = stored.select(folder, F.when(F.col("replaced"), "leaves").otherwise("stays"))
     fates = fates.union(updates.select(folder, F.lit("arrives"))).toDF("folder", "fate")
     folders = fates.groupBy("folder").agg(
         F.bool_or(F.col("fate") != "leaves").alias("has_rows"),
         F.bool_or(F.col("fate") != "stays").alias("touched"),
     )
-    return dict(folders.where("touched").select("folder", "has_rows").collect())
+    return folders.where("touched").withColumn("name", F.to_json("folder"))
 
 
-def _merge_into(copy: Lake, feed: Feed, stored: DataFrame, newest: DataFrame) -> None:
+def _merge_into(copy: Lake, feed: Feed, newest: DataFrame) -> None:
     table, key = merged_silver(feed), feed.key
-    updates = _not_outdated(newest, stored, key)
+    stored = copy.read(table)
+    updates = materialize(_not_outdated(newest, stored, key))
     stored = attach(stored, updates.select(key, F.lit(True).alias("replaced")), [key], "left")
-    kept = stored.where(F.col("replaced").isNull()).drop("replaced")
-    folder = F.to_json(F.struct(*table.partition_by))
-    touched = _touched_folders(stored, updates, folder)
-    if copy.is_whole(table) and all(touched.values()):
-        # Silver will no longer be the snapshot that its label names.
-        copy.set_label(table, {})
-        copy.replace_partitions(table, kept.where(folder.isin(*touched)).unionByName(updates))
-    else:
-        copy.replace(table, kept.unionByName(updates), label={})
+    merged = stored.where(F.col("replaced").isNull()).drop("replaced").unionByName(updates)
+    name = F.to_json(F.struct(*table.partition_by))
+    touched = materialize(_touched_folders(stored, updates, table.partition_by))
+    for folders in batched(touched.toLocalIterator(), FOLDERS_PER_WRITE):
+        filled = [folder.name for folder in folders if folder.has_rows]
+        copy.replace_partitions(table, merged.where(name.isin(filled)))
+        for vacated in (folder for folder in folders if not folder.has_rows):
+            copy.empty_partition(table, *vacated.folder)
+
+
+def _name_of(newest: DataFrame) -> str:
+    """A name that the same records get every time."""
+    total = F.sum(fingerprint(*newest.columns).cast("decimal(38)"))
+    return newest.agg(F.hex(F.xxhash64(total))).first()[0]
+
+
+def _record(copy: Lake, table: Table, merge: str, state: str) -> None:
+    """Note the state of a merge in a root's label, beside what the merges started from."""
+    label = copy.label(table) or {}
+    if _BASE not in label:
+        label = {_BASE: json.dumps(label, sort_keys=True)}
+    copy.set_label(table, {**label, merge: state})
+
+
+def has_unfinished_merge(label: Label | None) -> bool:
+    """Whether the label is that of a table in which a merge is running, or was stopped."""
+    return _RUNNING in (label or {}).values()
 
 
 def upsert(lake: Lake, feed: Feed, records: DataFrame) -> None:
@@ -72,10 +97,16 @@ def upsert(lake: Lake, feed: Feed, records: DataFrame) -> None:
     key are ignored, and so are those of an earlier date than the one already merged for their
     key, so snapshots may be merged again or out of order.
 
-    Only the partitions that gain or lose a row are rewritten. If one loses its last row, the
-    whole table is, because that is the only way in which Spark's writer drops a folder. Each
-    root is merged by itself, so that running again mends a stop between two roots.
+    Only the partitions that gain or lose a row are rewritten. Each root is merged by itself, and
+    its label lists the merges that it has begun and finished. After a stop, gold is therefore
+    refused until the same records were merged again, which mends every root.
     """
     table, newest = merged_silver(feed), _newest_records(records, feed)
-    for copy in sorted(lake.copies(), key=lambda copy: copy.is_whole(table)):
-        _merge_into(copy, feed, (copy if copy.is_whole(table) else lake).read(table), newest)
+    merge, source = _name_of(newest), lake.whole_copy(table)
+    for copy in lake.copies():
+        if not copy.is_whole(table):
+            copy.replace(table, source.read(table), source.label(table), stage=False)
+    for copy in lake.copies():
+        _record(copy, table, merge, _RUNNING)
+        _merge_into(copy, feed, newest)
+        _record(copy, table, merge, _FINISHED)

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from taplake.errors import CountMismatchError
+from taplake.errors import CountMismatchError, IncompleteTableError
 from taplake.feed import LISTINGS
 from taplake.operators.conform import curate_payloads
 from taplake.operators.counts import apply_count_changes, grouped_count
 from taplake.operators.versions import build_history
 from taplake.plans import compaction, gold, history, quarantine, upsert
 from taplake.sources import tables
-from taplake.sources.lake import Table
+from taplake.sources.lake import Lake, Table
 from tests.comparison import rows_of
 from tests.made_up import day, frame, listing, records
 
@@ -43,7 +43,8 @@ def test_upsert_moves_inserts_and_keeps_rows_whatever_is_merged_again(spark, lak
             ("new", None, day(2)),
             *[("stays", "East", None)] * 2,
         ]
-    assert not any("state=Old" in str(path) for path in data_files(lake, LISTINGS.silver))
+    vacated = [path for path in data_files(lake, LISTINGS.silver) if "state=Old" in str(path)]
+    assert sum(pq.read_metadata(path).num_rows for path in vacated) == 0
 
 
 def test_upsert_rewrites_only_touched_partitions_and_mends_a_lagging_root(spark, lake):
@@ -59,6 +60,53 @@ def test_upsert_rewrites_only_touched_partitions_and_mends_a_lagging_root(spark,
         assert rows_of(merged) == [("far", "Far"), ("moves", None), ("stays", "East")]
 
 
+def moved_to(spark, state, on):
+    payload = {"id": "moves", "country": "Norland", "state": state}
+    return frame(spark, "bronze_records", records(on, payload))
+
+
+def test_emptying_a_partition_leaves_the_files_of_the_others(spark, lake, monkeypatch):
+    monkeypatch.setattr(upsert, "FOLDERS_PER_WRITE", 1)
+    stored = [listing("moves", state="Old"), listing("stays"), listing("far", state="Far")]
+    lake.primary.replace(LISTINGS.silver, frame(spark, "silver_listings", stored))
+    (far,) = (path for path in data_files(lake, LISTINGS.silver) if "state=Far" in str(path))
+    upsert.upsert(lake.primary, LISTINGS, moved_to(spark, "East", day(1)))
+    assert far in data_files(lake, LISTINGS.silver)
+    merged = lake.read(LISTINGS.silver).select("id", "state")
+    assert rows_of(merged) == [("far", "Far"), ("moves", "East"), ("stays", "East")]
+
+
+def test_an_older_record_still_loses_after_compaction(spark, lake):
+    lake = lake.primary
+    lake.replace(LISTINGS.silver, frame(spark, "silver_listings", [listing("stays")] * 2))
+    upsert.upsert(lake, LISTINGS, moved_to(spark, "East", day(5)))
+    compaction.compact(lake, LISTINGS.silver, max_rows=1)
+    assert len(data_files(lake, LISTINGS.silver)) == 3
+    upsert.upsert(lake, LISTINGS, moved_to(spark, "West", day(2)))
+    assert rows_of(lake.read(LISTINGS.silver).where("id = 'moves'").select("state")) == [("East",)]
+
+
+def test_gold_is_refused_until_a_stopped_merge_has_reached_every_root(spark, lake, monkeypatch):
+    def assert_refused(roots):
+        with pytest.raises(IncompleteTableError):
+            gold.aggregate(roots, LISTINGS)
+
+    lake.replace(LISTINGS.silver, frame(spark, "silver_listings", [listing("moves")]))
+    missed, other = moved_to(spark, "West", day(2)), moved_to(spark, "South", day(1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Lake, "empty_partition", lambda *_: 1 / 0)
+        upsert.upsert(lake, LISTINGS, missed)
+    assert_refused(lake.primary)
+
+    upsert.upsert(lake.primary, LISTINGS, missed)
+    upsert.upsert(lake, LISTINGS, other)
+    assert_refused(lake)
+
+    upsert.upsert(lake, LISTINGS, missed)
+    gold.aggregate(lake, LISTINGS)
+    assert rows_of(lake.read(LISTINGS.gold)) == [("Norland", "West", "", 1)]
+
+
 def test_a_snapshot_without_ids_ends_versions_but_a_day_without_one_does_not(spark, lake):
     seen = [{"row_no": n, "snapshot_date": day(n), "id": id} for n, id in enumerate(["a", "", "a"])]
     snapshots = frame(spark, "listing_snapshots", seen)
