@@ -17,7 +17,6 @@ from taplake.feed import LISTINGS
 from taplake.plans import compaction, gold, ingest, mirror, refresh, silver
 from taplake.reports.raw_quality import snapshot_checks
 from taplake.session import build_session, local_session
-from taplake.sources.documents import read_snapshots
 from taplake.sources.lake import Lake
 from taplake.sources.paged_api import PagedApi
 
@@ -76,8 +75,7 @@ def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn dated folders of whole JSON documents into bronze."""
-    files = read_snapshots(spark, options.documents, whole_files=True)
-    ingest.convert_documents(_lake(spark, options), LISTINGS, files)
+    ingest.convert_folder(_lake(spark, options), LISTINGS, options.documents)
 
 
 def run_check(spark: SparkSession, options: argparse.Namespace) -> None:

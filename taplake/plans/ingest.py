@@ -12,6 +12,7 @@ from taplake.feed import Feed
 from taplake.functions.json_text import document_elements, is_document
 from taplake.operators import paging
 from taplake.operators.calendar import distinct_dates
+from taplake.sources.documents import read_snapshots, unread_files
 from taplake.sources.lake import Lake, Table
 from taplake.workspace import materialize
 
@@ -38,25 +39,29 @@ def _store_attempts(
     store_bronze(lake, feed, records.withColumnRenamed("run_date", "snapshot_date"), days)
 
 
+def _feeds_per_date(blocks: DataFrame) -> DataFrame:
+    feeds = blocks.groupBy(*paging.FEED_DAY).agg(F.max("succeeded").alias("succeeded"))
+    return feeds.groupBy("run_date").agg(
+        F.count("*").alias("asked"), F.count_if(~F.col("succeeded")).alias("failed")
+    )
+
+
 def ingest_pages(lake: Lake, feed: Feed, pages: DataFrame) -> list[date]:
     """Store each feed's last successful attempt of every date in the log; return those dates.
 
-    A feed without a successful attempt stores nothing, and a date without any keeps the
-    snapshot it had.
+    A feed without a successful attempt stores nothing, which is logged, and a date without any
+    keeps the snapshot it had.
     """
     blocks = materialize(paging.page_blocks(paging.classify_pages(pages)))
-    days = distinct_dates(blocks.where("succeeded"), "run_date")
+    dates = sorted(_feeds_per_date(blocks).collect())
+    for day, asked, failed in dates:
+        if failed:
+            log.warning("%d of %d feeds failed on %s and are not stored", failed, asked, day)
+    days = [day for day, asked, failed in dates if failed < asked]
     _store_attempts(lake, feed, pages, blocks, days)
     return days
 
 
-def _feeds_per_date(blocks: DataFrame) -> DataFrame:
-    feeds = blocks.groupBy(*paging.FEED_DAY).agg(F.max("succeeded").alias("succeeded"))
-    return feeds.groupBy("run_date").agg(
-        F.count("*").alias("asked"), F.count_if(~F.col("succeeded")).alias("failed")
-    )
-
-
 def last_complete_date(pages: DataFrame) -> date | None:
     """The latest date on which every feed that was asked has a successful attempt."""
     dates = _feeds_per_date(paging.page_blocks(paging.classify_pages(pages)))
@@ -76,21 +81,33 @@ def ingest_day(lake: Lake, feed: Feed, pages: DataFrame, day: date) -> None:
 
 
 def unconverted_files(feed: Feed) -> Table:
-    """The report of ``convert_documents`` on files that are no JSON array or object."""
+    """The report on files that gave no bronze: those not read, and those not JSON documents."""
     schema = StructType([feed.bronze.schema[c] for c in ("snapshot_date", "file_path")])
     return Table(f"quarantine/{feed.name}_files", schema, ("snapshot_date",))
 
 
-def convert_documents(lake: Lake, feed: Feed, files: DataFrame) -> None:
+def convert_documents(
+    lake: Lake, feed: Feed, files: DataFrame, unread: DataFrame | None = None
+) -> None:
     """Turn whole-document snapshots into bronze, which Spark can split between tasks.
 
     ``files`` has a ``file_path``, ``snapshot_date`` and ``text``. Their dates are replaced, in
-    bronze and in the ``unconverted_files`` report.
+    bronze and in the ``unconverted_files`` report, which also takes the ``unread`` files.
     """
     days, text = distinct_dates(files), F.col("text")
     elements = F.posexplode(document_elements(text)).alias("index", "payload")
     records = files.select("snapshot_date", "file_path", elements)
     record_pos = F.col("index").cast("long") + 1
     store_bronze(lake, feed, records.withColumn("record_pos", record_pos), days)
-    lake.replace_days(unconverted_files(feed), files.where(~is_document(text)), days)
+
+    report = files.where(~is_document(text)).select("snapshot_date", "file_path")
+    if unread is not None:
+        report, days = report.unionByName(unread), {*days, *distinct_dates(unread), None}
+    lake.replace_days(unconverted_files(feed), report, days)
     log.info("files that could not be converted are listed in %s", unconverted_files(feed).path)
+
+
+def convert_folder(lake: Lake, feed: Feed, root: str) -> None:
+    """Convert the dated folders below ``root``; every file there is either stored or reported."""
+    unread = materialize(unread_files(lake.spark, root))
+    convert_documents(lake, feed, read_snapshots(lake.spark, root, whole_files=True), unread)

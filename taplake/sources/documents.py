@@ -1,12 +1,14 @@
 """Raw JSON files under their own names, as other tools write them.
 
 Snapshots lie in dated folders, ``<root>/<YYYY-MM-DD>/<file>``. Spark skips empty files and
-names that start with ``.`` or ``_``.
+names that start with ``.`` or ``_``; ``unread_files`` tells which files that concerns.
 """
 
 import hashlib
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -39,6 +41,14 @@ def _read_text(spark: SparkSession, root: str, whole_files: bool) -> DataFrame:
     )
 
 
+def _dated_path() -> list[Column]:
+    """A ``file_path`` below the root as the path below its dated folder, and that folder's date."""
+    parts = F.split("file_path", "/", 2)
+    day = F.when(F.size(parts) == 2, parts[0].try_cast("date"))
+    path = F.when(day.isNotNull(), F.get(parts, 1)).otherwise(F.col("file_path"))
+    return [path.alias("file_path"), day.alias("snapshot_date")]
+
+
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root``: ``file_path``, ``modified_at`` and its ``text``."""
     return _read_text(spark, root, whole_files=True)
@@ -58,13 +68,33 @@ def read_snapshots(
             raise IncompleteTableError(f"there is no snapshot at {folder}")
         texts = _read_text(spark, folder, whole_files)
         return texts.select("file_path", F.lit(day).alias("snapshot_date"), "text")
-    parts = F.split("file_path", "/", 2)
-    texts = _read_text(spark, root, whole_files).select(
-        F.get(parts, 1).alias("file_path"), parts[0].try_cast("date").alias("snapshot_date"), "text"
-    )
+    texts = _read_text(spark, root, whole_files).select(*_dated_path(), "text")
     return texts.where(F.col("snapshot_date").isNotNull())
 
 
+def unread_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` and ``snapshot_date`` of every file that ``read_snapshots`` passes over.
+
+    Outside a dated folder the date is null, and the path starts at the root. Tasks list the
+    folders themselves, since Spark's own listing hides some names.
+    """
+    if not filesystem.exists(spark, root):
+        raise IncompleteTableError(f"there is no folder {root}")
+    uri, cores = filesystem.qualify(spark, root), spark.sparkContext.defaultParallelism
+
+    def entries(folders: DataFrame, recursive: bool) -> DataFrame:
+        def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+                yield Folder(uri).entries(path, recursive)
+
+        return folders.mapInArrow(listing, "file_path string, is_file boolean")
+
+    top = materialize(entries(spark.range(1, numPartitions=1).selectExpr("'' file_path"), False))
+    below = entries(top.where("NOT is_file").repartition(cores), True)
+    files = top.union(below).where("is_file").select(*_dated_path())
+    return files.join(read_snapshots(spark, root, whole_files=True), files.columns, "anti")
+
+
 def scan_records(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Expand each ``text``, a file or a line, into its records' named keys as text.
 
@@ -105,12 +135,23 @@ class Folder:
             raise ValueError(f"{file_path!r} is not a plain path below the root")
         return f"{self._base}/{file_path}"
 
+    def entries(self, folder: str, recursive: bool) -> pa.RecordBatch:
+        selector = arrow_fs.FileSelector(f"{self._base}/{folder}".rstrip("/"), recursive=recursive)
+        found = self._filesystem.get_file_info(selector)
+        paths = pa.array([entry.path[len(self._base) + 1 :] for entry in found], pa.string())
+        are_files = pa.array([entry.is_file for entry in found], pa.bool_())
+        return pa.record_batch({"file_path": paths, "is_file": are_files})
+
     def read(self, file_path: str) -> bytes:
         with self._filesystem.open_input_stream(self._locate(file_path), compression=None) as file:
             return file.read()
 
     def write(self, file_path: str, content: bytes) -> None:
         path = self._locate(file_path)
+        is_local = isinstance(self._filesystem, arrow_fs.LocalFileSystem)
+        # Jobs make the root before they start tasks, so only another machine's disk lacks it.
+        if is_local and not os.path.isdir(self._base):
+            raise FileNotFoundError(f"{self._base} is not a folder that this executor shares")
         self._filesystem.create_dir(path.rpartition("/")[0])
         with self._filesystem.open_output_stream(path, compression=None) as file:
             file.write(content)
@@ -123,6 +164,7 @@ def write_files(files: DataFrame, root: str) -> int:
     task writes the same bytes to the same paths.
     """
     root = filesystem.qualify(files.sparkSession, root)
+    filesystem.make_folder(files.sparkSession, root)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(root)
@@ -143,6 +185,8 @@ def copy_files(copies: DataFrame, roots: dict[str, str]) -> DataFrame:
     """
     spark = copies.sparkSession
     roots = {name: filesystem.qualify(spark, uri) for name, uri in roots.items()}
+    for uri in roots.values():
+        filesystem.make_folder(spark, uri)
 
     def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = {name: Folder(uri) for name, uri in roots.items()}

@@ -47,6 +47,30 @@ def test_conversion_reports_bad_files_and_replaces_only_their_date(spark, lake,
     ]
 
 
+def test_every_file_of_a_folder_is_stored_or_reported(lake, tmp_path):
+    root = tmp_path / "raw files é+%"
+    for name in ("a.json", "_b.json", ".c.json", "_work/d.json"):
+        put(root / str(day(1)) / name, '[{"id":"a"}]')
+    put(root / str(day(2)) / "empty.json", "")
+    put(root / "stray.json", "[{}]")
+    put(root / "misc" / "e.json", "[{}]")
+    ingest.convert_folder(lake, LISTINGS, str(root))
+    assert rows_of(lake.read(LISTINGS.bronze).select("file_path")) == [("a.json",)]
+    assert set(rows_of(lake.copies()[1].read(ingest.unconverted_files(LISTINGS)))) == {
+        (day(1), "_b.json"),
+        (day(1), ".c.json"),
+        (day(1), "_work/d.json"),
+        (day(2), "empty.json"),
+        (None, "stray.json"),
+        (None, "misc/e.json"),
+    }
+
+
+def test_a_task_refuses_a_local_root_that_it_does_not_share(tmp_path):
+    with pytest.raises(FileNotFoundError, match="shares"):
+        Folder(f"file:{tmp_path}/on-another-machine").write("a.json", b"[]")
+
+
 def test_repair_rewrites_only_what_it_must_and_nothing_the_second_time(spark, tmp_path):
     copies = {
         "same": ("[1]", "[1]"),
