@@ -5,8 +5,6 @@ dropped for being late, so state could never expire, whereas a table is read onl
 that a batch touches. It also lets copies of one row combine before they are shuffled.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,7 +23,7 @@ from taplake.operators import paging
 from taplake.operators.calendar import distinct_dates
 from taplake.sources.lake import Lake, Table
 from taplake.streaming.runner import StreamJob
-from taplake.streaming.sinks import BATCH, append_batch, batched_table
+from taplake.streaming.sinks import BATCH, append_batch, batched_table, from_earlier_batches
 from taplake.workspace import materialize
 
 
@@ -63,10 +61,6 @@ DISTINCT_RECORDS = batched_table(
 )
 
 
-def _from_earlier_batches(lake: Lake, table: Table, days: list[date], batch_no: int) -> DataFrame:
-    return lake.read_days(table, days).where(F.col(BATCH) < batch_no)
-
-
 def commit_finished_attempts(lake: Lake, pages: DataFrame, batch_no: int) -> None:
     """Keep a batch of API responses, and commit the attempts that it completes.
 
@@ -76,7 +70,7 @@ def commit_finished_attempts(lake: Lake, pages: DataFrame, batch_no: int) -> Non
     days, attempt = distinct_dates(pages, "run_date"), list(paging.ATTEMPT)
     append_batch(lake, RECEIVED_PAGES, paging.classify_pages(pages), batch_no)
     received = lake.read_days(RECEIVED_PAGES, days)
-    committed = _from_earlier_batches(lake, COMMITTED_ATTEMPTS, days, batch_no)
+    committed = from_earlier_batches(lake, COMMITTED_ATTEMPTS, days, batch_no)
     waiting = received.join(committed, attempt, "anti")
     finished = materialize(paging.page_blocks(waiting).where("succeeded"))
 
@@ -103,7 +97,7 @@ def append_first_copies(lake: Lake, records: DataFrame, batch_no: int) -> None:
     Earlier records are recognised by their SHA-256 digest, so their text is not read again.
     """
     identity = ["snapshot_date", "digest"]
-    known = _from_earlier_batches(lake, DISTINCT_RECORDS, distinct_dates(records), batch_no)
+    known = from_earlier_batches(lake, DISTINCT_RECORDS, distinct_dates(records), batch_no)
     digested = records.select("snapshot_date", "payload").withColumn(
         "digest", F.unhex(F.sha2("payload", 256))
     )

@@ -1,43 +1,54 @@
 """Windowed monitors of the API and of landing records.
 
-They set no watermark, so a late row still corrects its window. A day adds at most 144 windows
-whatever its volume, which is why each batch can afford to rewrite the whole result.
+They set no watermark, so a late row still corrects its window. Spark's state holds nothing per
+row or request, only a few numbers for each of a day's at most 96 sliding windows.
 """
 
-from collections.abc import Iterable, Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
     BooleanType,
-    DoubleType,
+    DateType,
     IntegerType,
     LongType,
+    StructField,
     StructType,
     TimestampType,
 )
 
 from taplake.feed import Feed
 from taplake.functions.json_text import has_value, object_members
+from taplake.operators.calendar import distinct_dates
 from taplake.operators.paging import PAGE
 from taplake.sources.lake import Lake, Table
 from taplake.streaming.runner import StreamJob
+from taplake.streaming.sinks import (
+    append_batch,
+    batched_table,
+    fold_batch,
+    folded_table,
+    from_earlier_batches,
+)
+from taplake.workspace import materialize
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-FETCH_HEALTH = Table(
-    "monitoring/fetch_health",
+_HEALTH_SUMS = ("request_count", "error_count", "throttled_count", "timed_count", "elapsed_ms")
+_HEALTH_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        *(StructField(name, LongType()) for name in _HEALTH_SUMS),
+        StructField("max_elapsed_ms", IntegerType()),
+    ]
+)
+COUNTED_REQUESTS = batched_table(
+    "monitoring/counted_requests",
     StructType()
-    .add("window_start", TimestampType())
-    .add("request_count", LongType())
-    .add("error_count", LongType())
-    .add("throttled_count", LongType())
-    .add("error_share", DoubleType())
-    .add("mean_elapsed_ms", DoubleType())
-    .add("max_elapsed_ms", IntegerType()),
+    .add("feed_id", LongType())
+    .add("run_date", DateType())
+    .add("attempt_no", IntegerType())
+    .add("page_no", IntegerType()),
+    "run_date",
 )
 RECORD_QUALITY = Table(
     "monitoring/record_quality",
@@ -51,42 +62,51 @@ RECORD_QUALITY = Table(
 )
 
 
-def _publisher(lake: Lake, table: Table, windows: DataFrame) -> DataStreamWriter:
-    writer = windows.withColumn("window_start", F.col("window.start")).writeStream
-    return writer.outputMode("complete").foreachBatch(lambda rows, _: lake.replace(table, rows))
+def _add_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("window_start").agg(
+        *(F.sum(name).alias(name) for name in _HEALTH_SUMS),
+        F.max("max_elapsed_ms").alias("max_elapsed_ms"),
+    )
+
 
+def _health(sums: DataFrame) -> DataFrame:
+    return _add_up(sums).select(
+        "window_start",
+        "request_count",
+        "error_count",
+        "throttled_count",
+        (F.col("error_count") / F.col("request_count")).alias("error_share"),
+        F.try_divide("elapsed_ms", "timed_count").alias("mean_elapsed_ms"),
+        "max_elapsed_ms",
+    )
 
-def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
+FETCH_HEALTH = folded_table("monitoring/fetch_health", _HEALTH_SCHEMA, _health)
 
-def watch_fetches(lake: Lake, pages: DataFrame, state_partitions: int | None = None) -> StreamJob:
-    """Keep the API's error rate and response time per ten minutes in ``FETCH_HEALTH``.
 
-    ``state_partitions`` is fixed for good by the first run, and defaults to its number of cores.
-    """
-    requests = pages.select(*PAGE, "requested_at", "http_status", "elapsed_ms")
-    # A stream's dropDuplicates does not combine before its shuffle, so a request that was logged
-    # millions of times would be sent to one task.
-    requests = requests.mapInArrow(_drop_nearby_copies, requests.schema).dropDuplicates(PAGE)
-    status = F.col("http_status")
-    windows = requests.groupBy(F.window("requested_at", "10 minutes")).agg(
-        F.count("*").alias("request_count"),
-        F.count_if(status.isNull() | (status >= 400)).alias("error_count"),
-        F.count_if(status == 429).alias("throttled_count"),
-        F.avg("elapsed_ms").alias("mean_elapsed_ms"),
-        F.max("elapsed_ms").alias("max_elapsed_ms"),
+def count_requests(lake: Lake, pages: DataFrame, batch_no: int) -> None:
+    """Add to ``FETCH_HEALTH`` the requests of a batch that no earlier batch has counted."""
+    days, status = distinct_dates(pages, "run_date"), F.col("http_status")
+    counted = from_earlier_batches(lake, COUNTED_REQUESTS, days, batch_no)
+    requests = pages.select(*PAGE, "requested_at", status, "elapsed_ms").dropDuplicates(PAGE)
+    new = materialize(requests.join(counted, list(PAGE), "anti"))
+    sums = new.select(
+        F.window("requested_at", "10 minutes")["start"].alias("window_start"),
+        F.lit(1).alias("request_count"),
+        (status.isNull() | (status >= 400)).cast("int").alias("error_count"),
+        status.eqNullSafe(429).cast("int").alias("throttled_count"),
+        F.col("elapsed_ms").isNotNull().cast("int").alias("timed_count"),
+        "elapsed_ms",
+        F.col("elapsed_ms").alias("max_elapsed_ms"),
     )
-    windows = windows.withColumn("error_share", F.col("error_count") / F.col("request_count"))
-    # Every request is remembered, so the state is kept on disk rather than on the heap.
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        _STATE_PARTITIONS: str(state_partitions or lake.spark.sparkContext.defaultParallelism),
-    }
-    return StreamJob("watch_fetches", lake, _publisher(lake, FETCH_HEALTH, windows), settings)
+    append_batch(lake, COUNTED_REQUESTS, new, batch_no)
+    fold_batch(lake, FETCH_HEALTH, sums, _add_up, batch_no)
+
+
+def watch_fetches(lake: Lake, pages: DataFrame) -> StreamJob:
+    """Keep the API's error rate and response time per ten minutes in ``FETCH_HEALTH``."""
+    writer = pages.writeStream.foreachBatch(partial(count_requests, lake))
+    return StreamJob("watch_fetches", lake, writer)
 
 
 def watch_records(lake: Lake, feed: Feed, records: DataFrame) -> StreamJob:
@@ -104,7 +124,8 @@ def watch_records(lake: Lake, feed: Feed, records: DataFrame) -> StreamJob:
     windows = checked.groupBy(F.window("landed_at", "1 hour", "15 minutes")).agg(
         F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in faults)
     )
-    windows = windows.withColumn("passed", F.greatest(*faults) == 0)
+    verdicts = {"window_start": F.col("window.start"), "passed": F.greatest(*faults) == 0}
+    writer = windows.withColumns(verdicts).writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda rows, _: lake.replace(RECORD_QUALITY, rows))
     # Records are counted in the tasks that read them; only a few numbers per window are state.
-    settings = {_STATE_PARTITIONS: "4"}
-    return StreamJob("watch_records", lake, _publisher(lake, RECORD_QUALITY, windows), settings)
+    return StreamJob("watch_records", lake, writer, {"spark.sql.shuffle.partitions": "4"})

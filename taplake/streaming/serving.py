@@ -1,6 +1,7 @@
 """Streams that keep silver and gold current."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +14,23 @@ from taplake.operators.counts import grouped_count
 from taplake.operators.skew import spread
 from taplake.sources.lake import Lake, Table
 from taplake.streaming.runner import StreamJob
-from taplake.streaming.sinks import append_batch, batched_table, merge_batch
+from taplake.streaming.sinks import (
+    append_batch,
+    batched_table,
+    fold_batch,
+    folded_table,
+    merge_batch,
+)
 
 CURRENT_FIELDS = ("name", "brewery_type", "city", "country", "state")
-CURRENT_LISTINGS = Table(
-    "silver/current_listings",
-    StructType(
-        [
-            StructField("id", StringType()),
-            StructField("row_no", LongType()),
-            *(StructField(name, StringType()) for name in CURRENT_FIELDS),
-            StructField("first_seen", DateType()),
-            StructField("last_seen", DateType()),
-        ]
-    ),
+_STATE_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("row_no", LongType()),
+        *(StructField(name, StringType()) for name in CURRENT_FIELDS),
+        StructField("first_seen", DateType()),
+        StructField("last_seen", DateType()),
+    ]
 )
 
 
@@ -70,25 +74,28 @@ def count_arrivals(lake: Lake, feed: Feed, snapshots: DataFrame) -> StreamJob:
     return StreamJob(f"count_{feed.name}", lake, snapshots.writeStream.foreachBatch(add))
 
 
-def merge_current(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Merge snapshot rows into each id's newest state; order and repeats do not matter."""
-    arrived = curate(snapshots.where(is_filled(F.col("id"))), LISTINGS, ["row_no", "snapshot_date"])
-    arrived = arrived.withColumns({c: F.col("snapshot_date") for c in ("first_seen", "last_seen")})
-    return (
-        stored.unionByName(arrived.select(*stored.columns))
-        .groupBy("id")
-        .agg(
-            F.max(F.struct("last_seen", "row_no", *CURRENT_FIELDS)).alias("newest"),
-            F.min("first_seen").alias("first_seen"),
-        )
-        .select("id", "newest.*", "first_seen")
+def _newest_states(states: DataFrame) -> DataFrame:
+    """Merge the states of each id; their order and repeats do not matter."""
+    merged = states.groupBy("id").agg(
+        F.max(F.struct("last_seen", "row_no", *CURRENT_FIELDS)).alias("newest"),
+        F.min("first_seen").alias("first_seen"),
     )
+    return merged.select("id", "newest.*", "first_seen").select(*_STATE_SCHEMA.names)
 
 
-def track_current_listings(lake: Lake, snapshots: DataFrame) -> StreamJob:
-    """Keep the newest known state of every listing in ``CURRENT_LISTINGS``."""
+CURRENT_LISTINGS = folded_table("silver/current_listings", _STATE_SCHEMA, _newest_states)
+
+
+def merge_current(lake: Lake, snapshots: DataFrame, batch_no: int) -> None:
+    """Merge a batch of snapshot rows into ``CURRENT_LISTINGS``, at the cost of the batch alone."""
+    rows = curate(snapshots.where(is_filled(F.col("id"))), LISTINGS, ["row_no", "snapshot_date"])
+    states = rows.withColumns({c: F.col("snapshot_date") for c in ("first_seen", "last_seen")})
+    fold_batch(
+        lake, CURRENT_LISTINGS, states.select(*_STATE_SCHEMA.names), _newest_states, batch_no
+    )
 
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        merge_batch(lake, CURRENT_LISTINGS, lambda stored: merge_current(stored, batch), batch_no)
 
-    return StreamJob("track_current_listings", lake, snapshots.writeStream.foreachBatch(upsert))
+def track_current_listings(lake: Lake, snapshots: DataFrame) -> StreamJob:
+    """Keep the newest known state of every listing in ``CURRENT_LISTINGS``."""
+    writer = snapshots.writeStream.foreachBatch(partial(merge_current, lake))
+    return StreamJob("track_current_listings", lake, writer)

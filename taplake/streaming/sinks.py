@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from taplake.sources.lake import Lake, Table
 
 BATCH = "batch_no"
+BATCHES_PER_COMPACTION = 64
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def batched_table(path: str, schema: StructType, dated_by: str) -> Table:
@@ -22,10 +26,36 @@ def append_batch(lake: Lake, table: Table, rows: DataFrame, batch_no: int) -> No
     lake.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_no).cast("long")))
 
 
-def merge_batch(
-    lake: Lake, table: Table, merge: Callable[[DataFrame], DataFrame], batch_no: int
-) -> None:
-    """Replace a table with ``merge`` of its current rows, exactly once per batch.
+def from_earlier_batches(lake: Lake, table: Table, days: list[date], batch_no: int) -> DataFrame:
+    """What the batches before this one added to some dates of a ``batched_table``."""
+    return lake.read_days(table, days).where(F.col(BATCH) < batch_no)
+
+
+def folded_table(path: str, schema: StructType, resolve: Step) -> Table:
+    """A table that stores each batch's partial result, and merges them all when it is read."""
+    schema = StructType([*schema, StructField(BATCH, LongType())])
+    return Table(path, schema, (BATCH,), resolve=resolve)
+
+
+def fold_batch(lake: Lake, table: Table, rows: DataFrame, combine: Step, batch_no: int) -> None:
+    """Add ``combine`` of a batch's rows to a ``folded_table``, without reading what it holds.
+
+    Now and then a batch combines all partial results into its own instead, so that reads stay
+    cheap. They are kept in a working copy first, from which a repeated batch finishes the job.
+    """
+    if (batch_no + 1) % BATCHES_PER_COMPACTION:
+        return append_batch(lake, table, combine(rows), batch_no)
+    primary, label = lake.primary, {BATCH: str(batch_no)}
+    working_copy = replace(table.as_stored, path=f"progress/{table.path}")
+    if primary.label(working_copy) != label:
+        earlier = primary.read(table.as_stored).where(F.col(BATCH) < batch_no).drop(BATCH)
+        combined = combine(earlier.unionByName(rows)).withColumn(BATCH, F.lit(batch_no))
+        primary.replace(working_copy, combined, label, stage=False)
+    lake.replace(table, primary.read(working_copy), stage=False)
+
+
+def merge_batch(lake: Lake, table: Table, merge: Step, batch_no: int) -> None:
+    """Replace a small table with ``merge`` of its current rows, exactly once per batch.
 
     The result first goes to one of two working copies, taken in turn, and is published from
     there. The other copy still holds the previous batch's result, so a repeated batch starts

@@ -10,8 +10,8 @@ import pytest
 from taplake.feed import LISTINGS
 from taplake.queries import streams
 from taplake.sources import tables
-from taplake.streaming import bronze, monitors, serving
-from taplake.streaming.runner import read_arrivals
+from taplake.streaming import bronze, monitors, serving, sinks
+from taplake.streaming.runner import read_arrivals, replay
 from taplake.streaming.sinks import BATCH
 from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import arrow_table, attempt, awkward_rows, day, frame, records
@@ -112,5 +112,38 @@ def test_records_are_stored_only_once_their_attempt_is_complete(spark, lake):
 
 def test_replaying_rows_does_not_change_current_listings(spark, lake, awkward_tables):
     snapshots = tables.listing_snapshots(spark, awkward_tables)
-    once = serving.merge_current(lake.no_rows(serving.CURRENT_LISTINGS), snapshots)
-    assert rows_of(serving.merge_current(once, snapshots)) == rows_of(once)
+    serving.merge_current(lake, snapshots, 0)
+    once = rows_of(lake.read(serving.CURRENT_LISTINGS))
+    serving.merge_current(lake, snapshots, 1)
+    assert rows_of(lake.read(serving.CURRENT_LISTINGS)) == once
+
+
+@pytest.mark.parametrize(
+    ("name", "add"),
+    [("current listings", serving.merge_current), ("fetch health", monitors.count_requests)],
+)
+def test_only_a_compaction_touches_earlier_files(
+    spark, lake, awkward_tables, monkeypatch, name, add
+):
+    def files():
+        return set(Path(lake.location(table)).rglob("part-*"))
+
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 3)
+    source, _, table, statement = JOBS[name]
+    one, *others = awkward_rows()[source]
+    add(lake, frame(spark, source, others[::2]), 0)
+    earlier = files()
+    add(lake, frame(spark, source, [one]), 1)
+    assert earlier and earlier <= files()
+
+    for _ in range(2):
+        add(lake, frame(spark, source, others[1::2]), 2)
+    assert {path.parent.name for path in files()} == {f"{BATCH}=2"}
+    assert_matches_sql(lake.copies()[1].read(table), statement, awkward_tables)
+
+
+def test_fetch_health_keeps_no_state_in_spark(spark, lake, awkward_tables):
+    job = partial(monitors.watch_fetches, lake.primary)
+    replay(tables.api_pages(spark, awkward_tables), "requested_at", job, deliveries=1)
+    progress = Path(lake.roots[0], "progress", "watch_fetches")
+    assert (progress / "commits").exists() and not (progress / "state").exists()
