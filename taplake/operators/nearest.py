@@ -1,4 +1,4 @@
-"""Exact nearest neighbours on the globe, in work that grows linearly however dense a town is.
+"""Exact nearest neighbours on the globe, from some dozens of candidates per point.
 
 Every site first learns a radius that surely holds its neighbours, from the points beside it on a
 Z-order curve. It then searches a grid whose cells fit that radius: metres wide in a crowded
@@ -14,7 +14,7 @@ from taplake.operators.skew import attach, top_k
 from taplake.workspace import materialize
 
 _SITE = ("latitude", "longitude")
-_LEVEL_FACTOR = 4.0
+_LEVEL_FACTOR = 2.0
 # Covers the floating-point error between a distance and the positions it was computed from.
 _SLACK_KM = 1e-8
 
