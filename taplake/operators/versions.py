@@ -29,7 +29,7 @@ def sightings(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_context(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+def in_context(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sightings with the content ``before`` them, null if the previous snapshot lacks the id."""
     seen = with_adjacent_dates(sightings(snapshots, columns), distinct_dates(snapshots))
     was_there = F.lag("snapshot_date").over(timeline()) == F.col("previous_date")
@@ -58,7 +58,7 @@ def change_feed(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     departure = F.when(F.col("leaves"), event("next_date", "removed", F.lit("")))
     return (
-        _in_context(snapshots, columns)
+        in_context(snapshots, columns)
         .select("id", F.inline(F.array(arrival, departure)))
         .where(F.col("change").isNotNull())
         .select("snapshot_date", "id", "change", "changed_fields")
@@ -72,7 +72,7 @@ def build_history(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     opens = ~F.col("before").eqNullSafe(F.col("content"))
     return (
-        _in_context(snapshots, columns)
+        in_context(snapshots, columns)
         .withColumn("version_no", F.sum(opens.cast("int")).over(timeline()).cast("int"))
         .groupBy("id", "version_no", "content")
         .agg(

@@ -1,12 +1,16 @@
 """Queries that fill, read and repair the raw layer."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.feed import LISTINGS
 from taplake.functions.json_text import object_field
+from taplake.operators.calendar import distinct_dates
 from taplake.operators.skew import spread
-from taplake.plans import ingest, mirror
+from taplake.plans import ingest, mirror, plain_records, retention
 from taplake.queries import sql_parts as sql
 from taplake.sources import documents, tables
 from taplake.sources.lake import Lake
@@ -137,3 +141,47 @@ FROM (SELECT *, {sql.json_type("file_text")} IN ('ARRAY', 'OBJECT') AS sound
       FROM bronze_files WHERE storage_root IN ('disk', 'bucket'))
 GROUP BY file_path
 """
+
+
+def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all raw snapshots but the latest, then clear them; return both tiers' payloads."""
+    lake, records = Lake.scratch(spark, *ROOTS), tables.bronze_records(spark, data_dir)
+    days = distinct_dates(records)
+    ingest.store_bronze(lake, LISTINGS, records, days)
+    expired = retention.archive_expired(lake, LISTINGS, cutoff=max(days, default=date.min))
+    lake.replace_days(LISTINGS.bronze, lake.no_rows(LISTINGS.bronze), expired)
+    return retention.tiers(lake, LISTINGS)
+
+
+BRONZE_RETENTION_SQL = """
+SELECT CASE WHEN snapshot_date < (SELECT max(snapshot_date) FROM bronze_records)
+            THEN 'archive' ELSE 'live' END AS tier,
+       payload, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
+       count(DISTINCT snapshot_date) AS date_count, count(*) AS row_count
+FROM bronze_records GROUP BY tier, payload
+"""
+
+
+def json_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each snapshot as plain JSON and read it with inferred columns; return every value."""
+    lake, table = Lake.scratch(spark), plain_records.plain_records(LISTINGS)
+    days = plain_records.store_plain(lake, LISTINGS, tables.bronze_records(spark, data_dir))
+
+    def values_of(day: date) -> DataFrame:
+        stored = lake.read_days(table, [day]).withColumn("id", object_field(F.col("payload"), "id"))
+        typed = plain_records.with_inferred_columns(stored, keep=["snapshot_date", "id"])
+        return plain_records.cells(typed)
+
+    return reduce(DataFrame.union, map(values_of, days or [date.min]))
+
+
+JSON_INFERRED_SCAN_SQL = f"""
+SELECT snapshot_date, id, field, inferred_type,
+       CASE WHEN inferred_type = 'long' THEN text::BIGINT END AS long_value,
+       CASE WHEN inferred_type = 'double' THEN text::DOUBLE END AS double_value,
+       CASE WHEN inferred_type = 'boolean' THEN text::BOOLEAN END AS boolean_value,
+       CASE WHEN inferred_type = 'string' THEN text END AS string_value,
+       CASE WHEN inferred_type IN ('array', 'struct') THEN text END AS nested_json
+FROM {sql.FIELD_TYPES} JOIN {sql.INFERRED_TYPES} USING (snapshot_date, field)
+WHERE type <> 'NULL'
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taplake.queries import sql_parts as sql
-from taplake.reports import evolution
+from taplake.reports import bridge, evolution
 from taplake.sources.tables import listing_snapshots
 
 _CALENDAR = sql.calendar("listing_snapshots")
@@ -101,3 +101,40 @@ SELECT country, state, calendar_date, listing_count, calendar_date <> snapshot_d
            AS week_change
 FROM counts JOIN days USING (snapshot_date)
 """
+
+
+def gold_count_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each day's change in every gold count by the listings that came, went or changed."""
+    return bridge.count_bridge(listing_snapshots(spark, data_dir))
+
+
+GOLD_COUNT_BRIDGE_SQL = f"""
+WITH placed AS (
+    SELECT *, coalesce(id <> '', false)
+              AND row_no = max(row_no) OVER (PARTITION BY id, snapshot_date) AS leads
+    FROM {sql.CLEANED_ARCHIVE} JOIN {_CALENDAR} USING (snapshot_date)
+), sides AS (
+    SELECT *, true AS is_new, snapshot_date AS day, previous_date AS other_day FROM placed
+    UNION ALL SELECT *, false, next_date, next_date FROM placed
+), fates AS (
+    SELECT a.day, a.country, a.state, a.brewery_type, a.is_new,
+           CASE WHEN NOT a.leads THEN 'surplus' WHEN b.id IS NULL THEN 'alone'
+                WHEN [a.country, a.state] IS DISTINCT FROM [b.country, b.state] THEN 'moved'
+                WHEN a.brewery_type <> b.brewery_type THEN 'retyped' END AS fate
+    FROM sides a LEFT JOIN (FROM placed WHERE leads) b
+      ON a.id = b.id AND a.other_day = b.snapshot_date
+    WHERE a.other_day IS NOT NULL
+)
+SELECT day AS snapshot_date, country, state, brewery_type,
+       count(*) FILTER (NOT is_new) AS old_count,
+       count(*) FILTER (is_new AND fate = 'alone') AS added,
+       count(*) FILTER (NOT is_new AND fate = 'alone') AS removed,
+       count(*) FILTER (is_new AND fate = 'moved') AS moved_in,
+       count(*) FILTER (NOT is_new AND fate = 'moved') AS moved_out,
+       count(*) FILTER (is_new AND fate = 'retyped') AS retyped_in,
+       count(*) FILTER (NOT is_new AND fate = 'retyped') AS retyped_out,
+       count(*) FILTER (is_new AND fate = 'surplus')
+           - count(*) FILTER (NOT is_new AND fate = 'surplus') AS surplus_change,
+       count(*) FILTER (is_new) AS new_count
+FROM fates GROUP BY ALL
+"""

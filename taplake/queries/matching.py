@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from taplake.feed import LISTINGS
 from taplake.matching import addresses, duplicates, golden
+from taplake.matching.locations import LOCATION_LOOKUP, location_lookup
 from taplake.operators.skew import spread
-from taplake.sources.tables import silver_listings
+from taplake.sources.lake import Lake
+from taplake.sources.tables import listing_snapshots, silver_listings
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,33 @@ def golden_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*LISTINGS.group_by)
         .agg(F.count("*").alias("brewery_count"), F.sum("row_count").alias("row_count"))
     )
+
+
+def canonical_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a lookup from every raw spelling of a country and state to one canonical place."""
+    lake = Lake.scratch(spark)
+    lake.replace(LOCATION_LOOKUP, location_lookup(listing_snapshots(spark, data_dir)))
+    return lake.read(LOCATION_LOOKUP)
+
+
+CANONICAL_LOCATIONS_SQL = r"""
+WITH pairs AS (
+    SELECT country AS raw_country, state AS raw_state, count(*) AS row_count,
+           regexp_replace(lower(nfc_normalize(coalesce(country, ''))), '[^\pL\pM\p{Nd}]', '', 'g')
+               AS c,
+           regexp_replace(lower(nfc_normalize(coalesce(state, ''))), '[^\pL\pM\p{Nd}]', '', 'g')
+               AS s
+    FROM listing_snapshots GROUP BY country, state
+), counted AS (
+    SELECT *, sum(row_count) OVER (PARTITION BY raw_country) AS country_uses,
+           sum(row_count) OVER (PARTITION BY c, raw_state) AS state_uses
+    FROM pairs
+)
+SELECT raw_country, raw_state,
+       first(CASE WHEN c <> '' THEN raw_country END)
+           OVER (PARTITION BY c ORDER BY country_uses DESC, raw_country) AS country,
+       first(CASE WHEN s <> '' THEN raw_state END)
+           OVER (PARTITION BY c, s ORDER BY state_uses DESC, raw_state) AS state,
+       row_count, (sum(row_count) OVER (PARTITION BY c, s))::BIGINT AS location_rows
+FROM counted
+"""

@@ -1,11 +1,12 @@
 """Queries on the quality of raw and archived snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taplake.feed import LISTINGS
 from taplake.queries import sql_parts as sql
 from taplake.reports import archive_quality, raw_quality
-from taplake.sources.tables import bronze_records, listing_snapshots
+from taplake.sources.tables import as_stored, bronze_records, listing_snapshots
 
 
 def snapshot_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,32 +44,13 @@ FROM (SELECT *, list_contains(keys, field) AS present
 GROUP BY snapshot_date, field
 """
 
-_FIELD_TYPES = f"""(
-    SELECT snapshot_date, field, types[list_position(keys, field)] AS type,
-           vals[list_position(keys, field)] AS text
-    FROM (SELECT *, list_reverse(json_type(doc, '$.*')) AS types,
-                 unnest(list_distinct(keys)) AS field
-          FROM {sql.parsed("bronze_records")}))"""
-
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each raw snapshot's top-level schema from all of its records."""
     return raw_quality.infer_schema(bronze_records(spark, data_dir))
 
 
-JSON_SCHEMA_INFERENCE_SQL = f"""
-SELECT snapshot_date, field,
-       CASE string_agg(DISTINCT kind, ' ' ORDER BY kind)
-           WHEN 'long' THEN 'long' WHEN 'double' THEN 'double' WHEN 'double long' THEN 'double'
-           WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'struct'
-           ELSE 'string' END AS inferred_type,
-       count(*) AS present_count, count(*) - count(kind) AS null_count
-FROM (SELECT *, CASE WHEN type LIKE '%INT' AND try_cast(text AS BIGINT) IS NOT NULL THEN 'long'
-                     WHEN type LIKE '%INT' OR type = 'DOUBLE' THEN 'double'
-                     ELSE nullif(type, 'NULL') END AS kind
-      FROM {_FIELD_TYPES})
-GROUP BY snapshot_date, field
-"""
+JSON_SCHEMA_INFERENCE_SQL = f"SELECT * FROM {sql.INFERRED_TYPES}"
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +64,7 @@ WITH seen AS (
            CASE WHEN type LIKE '%INT' OR type = 'DOUBLE' THEN 'number'
                 WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_kind,
            count(*) AS record_count
-    FROM {_FIELD_TYPES} JOIN {sql.calendar("bronze_records")} USING (snapshot_date)
+    FROM {sql.FIELD_TYPES} JOIN {sql.calendar("bronze_records")} USING (snapshot_date)
     WHERE type <> 'NULL' GROUP BY ALL
 )
 SELECT *, list_contains({sql.COLUMN_NAMES}, field) AS in_schema FROM (
@@ -224,3 +206,32 @@ SELECT snapshot_date, days_late, count(*) AS row_count,
 FROM (SELECT *, min(days_late) OVER (PARTITION BY snapshot_date, id) AS earliest FROM delays)
 GROUP BY snapshot_date, days_late
 """
+
+
+def typed_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored columns of the archive and of silver against the declared schema."""
+    archive, silver = (
+        archive_quality.typed_columns(as_stored(spark, data_dir, name), LISTINGS.schema).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in ("listing_snapshots", "silver_listings")
+    )
+    return archive.union(silver)
+
+
+TYPED_COLUMNS_CHECK_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, field,
+           CASE WHEN stored IS NULL THEN 'missing' WHEN declared IS NULL THEN 'extra'
+                WHEN stored <> declared THEN 'other_type' ELSE 'ok' END AS status,
+           null_count,
+           stored IS NOT NULL AND (null_count = 0 OR field NOT IN ('id', 'country', 'state'))
+               AS passed
+    FROM (SELECT column_name AS field, column_type AS stored FROM (DESCRIBE {table}))
+    JOIN (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {table})
+          ON COLUMNS(*) INTO NAME field VALUE null_count) USING (field)
+    FULL JOIN (SELECT field, if(field LIKE '%itude', 'DOUBLE', 'VARCHAR') AS declared
+               FROM unnest({sql.COLUMN_NAMES}) AS names(field)) USING (field)
+    """
+    for table in ("listing_snapshots", "silver_listings")
+)

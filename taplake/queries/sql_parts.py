@@ -109,6 +109,27 @@ POINTS = f"""(
     SELECT id, latitude, longitude FROM silver_listings WHERE id <> '' AND {VALID_POINT}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY latitude, longitude) = 1)"""
 
+FIELD_TYPES = f"""(
+    SELECT snapshot_date, {value_of("id")} AS id, field, types[list_position(keys, field)] AS type,
+           vals[list_position(keys, field)] AS text
+    FROM (SELECT *, list_reverse(json_type(doc, '$.*')) AS types,
+                 unnest(list_distinct(keys)) AS field
+          FROM {parsed("bronze_records")}))"""
+
+INFERRED_TYPES = f"""(
+    SELECT snapshot_date, field,
+           CASE string_agg(DISTINCT kind, ' ' ORDER BY kind)
+               WHEN 'long' THEN 'long' WHEN 'double' THEN 'double' WHEN 'double long' THEN 'double'
+               WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'struct'
+               ELSE 'string' END AS inferred_type,
+           count(*) AS present_count, count(*) - count(kind) AS null_count
+    FROM (SELECT *, CASE WHEN type LIKE '%INT' AND try_cast(text AS BIGINT) IS NOT NULL
+                             THEN 'long'
+                         WHEN type LIKE '%INT' OR type = 'DOUBLE' THEN 'double'
+                         ELSE nullif(type, 'NULL') END AS kind
+          FROM {FIELD_TYPES})
+    GROUP BY snapshot_date, field)"""
+
 
 def calendar(table: str) -> str:
     """The snapshot dates of a table, numbered, with the dates before and after."""

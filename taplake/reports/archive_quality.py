@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from taplake.feed import LISTINGS, Feed
 from taplake.functions.text import decimal_number, is_filled, null_to_empty, trim_spaces
@@ -159,3 +159,31 @@ def late_arrivals(snapshots: DataFrame) -> DataFrame:
         .fillna({"new_ids": 0})
         .withColumn("cumulative_share", share)
     )
+
+
+def typed_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Per declared or present column: its ``status``, its nulls, and whether it ``passed``.
+
+    A missing column fails, and so does a null where none is allowed. Extra columns and other
+    types pass, since conforming deals with them. Names are case-sensitive.
+    """
+    declared, places = {c.name: c for c in schema}, {name: n for n, name in enumerate(rows.columns)}
+
+    def finding(name: str) -> Column:
+        if name not in places:
+            status, nulls, passed = "missing", F.lit(None).cast("long"), F.lit(False)
+        else:
+            wanted, nulls = declared.get(name), F.count_if(F.isnull(f"_{places[name]}"))
+            same_type = wanted and wanted.dataType == rows.schema[places[name]].dataType
+            status = "extra" if not wanted else "ok" if same_type else "other_type"
+            passed = F.lit(not wanted or wanted.nullable) | (nulls == 0)
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.lit(status).alias("status"),
+            nulls.alias("null_count"),
+            passed.alias("passed"),
+        )
+
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    findings = numbered.agg(F.array(*map(finding, declared | places)).alias("findings"))
+    return findings.select(F.inline("findings"))

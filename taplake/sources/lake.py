@@ -220,7 +220,8 @@ class Lake:
             self._mark(folder, _COMMIT_MARKER, "")
 
     def _load(self, table: Table, folders: Iterable[Table]) -> DataFrame:
-        paths = [self.location(folder) for folder in folders if self.exists(folder)]
+        locations = map(self.location, folders)
+        paths = [path for path in locations if filesystem.any_data_file(self.spark, path)]
         if not paths:
             return self.no_rows(table)
         reader = self.spark.read.format(table.format).schema(table.schema)

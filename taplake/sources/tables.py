@@ -31,6 +31,11 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns and types that its files have, whatever is declared."""
+    return spark.read.option("mergeSchema", True).parquet(f"{data_dir}/{name}.parquet")
+
+
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of API responses, one row per request."""
     return _read(spark, data_dir, "api_pages", API_PAGES_SCHEMA)
