@@ -31,14 +31,20 @@ def lake(spark, tmp_path):
     return Lake(spark, (str(tmp_path / "disk"), str(tmp_path / "bucket")))
 
 
+def _supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
