@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from taplake.functions.hashing import fingerprint
 from taplake.functions.text import is_filled
 from taplake.operators.calendar import distinct_dates, with_adjacent_dates
 
@@ -25,7 +26,7 @@ def sightings(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         snapshots.where(is_filled(F.col("id")))
         .groupBy("id", "snapshot_date")
-        .agg(F.max_by(F.struct(*columns), "row_no").alias("content"))
+        .agg(F.struct(*(F.max_by(c, "row_no").alias(c) for c in columns)).alias("content"))
     )
 
 
@@ -40,7 +41,11 @@ def in_context(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def change_feed(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ids that each snapshot added, removed or changed against the one before it."""
+    """The ids that each snapshot added, removed or changed against the one before it.
+
+    Fields are compared by 64-bit hash, so no text is shuffled and only the window sorts.
+    """
+    digests = snapshots.withColumns({name: fingerprint(name) for name in columns})
     before, content = F.col("before"), F.col("content")
     differing = [F.when(~before[c].eqNullSafe(content[c]), c) for c in sorted(columns)]
 
@@ -58,7 +63,7 @@ def change_feed(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     departure = F.when(F.col("leaves"), event("next_date", "removed", F.lit("")))
     return (
-        in_context(snapshots, columns)
+        in_context(digests, columns)
         .select("id", F.inline(F.array(arrival, departure)))
         .where(F.col("change").isNotNull())
         .select("snapshot_date", "id", "change", "changed_fields")
