@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taplake.llm.arrays import byte_view, changes, lists_at, offsets_of, strings_at
-from taplake.llm.corpus import sound_text
+from taplake.llm.corpus import identity, sound_text
+from taplake.workspace import materialize, stage
 
 ADDRESS = "block int, bucket int"
 STRINGS = "struct<data: binary, lengths: array<int>>"
@@ -28,19 +29,26 @@ _ROW_BYTES = 16
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Return the ``block``, ``doc_id`` and ``text`` of each document, and the number of blocks.
 
+    Copies of a text share a block, unless they would fill much of it; then their ids spread them.
     On a very large corpus, blocks grow with the square root of its size, so that one entry from
-    every block still fits in a bucket. Rows equal in both id and text share a block.
+    every block still fits in a bucket.
     """
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
-    total = docs.agg(F.sum(row_bytes)).first()[0] or 0
-    needed = math.ceil(total / max(block_bytes, math.sqrt(total * _ROW_BYTES)))
-    count = max(needed, docs.sparkSession.sparkContext.defaultParallelism)
-    rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        sound_text().alias("text"),
+    rows = docs.select(*identity(), sound_text().alias("text"))
+    sizes = materialize(
+        rows.groupBy("text_hash").agg(
+            F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES).alias("bytes"),
+            F.count("*").alias("copies"),
+        )
     )
-    return rows, count
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    block_bytes = max(block_bytes, math.sqrt(total * _ROW_BYTES))
+    count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+
+    is_heavy = (F.col("copies") > 1) & (F.col("bytes") > block_bytes / 4)
+    heavy = stage(sizes.where(is_heavy).select("text_hash", "copies"), "heavy-texts")
+    salt = F.when(F.col("copies").isNotNull(), F.col("doc_id"))
+    block = F.pmod(F.xxhash64("text_hash", salt), F.lit(count)).cast("int").alias("block")
+    return rows.join(heavy, "text_hash", "left").select(block, "doc_id", "text"), count
 
 
 def per_block(

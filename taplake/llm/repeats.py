@@ -12,7 +12,8 @@ anchor form a *passage*.
    occurrences of each window, which gives the earliest document that holds it.
 4. Documents lose the windows that an earlier one holds.
 
-Hashes only route passages; every match is decided on the bytes.
+Equal texts in a block, and equal passages, are merged before they travel. Hashes only route
+passages; every match is decided on the bytes.
 """
 
 from dataclasses import dataclass
@@ -108,6 +109,8 @@ class _Block:
         # Longer anchors repeat less often by chance, shorter ones make fewer passages.
         self.anchor_length = max(1, length * 9 // 16)
         self.width = length - self.anchor_length + 1
+        codes = texts.dictionary_encode().indices.to_numpy()
+        self.is_copy = self.ranks[changes(np.maximum.accumulate(codes))][codes] < self.ranks
         self.passages = self._find_passages()
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
@@ -130,7 +133,7 @@ class _Block:
         # Each document takes the runs of equal anchors that overlap its own windows.
         first, stop = self.offsets[:-1], self.offsets[1:] - self.length + 1
         low = np.searchsorted(turns, first, "right") - 1
-        counts = np.where(first < stop, np.searchsorted(turns, stop) - low, 0)
+        counts = np.where((first < stop) & ~self.is_copy, np.searchsorted(turns, stop) - low, 0)
         runs = ranges(low, counts)
         starts = np.maximum(turns[runs], np.repeat(first, counts))
         stops = np.minimum(np.append(turns, len(self.data))[runs + 1], np.repeat(stop, counts))
@@ -240,6 +243,8 @@ class _Search:
         earliest[sent.positions()] = blocks.answers(replied, "earliest")
         for passages, sources in copies:
             earliest[passages.positions()] = earliest[sources.positions()]
+        windows = np.maximum(np.diff(block.offsets) - self.length + 1, 0)
+        earliest[ranges(block.offsets[:-1], windows * block.is_copy)] = block.ranks[0]
         matched = np.flatnonzero(earliest < _LAST_ID)
         later = earliest[matched] < block.ranks[block.document_at(matched)]
         return block.without_windows(matched[later])
