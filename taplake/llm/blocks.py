@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from taplake.llm.corpus import identity, sound_text
 from taplake.workspace import materialize, stage
 
 ADDRESS = "block int, bucket int"
-STRINGS = "struct<data: binary, lengths: array<int>>"
+STRINGS = "struct<data: binary, lengths: binary>"
 _ROW_BYTES = 16
 
 
@@ -72,13 +73,26 @@ def in_order(block: pa.Table) -> tuple[pa.Array, pa.Array]:
     return ordered["doc_id"].combine_chunks(), ordered["text"].combine_chunks()
 
 
+def packed(strings: pa.Array) -> pa.Array:
+    """Compress each binary string; text shrinks to two thirds of what a shuffle makes of it."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array(map(compress, strings.to_numpy(zero_copy_only=False)), pa.binary())
+
+
+def unpacked(strings: pa.Array) -> pa.Array:
+    """The inverse of ``packed``."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array(map(decompress, strings.to_numpy(zero_copy_only=False)), pa.large_binary())
+
+
 def bundle(entries: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
-    """Cut numbers into lists, or binary strings into values of the type ``STRINGS``."""
+    """Cut numbers into lists, or binary strings into packed values of the type ``STRINGS``."""
     if isinstance(entries, np.ndarray):
         return lists_at(entries, offsets)
     data, starts = byte_view(entries)
-    fields = [strings_at(data, starts[offsets]), bundle(np.diff(starts).astype(np.int32), offsets)]
-    return pa.StructArray.from_arrays(fields, ["data", "lengths"])
+    lengths = np.diff(starts).astype("<i4")
+    fields = strings_at(data, starts[offsets]), strings_at(lengths, offsets * lengths.itemsize)
+    return pa.StructArray.from_arrays(list(map(packed, fields)), ["data", "lengths"])
 
 
 def unbundle(bundles: pa.ChunkedArray) -> tuple[np.ndarray | pa.Array, np.ndarray]:
@@ -86,8 +100,9 @@ def unbundle(bundles: pa.ChunkedArray) -> tuple[np.ndarray | pa.Array, np.ndarra
     bundles = bundles.combine_chunks()
     if isinstance(bundles, pa.ListArray):
         return bundles.flatten().to_numpy(), offsets_of(bundles.value_lengths().to_numpy())
-    lengths, offsets = unbundle(pa.chunked_array([bundles.field("lengths")]))
-    return strings_at(byte_view(bundles.field("data"))[0], offsets_of(lengths)), offsets
+    (data, _), (lengths, offsets) = (byte_view(unpacked(field)) for field in bundles.flatten())
+    lengths = lengths.view("<i4")
+    return strings_at(data, offsets_of(lengths)), offsets // lengths.itemsize
 
 
 def requests(block: pa.Table, buckets: np.ndarray, **entries: np.ndarray | pa.Array) -> pa.Table:

@@ -15,7 +15,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from taplake.llm import blocks
 from taplake.llm.arrays import byte_view, lists_at, offsets_of, strings_at
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 _CHUNKS = f"{blocks.ADDRESS}, chunks {blocks.STRINGS}"
@@ -60,13 +59,19 @@ def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
     return PieceModel(shared, np.min_scalar_type(size), processor.bos_id(), processor.eos_id())
 
 
+def _decoded(lists: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    ids = lists.flatten().to_numpy()
+    bounds = pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+    texts = (processor.decode(ids[start:end].tolist()) or "" for start, end in bounds)
+    return pa.array(texts, pa.string())
+
+
 class _Block:
     """The distinct chunks of a block by bucket, and which of them stands at each position."""
 
     def __init__(self, rows: pa.Table, bucket_count: int):
-        self.doc_ids, packed = blocks.in_order(rows)
-        texts = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
-        data, offsets = byte_view(pa.array(texts, pa.large_binary()))
+        self.doc_ids, texts = blocks.in_order(rows)
+        data, offsets = byte_view(blocks.unpacked(texts))
         marked, opens = data == ord(" "), np.zeros(len(data) + 1, bool)
         opens[1:-1] = marked[1:] & ~marked[:-1]
         opens[offsets] = True
@@ -87,13 +92,14 @@ class _Encoder:
 
     model: PieceModel
     buckets: int
+    with_decoded: bool
 
     def mark(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Normalise texts, with a space for each marker, and pack them for their one shuffle."""
-        normalize, pack = self.model.processor().normalize, zstandard.ZstdCompressor(1).compress
+        normalize = self.model.processor().normalize
         for texts in batches:
-            marked = (normalize(text.as_py()).replace(MARKER, " ") for text in texts)
-            yield pa.array((pack(text.encode()) for text in marked), pa.binary())
+            marked = (normalize(text.as_py()).replace(MARKER, " ").encode() for text in texts)
+            yield blocks.packed(pa.array(marked, pa.large_binary()))
 
     def send_chunks(self, rows: pa.Table) -> pa.Table:
         block = _Block(rows, self.buckets)
@@ -119,7 +125,10 @@ class _Encoder:
         data, offsets = byte_view(blocks.answers(replied, "ids").take(block.chunk_at))
         ids = data.view(self.model.id_type)
         lists = lists_at(ids.astype(np.int32), offsets[block.document_offsets] // ids.itemsize)
-        return pa.table({"doc_id": block.doc_ids, "ids": lists})
+        columns = {"doc_id": block.doc_ids, "ids": lists}
+        if self.with_decoded:
+            columns["decoded"] = _decoded(lists, self.model.processor())
+        return pa.table(columns)
 
 
 def encode(
@@ -127,10 +136,12 @@ def encode(
     model: PieceModel,
     add_begin: bool = False,
     add_end: bool = True,
+    with_decoded: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Return each row's ``doc_id`` and the ``ids`` that SentencePiece gives its whole text.
 
+    ``with_decoded`` adds what ``decode`` makes of the ids, without a second trip to Python.
     A null or empty text has only the begin and end ids asked for. Null and repeated ids and
     repeated rows each keep their own row. Other columns are ignored, and no rows give no rows.
     """
@@ -138,11 +149,12 @@ def encode(
     if min(before + after, default=0) < 0:
         raise ValueError("the model has no such begin or end id")
     rows, count = blocks.in_blocks(docs, block_bytes)
-    encoder = _Encoder(model, count)
+    encoder = _Encoder(model, count, with_decoded)
     rows = rows.withColumn("text", F.arrow_udf(encoder.mark, "binary")("text"))
     chunks = blocks.per_block(rows, encoder.send_chunks, _CHUNKS)
     segmented = blocks.per_bucket(chunks, encoder.segment, _SEGMENTED)
-    joined = blocks.per_block(rows, encoder.join_ids, "doc_id bigint, ids array<int>", segmented)
+    schema = "doc_id bigint, ids array<int>" + ", decoded string" * with_decoded
+    joined = blocks.per_block(rows, encoder.join_ids, schema, segmented)
     before, after = (F.lit(ids).cast("array<int>") for ids in (before, after))
     return joined.withColumn("ids", F.concat(before, "ids", after))
 
@@ -153,9 +165,6 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
         for lists in batches:
-            values = lists.flatten().to_numpy()
-            bounds = pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-            decoded = (processor.decode(values[start:end].tolist()) or "" for start, end in bounds)
-            yield pa.array(decoded, pa.string())
+            yield _decoded(lists, processor)
 
     return F.arrow_udf(texts, "string")(ids)

@@ -43,12 +43,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with SentencePiece and decode it again."""
-    model = pieces.load_model(spark)
-    return pieces.encode(corpus.documents(spark, data_dir), model).select(
+    docs = corpus.documents(spark, data_dir)
+    return pieces.encode(docs, pieces.load_model(spark), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
