@@ -34,10 +34,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's token ids, closed by an end id, and the text that they decode to."""
-    model = pieces.load_model(spark)
-    return pieces.encode(docs, model).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "decoded": pieces.decode("ids", model)}
-    )
+    encoded = pieces.encode(docs, pieces.load_model(spark), with_decoded=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
