@@ -6,8 +6,10 @@ those of the nearest language by Jensen-Shannon distance. All of it is column ex
 one row, so judging a corpus takes one scan and no shuffle.
 """
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,17 +17,9 @@ from pyspark.sql import functions as F
 from taplake.functions.binding import constant, let
 from taplake.operators.skew import top_k
 
-# Lower-case and caseless letters, digits, white space, capitals and sentence punctuation. All
-# other characters form one more class. The digits of a word count as one, so that a long number
-# does not outweigh a short text.
-DIGITS = r"\p{N}"
-CHARACTER_CLASSES = (
-    r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    DIGITS,
-    r"[\s\p{Z}]",
-    r"[\p{Lu}\p{Lt}]",
-    r"""[.,;:?!'"()\p{Pd}\p{Pi}\p{Pf}。、，]""",
-)
+LOWER_CASE = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
+CAPITALS = r"[\p{Lu}\p{Lt}]"
+PUNCTUATION = r"""[.,;:?!'"()\p{Pd}\p{Pi}\p{Pf}\p{Z}。、，]"""
 COMMON_WORDS = 16
 MIN_REFERENCE_WORDS = 1000
 MAX_LANGUAGES = 1000
@@ -64,8 +58,18 @@ class Limits:
     min_words_for_words: int = 50
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+def _spaced(text: Column | str) -> Column:
+    """The words of a text with one space between them; only untidy text needs a pattern."""
+
+    def squeezed(line: Column) -> Column:
+        untidy = F.greatest(*map(line.contains, ("  ", "\t", "\r", "\v", "\f")))
+        return F.when(untidy, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line)
+
+    return F.trim(let(F.replace(text, F.lit("\n"), F.lit(" ")), squeezed))
+
+
+def _words(spaced: Column) -> Column:
+    return F.when(spaced != "", F.split(spaced, " ")).otherwise(F.array())
 
 
 def _size(values: Column) -> Column:
@@ -76,18 +80,33 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _class_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """Count by deleting one class after the other, so only the first pass reads the whole text."""
+def _deleted_in_turn(text: Column, classes: Sequence[str]) -> Column:
+    """How many characters each class takes out of the text, and how many are left."""
     if not classes:
         return F.array(F.length(text))
-    run = F.lit(f"{classes[0]}+")
 
     def counts(rest: Column) -> Column:
-        deleted = F.length(text) - F.length(rest)
-        count = F.regexp_count(text, run) if classes[0] == DIGITS else deleted
-        return F.array_prepend(_class_counts(rest, classes[1:]), count)
+        return F.concat(
+            F.array(F.length(text) - F.length(rest)), _deleted_in_turn(rest, classes[1:])
+        )
+
+    return let(F.regexp_replace(text, f"{classes[0]}+", ""), counts)
 
-    return let(F.regexp_replace(text, run, ""), counts)
+
+def _class_counts(spaced: Column, spaces: Column) -> Column:
+    """Lower-case or caseless letters, numbers, spaces, capitals, punctuation and other characters.
+
+    The digits of a word count as one, so that a long number does not outweigh a short text. Plain
+    characters are deleted first, which leaves little for the slower Unicode classes to read.
+    """
+    classes = (f"[{string.ascii_lowercase} ]", CAPITALS, LOWER_CASE, PUNCTUATION, r"\p{N}")
+
+    def regroup(found: Column) -> Column:
+        plain, capitals, lower, marks, digits, other = map(found.getItem, range(len(classes) + 1))
+        numbers = F.when(digits > 0, F.regexp_count(spaced, F.lit(r"\p{N}[^ ]*"))).otherwise(0)
+        return F.array(plain - spaces + lower, numbers, spaces, capitals, marks, other)
+
+    return let(_deleted_in_turn(spaced, classes), regroup)
 
 
 def _shares(counts: Column) -> Column:
@@ -98,24 +117,29 @@ def _surplus(values: Column) -> Column:
     return _size(values) - _size(F.array_distinct(values))
 
 
-def _windows(words: Column, describe: Callable[[Column, Column], Column]) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    return F.transform(starts, lambda start: describe(F.slice(words, start, WINDOW_WORDS), start))
+def _runs(words: Column, length: int, join: Callable[[Column, Column], Column]) -> Column:
+    """Join every ``length`` words in a row, a power of two: pairs first, then pairs of pairs."""
+
+    def doubled(values: Column, level: int) -> Column:
+        padding = F.array_repeat(F.lit(None), 1 << level)
+        return let(values, lambda found: F.zip_with(F.concat(padding, found), found, join))
+
+    by_last_word = reduce(doubled, range(length.bit_length() - 1), words)
+    return F.slice(by_last_word, length, F.size(words) - length + 1)
 
 
 def _repeated_words(words: Column) -> Column:
     """The words inside windows that occur twice. Hashes settle the usual case that none does."""
 
-    def with_start(window: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window).alias("text"), start.alias("start"))
-
     def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(
-                F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"]
-            )
+        """Each window reads "words, tab, start", so equal ones have sorted next to each other."""
+
+        def start_if_repeated(window: Column, at: Column) -> Column:
+            neighbours = (F.get(ordered, at + step) for step in (-1, 1))
+            own, *others = (F.substring_index(w, "\t", 1) for w in (window, *neighbours))
+            return F.when(own.isin(others), F.substring_index(window, "\t", -1).cast("int"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.sort_array(F.array_compact(F.transform(ordered, start_if_repeated)))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
@@ -123,20 +147,21 @@ def _repeated_words(words: Column) -> Column:
 
         return _sum(F.transform(starts, new_words)).cast("bigint")
 
-    hashes = let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashed: _windows(hashed, lambda window, _: F.xxhash64(window)),
-    )
-    exact = let(let(F.sort_array(_windows(words, with_start)), repeated_starts), covered)
-    all_differ = (F.size(words) <= WINDOW_WORDS) | (let(hashes, _surplus) == 0)
+    texts = _runs(words, WINDOW_WORDS, lambda left, right: F.concat(left, F.lit(" "), right))
+    windows = F.transform(texts, lambda text, start: F.concat(text, F.lit("\t"), start))
+    exact = let(let(F.sort_array(windows), repeated_starts), covered)
+    # A window that occurs again repeats each of the five runs of four words in it.
+    half = WINDOW_WORDS // 2
+    hashes = _runs(words, half, lambda left, right: F.xxhash64(left, right))
+    all_differ = (F.size(words) <= WINDOW_WORDS) | (let(hashes, _surplus) <= half)
     return F.when(all_differ, 0).otherwise(exact)
 
 
-def _counts(text: Column, words: Column) -> Column:
+def _counts(text: Column, spaced: Column, words: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return F.struct(
         _size(words).alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
+        (F.length(spaced) - F.greatest(_size(words) - 1, F.lit(0))).alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         let(lines, _surplus).alias("n_dup_lines"),
         _repeated_words(words).alias("n_repeat_words"),
@@ -153,14 +178,25 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _nearest(text: Column, words: Column, references: Sequence[Reference]) -> Column:
+def _histogram(ordered: Column) -> Column:
+    """A map from each value of a sorted array to the length of its run."""
+
+    def lengths(ends: Column) -> Column:
+        runs = F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1)))
+        return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), runs)
+
+    def if_last(value: Column, at: Column) -> Column:
+        return F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at)
+
+    return let(F.array_compact(F.transform(ordered, if_last)), lengths)
+
+
+def _nearest(spaced: Column, words: Column, references: Sequence[Reference]) -> Column:
     """The two distances to the language for which their sum is least; null without words."""
     listed = sorted({word for reference in references for word in reference.words})
 
     def distances(class_shares: Column, common: Column, reference: Column) -> Column:
-        uses = F.transform(
-            reference["words"], lambda w: _size(common) - _size(F.array_remove(common, w))
-        )
+        uses = F.transform(reference["words"], lambda word: F.coalesce(common[word], F.lit(0)))
         bins = let(
             uses, lambda uses: F.array_append(uses, _size(words) - _sum(uses).cast("bigint"))
         )
@@ -178,9 +214,9 @@ def _nearest(text: Column, words: Column, references: Sequence[Reference]) -> Co
         )
         return F.array_min(ranked)["d"]
 
-    common_words = F.filter(words, lambda word: word.isin(listed))
+    common_words = let(F.sort_array(F.filter(words, lambda word: word.isin(listed))), _histogram)
     nearest = let(
-        let(_class_counts(text), _shares),
+        let(_class_counts(spaced, F.size(words) - 1), _shares),
         lambda class_shares: let(common_words, lambda common: least(class_shares, common)),
     )
     return F.when(F.size(words) > 0, nearest)
@@ -226,14 +262,17 @@ def assess(
             ),
         )
 
-    def measure(text: Column, words: Column) -> Column:
-        return F.struct(
-            _counts(text, words).alias("counts"),
-            _nearest(text, words, references).alias("nearest"),
+    def measure(spaced: Column) -> Column:
+        return let(
+            _words(spaced),
+            lambda words: F.struct(
+                _counts(text, spaced, words).alias("counts"),
+                _nearest(spaced, words, references).alias("nearest"),
+            ),
         )
 
     text = F.coalesce(text, F.lit(""))
-    return let(let(_words(text), lambda words: measure(text, words)), verdict)
+    return let(let(_spaced(text), measure), verdict)
 
 
 def _weighted(docs: DataFrame) -> DataFrame:
@@ -255,10 +294,14 @@ def _weighted(docs: DataFrame) -> DataFrame:
 
 def _median_class_shares(rows: DataFrame) -> DataFrame:
     """Per language, each class's median share in thousandths; junk would shift a mean."""
-    shares = F.posexplode(let(_class_counts(F.col("text")), _shares)).alias("class", "share")
+
+    def class_shares(spaced: Column) -> Column:
+        spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+        return F.when(spaced != "", let(_class_counts(spaced, spaces), _shares))
+
+    shares = let(_spaced("text"), class_shares)
     histogram = (
-        rows.where(F.col("text") != "")
-        .select("lang", "weight", shares)
+        rows.select("lang", "weight", F.posexplode(shares).alias("class", "share"))
         .groupBy("lang", "class", F.round(1000 * F.col("share")).alias("share"))
         .agg(F.sum("weight").alias("weight"))
     )
@@ -285,7 +328,8 @@ def learn_references(
     """
     rows = _weighted(docs)
     uses = (
-        rows.select("lang", "weight", F.explode(_words(F.col("text"))).alias("word"))
+        rows.select("lang", "weight", F.explode(F.split(_spaced("text"), " ")).alias("word"))
+        .where(F.col("word") != "")
         .groupBy("lang", "word")
         .agg(F.round(F.sum("weight"), 6).alias("uses"))
     )

@@ -53,8 +53,8 @@ def test_counts_match_brute_force(spark, references):
 
 
 def test_distances_by_hand(spark):
-    reference = quality.Reference("xx", [0.5, 0, 0.5, 0, 0, 0], ["a"], [1.0, 0.0])
-    equal, half, apart = assessed(spark, ["a a ", "a b ", "É7?#"], [reference])
+    reference = quality.Reference("xx", [2 / 3, 0, 1 / 3, 0, 0, 0], ["a"], [1.0, 0.0])
+    equal, half, apart = assessed(spark, ["a a", "a b", "É7?#"], [reference])
     assert (equal.class_distance, equal.word_distance, equal.nearest_lang) == (0, 0, "xx")
     assert half.word_distance == pytest.approx(math.sqrt(1.5 - 0.75 * math.log2(3)))
     assert (apart.class_distance, apart.word_distance) == (1, 1)
