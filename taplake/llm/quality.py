@@ -195,14 +195,15 @@ def _nearest(spaced: Column, words: Column, references: Sequence[Reference]) ->
     """The two distances to the language for which their sum is least; null without words."""
     listed = sorted({word for reference in references for word in reference.words})
 
+    def with_all_others(uses: Column) -> Column:
+        return F.array_append(uses, _size(words) - _sum(uses).cast("bigint"))
+
     def distances(class_shares: Column, common: Column, reference: Column) -> Column:
         uses = F.transform(reference["words"], lambda word: F.coalesce(common[word], F.lit(0)))
-        bins = let(
-            uses, lambda uses: F.array_append(uses, _size(words) - _sum(uses).cast("bigint"))
-        )
+        shares = let(let(uses, with_all_others), _shares)
         return F.struct(
             jensen_shannon(class_shares, reference["class_shares"]).alias("class_distance"),
-            jensen_shannon(let(bins, _shares), reference["word_shares"]).alias("word_distance"),
+            jensen_shannon(shares, reference["word_shares"]).alias("word_distance"),
             reference["lang"].alias("nearest_lang"),
         )
 
@@ -228,7 +229,10 @@ def _too_far(distance: Column, n_words: Column, limit: float, guard: int, noise:
 
 
 def assess(
-    text: Column | str, references: Sequence[Reference], limits: Limits = Limits()
+    text: Column | str,
+    references: Sequence[Reference],
+    limits: Limits = Limits(),
+    lang: Column | None = None,
 ) -> Column:
     """A struct of a whole text's counts, distances and verdict.
 
@@ -237,12 +241,15 @@ def assess(
     one, and ``n_repeat_words`` the words in 8-word windows that occur twice. ``base_failed`` is
     true for short or repetitive texts, and ``kept`` if neither that nor a distance rejects it.
 
-    A null text counts as empty: it fails, with null distances. Without references only the base
-    rules apply. Each row is judged alone, so ids, repeated rows and other columns play no part.
+    A null text counts as empty: it fails, with null distances. Only the base rules apply without
+    references, and to a text whose declared ``lang``, if given and not null, has none. Each row
+    is judged alone, so ids, repeated rows and other columns play no part.
     """
     word_bins = 1 + max((len(reference.words) for reference in references), default=0)
     word_test = limits.max_word_distance, limits.min_words_for_words, _WORD_BIN_NOISE * word_bins
     class_test = limits.max_class_distance, limits.min_words_for_classes, _CLASS_NOISE
+    known = [reference.lang for reference in references]
+    comparable = F.lit(True) if lang is None else lang.isNull() | lang.isin(known)
 
     def verdict(measured: Column) -> Column:
         counts, nearest = measured["counts"], measured["nearest"]
@@ -252,14 +259,12 @@ def assess(
         odd_classes = _too_far(nearest["class_distance"], n_words, *class_test)
         odd_words = _too_far(nearest["word_distance"], n_words, *word_test)
         counted = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        compared = ("nearest_lang", "class_distance", "word_distance")
         return F.struct(
             *(counts[name].alias(name) for name in counted),
             base_failed.alias("base_failed"),
-            (~(base_failed | odd_classes | odd_words)).alias("kept"),
-            *(
-                nearest[name].alias(name)
-                for name in ("nearest_lang", "class_distance", "word_distance")
-            ),
+            (~base_failed & ~(comparable & (odd_classes | odd_words))).alias("kept"),
+            *(nearest[name].alias(name) for name in compared),
         )
 
     def measure(spaced: Column) -> Column:
@@ -281,15 +286,10 @@ def _weighted(docs: DataFrame) -> DataFrame:
     # Fewer than 1,000 texts can each hold over a thousandth of the rows.
     mass = max(1, _MASS_COPY_SHARE * docs.count())
     copied = rows.groupBy("digest").count().where(F.col("count") > mass).collect()
-    copies = docs.sparkSession.range(1, numPartitions=1).select(
-        F.inline(
-            constant([row.asDict() for row in copied], "array<struct<digest: long, count: long>>")
-        )
-    )
-    weight = 1 / F.coalesce("count", F.lit(1))
-    return rows.join(F.broadcast(copies), "digest", "left").select(
-        "lang", "text", weight.alias("weight")
-    )
+    listed = constant([row.asDict() for row in copied], "array<struct<digest: long, count: long>>")
+    copies = docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
+    return rows.join(F.broadcast(copies), "digest", "left").select("lang", "text", weight)
 
 
 def _median_class_shares(rows: DataFrame) -> DataFrame:
@@ -361,4 +361,4 @@ def keep_good(
     docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()
 ) -> DataFrame:
     """The rows, with all their columns, that ``assess`` keeps; no rows give no rows."""
-    return docs.where(assess("text", references, limits)["kept"])
+    return docs.where(assess("text", references, limits, F.col("lang"))["kept"])

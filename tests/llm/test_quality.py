@@ -83,6 +83,12 @@ def test_junk_is_rejected_and_prose_of_any_length_or_mixture_is_kept(spark, refe
     assert all(row.kept for row in assessed(spark, clean, references))
 
 
+def test_a_language_too_rare_for_a_reference_is_not_junk(spark, references):
+    docs = documents(spark, [(1, prose(1, 900, "ru"), "ru"), (2, prose(1, 900, "ru"), "en")])
+    others = [reference for reference in references if reference.lang != "ru"]
+    assert [row.doc_id for row in quality.keep_good(docs, others).collect()] == [1]
+
+
 def test_a_mass_of_copies_does_not_become_the_reference(spark):
     docs = documents(spark, CLEAN + [(n, prose(1, 300).upper(), "en") for n in range(200)])
     assert quality.keep_good(docs, quality.learn_references(docs)).count() == len(CLEAN)
