@@ -10,6 +10,7 @@ import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -123,6 +124,8 @@ class Transducer(NamedTuple):
 
 
 def _ascii_twin(character: str) -> str | None:
+    if unicodedata.category(character) == "Cf":
+        return ""
     if character.isdecimal():
         return str(unicodedata.decimal(character))
     if unicodedata.category(character) == "Pd" or character == "\N{MINUS SIGN}":
@@ -131,17 +134,13 @@ def _ascii_twin(character: str) -> str | None:
     return compatible if len(compatible) == 1 and compatible.isascii() else None
 
 
-def _character_transducers() -> list[Transducer]:
-    characters = [chr(code) for code in range(0x80, 0x20000)]
-    invisible = "".join(c for c in characters if unicodedata.category(c) == "Cf")
-    twins = {ord(c): twin for c in characters if (twin := _ascii_twin(c))}
+def _character_transducer() -> Transducer:
+    characters = map(chr, chain(range(0x80, 0x20000), range(0xE0000, 0xE0080)))
+    twins = {ord(c): twin for c in characters if (twin := _ascii_twin(c)) is not None}
     twins |= str.maketrans(*LOOK_ALIKES)
-    # Patterns look characters up quickly only in the basic plane, so the next is one range.
+    # Sets are fast only in the basic plane, so the other planes are one range.
     basic = "".join(chr(code) for code in twins if code <= 0xFFFF)
-    return [
-        Transducer(re.compile(f"[{invisible}]"), lambda _: ""),
-        Transducer(re.compile(f"[{basic}\U00010000-\U0001ffff]"), lambda c: c.translate(twins)),
-    ]
+    return Transducer(re.compile(f"[{basic}\U00010000-\U0010ffff]"), lambda c: c.translate(twins))
 
 
 def _digit_transducer() -> Transducer:
@@ -160,22 +159,24 @@ def _digit_transducer() -> Transducer:
 
 
 def _sign_transducers() -> list[Transducer]:
-    def bracketed(names: str) -> str:
-        return rf" ?[\[({{<] ?(?:{names}) ?[\])}}>] ?"
+    def disguise(in_brackets: str, bare: str) -> str:
+        # A search skips quickly to an opening set; lookbehinds then tell which member it met.
+        bracketed = rf"(?:(?<! )|(?<= )[\[({{<]) ?(?i:{in_brackets}) ?[\])}}>] ?"
+        return rf"[ \[({{<](?:{bracketed}|(?<= )(?i:{bare}))"
 
-    dot = bracketed(r"dot|punkt|point|punto|\.") + "| (?:dot|punkt|punto) "
+    dot = disguise(r"dot|punkt|point|punto|\.", "(?:dot|punkt|punto) ")
     # A bare "at" is an ordinary word, unless the domain after it is disguised too.
-    at = bracketed("at|arobase|arroba|@") + rf"| @ | (?:at|arroba) (?=[a-z0-9.-]{{1,253}}(?:{dot}))"
-    signs = {"@": at, ".": dot, "+": r"\bplus ?(?=[0-9])"}
+    at = disguise("at|arobase|arroba|@", rf"@ |(?:at|arroba) (?=[a-z0-9.-]{{1,253}}{dot})")
+    signs = {"@": at, ".": dot, "+": r"[pP](?<!\w.)(?i:lus) ?(?=[0-9])"}
     return [
-        Transducer(re.compile(pattern, re.IGNORECASE), lambda _, sign=sign: sign)
+        Transducer(re.compile(pattern), lambda _, sign=sign: sign)
         for sign, pattern in signs.items()
     ]
 
 
 def deobfuscators() -> list[Transducer]:
     """The cascade that undoes disguises, in the order in which it is applied."""
-    return [*_character_transducers(), _digit_transducer(), *_sign_transducers()]
+    return [_character_transducer(), _digit_transducer(), *_sign_transducers()]
 
 
 def find_spans(text: str, cascade: Sequence[Transducer]) -> list[tuple[Span, bool]]:
