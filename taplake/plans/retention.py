@@ -66,7 +66,8 @@ def _verify(copy: Lake, feed: Feed, days: list[date]) -> None:
 
 
 def _archive_copy(copy: Lake, feed: Feed, cutoff: date) -> list[date]:
-    days = distinct_dates(copy.read(feed.bronze.as_stored).where(F.col("snapshot_date") < cutoff))
+    is_expired = F.col("snapshot_date") < F.lit(cutoff.isoformat()).cast("date")
+    days = distinct_dates(copy.read(feed.bronze).where(is_expired))
     if days:
         records = copy.read_days(feed.bronze, days).select("snapshot_date", _digest(), "payload")
         known = copy.read_or_empty(archived_payloads(feed))
