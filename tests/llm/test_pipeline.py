@@ -34,7 +34,7 @@ def test_every_planted_fault_is_caught_and_clean_documents_are_untouched(spark,
 @pytest.mark.parametrize(
     "name, kept",
     [
-        ("quality_rules", 6),
+        ("quality_rules", 8),
         ("simhash_near_dedup", 10),
         ("benchmark_decontamination", 16),
         ("pii_redaction", 16),
