@@ -2,12 +2,12 @@
 
 Prose in a language has typical shares of character classes and of its commonest words. Symbol
 spam, shouting, menus and keyword lists do not. A document's two histograms are compared with
-those of the nearest language by Jensen-Shannon distance. All of it is column expressions over
-one row, so judging a corpus takes one scan and no shuffle.
+those of the nearest language by Jensen-Shannon distance. All of it is column expressions: one
+scan counts the corpus's words, another measures each document, and no text is shuffled.
 """
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.binding import constant, let
+from taplake.llm.corpus import identity, same_document
 from taplake.operators.skew import top_k
+from taplake.workspace import materialize, stage
 
 LOWER_CASE = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 CAPITALS = r"[\p{Lu}\p{Lt}]"
@@ -27,6 +29,9 @@ WINDOW_WORDS = 8
 _MASS_COPY_SHARE = 0.001
 # Chance gives a sample of n words a squared distance of up to about this much, divided by n.
 _WORD_BIN_NOISE, _CLASS_NOISE = 0.5, 1.5
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_DISTANCES = ("nearest_lang", "class_distance", "word_distance")
+_COPIES = "array<struct<text_hash: long, count: long>>"
 _REFERENCES = """array<struct<
     lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>
 >>"""
@@ -58,14 +63,14 @@ class Limits:
     min_words_for_words: int = 50
 
 
-def _spaced(text: Column | str) -> Column:
-    """The words of a text with one space between them; only untidy text needs a pattern."""
+def _on_one_line(text: Column | str) -> Column:
+    return F.replace(text, F.lit("\n"), F.lit(" "))
 
-    def squeezed(line: Column) -> Column:
-        untidy = F.greatest(*map(line.contains, ("  ", "\t", "\r", "\v", "\f")))
-        return F.when(untidy, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line)
 
-    return F.trim(let(F.replace(text, F.lit("\n"), F.lit(" ")), squeezed))
+def _spaced(line: Column) -> Column:
+    """The words of a line with one space between them; only untidy text needs a pattern."""
+    untidy = F.greatest(*map(line.contains, ("  ", "\t", "\r", "\v", "\f")))
+    return F.trim(F.when(untidy, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line))
 
 
 def _words(spaced: Column) -> Column:
@@ -157,17 +162,6 @@ def _repeated_words(words: Column) -> Column:
     return F.when(all_differ, 0).otherwise(exact)
 
 
-def _counts(text: Column, spaced: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return F.struct(
-        _size(words).alias("n_words"),
-        (F.length(spaced) - F.greatest(_size(words) - 1, F.lit(0))).alias("word_chars"),
-        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
-        let(lines, _surplus).alias("n_dup_lines"),
-        _repeated_words(words).alias("n_repeat_words"),
-    )
-
-
 def jensen_shannon(left: Column, right: Column) -> Column:
     """The distance, from 0 to 1, between two arrays of shares that each add up to 1."""
 
@@ -191,36 +185,50 @@ def _histogram(ordered: Column) -> Column:
     return let(F.array_compact(F.transform(ordered, if_last)), lengths)
 
 
-def _nearest(spaced: Column, words: Column, references: Sequence[Reference]) -> Column:
-    """The two distances to the language for which their sum is least; null without words."""
-    listed = sorted({word for reference in references for word in reference.words})
+def _measure(text: Column | str, vocabulary: Collection[str]) -> Column:
+    """All that is read from a text: its ``_COUNTS``, ``class_shares`` and ``common`` words."""
+    text = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+    def measures(spaced: Column, words: Column) -> Column:
+        spaces = F.greatest(F.size(words) - 1, F.lit(0))
+        common = F.sort_array(F.filter(words, lambda word: word.isin(sorted(vocabulary))))
+        return F.struct(
+            _size(words).alias("n_words"),
+            (F.length(spaced) - spaces).cast("bigint").alias("word_chars"),
+            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+            let(lines, _surplus).alias("n_dup_lines"),
+            _repeated_words(words).alias("n_repeat_words"),
+            F.when(spaced != "", let(_class_counts(spaced, spaces), _shares)).alias("class_shares"),
+            let(common, _histogram).alias("common"),
+        )
+
+    tidy = let(_on_one_line(text), _spaced)
+    return let(tidy, lambda spaced: let(_words(spaced), lambda words: measures(spaced, words)))
+
 
-    def with_all_others(uses: Column) -> Column:
-        return F.array_append(uses, _size(words) - _sum(uses).cast("bigint"))
+def _nearest(measured: Column, references: Sequence[Reference]) -> Column:
+    """The two distances to the language for which their sum is least; null without words."""
+    n_words, common = measured["n_words"], measured["common"]
 
-    def distances(class_shares: Column, common: Column, reference: Column) -> Column:
-        uses = F.transform(reference["words"], lambda word: F.coalesce(common[word], F.lit(0)))
-        shares = let(let(uses, with_all_others), _shares)
+    def distances(reference: Column) -> Column:
+        shares = F.transform(
+            reference["words"], lambda word: F.nvl(common[word], F.lit(0)) / n_words
+        )
+        with_others = let(shares, lambda found: F.array_append(found, F.abs(1 - _sum(found))))
+        classes = jensen_shannon(measured["class_shares"], reference["class_shares"])
         return F.struct(
-            jensen_shannon(class_shares, reference["class_shares"]).alias("class_distance"),
-            jensen_shannon(shares, reference["word_shares"]).alias("word_distance"),
+            classes.alias("class_distance"),
+            jensen_shannon(with_others, reference["word_shares"]).alias("word_distance"),
             reference["lang"].alias("nearest_lang"),
         )
 
-    def least(class_shares: Column, common: Column) -> Column:
-        table = constant([asdict(reference) for reference in references], _REFERENCES)
-        found = F.transform(table, lambda reference: distances(class_shares, common, reference))
-        ranked = F.transform(
-            found, lambda d: F.struct(d.class_distance + d.word_distance, d.alias("d"))
-        )
-        return F.array_min(ranked)["d"]
+    def ranked(found: Column) -> Column:
+        return F.struct(found["class_distance"] + found["word_distance"], found.alias("found"))
 
-    common_words = let(F.sort_array(F.filter(words, lambda word: word.isin(listed))), _histogram)
-    nearest = let(
-        let(_class_counts(spaced, F.size(words) - 1), _shares),
-        lambda class_shares: let(common_words, lambda common: least(class_shares, common)),
-    )
-    return F.when(F.size(words) > 0, nearest)
+    table = constant([asdict(reference) for reference in references], _REFERENCES)
+    least = F.array_min(F.transform(F.transform(table, distances), ranked))
+    return F.when(n_words > 0, least["found"])
 
 
 def _too_far(distance: Column, n_words: Column, limit: float, guard: int, noise: float) -> Column:
@@ -228,6 +236,30 @@ def _too_far(distance: Column, n_words: Column, limit: float, guard: int, noise:
     return (n_words >= guard) & F.coalesce(distance * distance > allowed, F.lit(False))
 
 
+def _judge(
+    measured: Column, lang: Column, references: Sequence[Reference], limits: Limits
+) -> Column:
+    word_bins = 1 + max((len(reference.words) for reference in references), default=0)
+    word_test = limits.max_word_distance, limits.min_words_for_words, _WORD_BIN_NOISE * word_bins
+    class_test = limits.max_class_distance, limits.min_words_for_classes, _CLASS_NOISE
+    comparable = lang.isNull() | lang.isin([reference.lang for reference in references])
+    n_words = measured["n_words"]
+    repetitive = 100 * measured["n_repeat_words"] > limits.max_repeat_percent * n_words
+    base_failed = (n_words < limits.min_words) | repetitive
+
+    def verdict(nearest: Column) -> Column:
+        odd_classes = _too_far(nearest["class_distance"], n_words, *class_test)
+        odd_words = _too_far(nearest["word_distance"], n_words, *word_test)
+        return F.struct(
+            *(measured[name].alias(name) for name in _COUNTS),
+            base_failed.alias("base_failed"),
+            (~base_failed & ~(comparable & (odd_classes | odd_words))).alias("kept"),
+            *(nearest[name].alias(name) for name in _DISTANCES),
+        )
+
+    return let(_nearest(measured, references), verdict)
+
+
 def assess(
     text: Column | str,
     references: Sequence[Reference],
@@ -245,120 +277,105 @@ def assess(
     references, and to a text whose declared ``lang``, if given and not null, has none. Each row
     is judged alone, so ids, repeated rows and other columns play no part.
     """
-    word_bins = 1 + max((len(reference.words) for reference in references), default=0)
-    word_test = limits.max_word_distance, limits.min_words_for_words, _WORD_BIN_NOISE * word_bins
-    class_test = limits.max_class_distance, limits.min_words_for_classes, _CLASS_NOISE
-    known = [reference.lang for reference in references]
-    comparable = F.lit(True) if lang is None else lang.isNull() | lang.isin(known)
-
-    def verdict(measured: Column) -> Column:
-        counts, nearest = measured["counts"], measured["nearest"]
-        n_words = counts["n_words"]
-        repetitive = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * n_words
-        base_failed = (n_words < limits.min_words) | repetitive
-        odd_classes = _too_far(nearest["class_distance"], n_words, *class_test)
-        odd_words = _too_far(nearest["word_distance"], n_words, *word_test)
-        counted = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        compared = ("nearest_lang", "class_distance", "word_distance")
-        return F.struct(
-            *(counts[name].alias(name) for name in counted),
-            base_failed.alias("base_failed"),
-            (~base_failed & ~(comparable & (odd_classes | odd_words))).alias("kept"),
-            *(nearest[name].alias(name) for name in compared),
-        )
-
-    def measure(spaced: Column) -> Column:
-        return let(
-            _words(spaced),
-            lambda words: F.struct(
-                _counts(text, spaced, words).alias("counts"),
-                _nearest(spaced, words, references).alias("nearest"),
-            ),
-        )
-
-    text = F.coalesce(text, F.lit(""))
-    return let(let(_spaced(text), measure), verdict)
+    lang = F.lit(None).cast("string") if lang is None else lang
+    measures = _measure(text, {word for reference in references for word in reference.words})
+    return let(measures, lambda measured: _judge(measured, lang, references, limits))
 
 
 def _weighted(docs: DataFrame) -> DataFrame:
-    """Labelled texts with a ``weight``, by which a mass of copies counts as one document."""
-    rows = docs.select("lang", "text", F.xxhash64("text").alias("digest")).dropna()
+    """The texts with a ``weight``, by which a mass of copies counts as one document."""
+    rows = docs.select(*identity(), "lang", "text")
     # Fewer than 1,000 texts can each hold over a thousandth of the rows.
     mass = max(1, _MASS_COPY_SHARE * docs.count())
-    copied = rows.groupBy("digest").count().where(F.col("count") > mass).collect()
-    listed = constant([row.asDict() for row in copied], "array<struct<digest: long, count: long>>")
+    copied = rows.groupBy("text_hash").count().where(F.col("count") > mass)
+    listed = constant([row.asDict() for row in copied.collect()], _COPIES)
     copies = docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
-    weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
-    return rows.join(F.broadcast(copies), "digest", "left").select("lang", "text", weight)
+    joined = rows.join(F.broadcast(copies), "text_hash", "left")
+    return joined.withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
 
 
-def _median_class_shares(rows: DataFrame) -> DataFrame:
-    """Per language, each class's median share in thousandths; junk would shift a mean."""
+def _common_words(rows: DataFrame, size: int) -> dict[str, dict[str, float]]:
+    """Per language, the uses of its most frequent words."""
+    uses = (
+        rows.where(F.col("lang").isNotNull())
+        .withColumn("line", _on_one_line("text"))
+        .select("lang", "weight", F.explode(_words(_spaced(F.col("line")))).alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.rint(F.sum("weight")).alias("uses"))
+    )
+    letters = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
+    leading = top_k(uses, ["lang"], [letters.desc(), F.desc("uses"), "word"], size)
+    in_order = F.sort_array(F.collect_list(F.when(letters, F.struct("rank", "word", "uses"))))
+    languages = leading.groupBy("lang").agg(in_order).orderBy("lang").take(MAX_LANGUAGES + 1)
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
+    return {lang: {entry.word: entry.uses for entry in entries} for lang, entries in languages}
 
-    def class_shares(spaced: Column) -> Column:
-        spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
-        return F.when(spaced != "", let(_class_counts(spaced, spaces), _shares))
 
-    shares = let(_spaced("text"), class_shares)
+def _typical_documents(measured: DataFrame) -> DataFrame:
+    """Per language, its ``words`` and each class's median share; junk would shift a mean."""
+    shares = F.posexplode("measured.class_shares").alias("class", "share")
     histogram = (
-        rows.select("lang", "weight", F.posexplode(shares).alias("class", "share"))
+        measured.where(F.col("lang").isNotNull())
+        .select("lang", "weight", "measured.n_words", shares)
         .groupBy("lang", "class", F.round(1000 * F.col("share")).alias("share"))
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.sum(F.expr("weight * n_words")).alias("words"))
     )
     of_class = Window.partitionBy("lang", "class")
     reached = F.sum("weight").over(of_class.orderBy("share"))
+    upper_half = F.when(2 * reached >= F.sum("weight").over(of_class), F.col("share"))
     medians = (
-        histogram.withColumn("upper_half", 2 * reached >= F.sum("weight").over(of_class))
-        .where("upper_half")
+        histogram.withColumn("upper_half", upper_half)
         .groupBy("lang", "class")
-        .agg(F.min("share").alias("share"))
+        .agg(F.min("upper_half").alias("share"), F.sum("words").alias("words"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("class", "share")))
-    return medians.groupBy("lang").agg(in_order["share"].alias("classes"))
+    return medians.groupBy("lang").agg(F.max("words").alias("words"), in_order["share"])
 
 
-def learn_references(
-    docs: DataFrame, common_words: int = COMMON_WORDS, min_words: int = MIN_REFERENCE_WORDS
-) -> list[Reference]:
+def _profile(docs: DataFrame, common_words: int) -> tuple[DataFrame, list[Reference]]:
+    """Measure every document once, and learn the references from those measurements."""
+    rows = _weighted(docs)
+    common = _common_words(rows, common_words)
+    measures = _measure("text", set().union(*common.values())).alias("measured")
+    measured = materialize(rows.select("doc_id", "text_hash", "lang", "weight", measures))
+    references = []
+    for lang, words, classes in sorted(_typical_documents(measured).collect()):
+        if words >= MIN_REFERENCE_WORDS:
+            class_shares = [share / sum(classes) if share else 0 for share in classes]
+            shares = [uses / words for uses in common[lang].values()]
+            shares.append(abs(1 - sum(shares)))
+            references.append(Reference(lang, class_shares, list(common[lang]), shares))
+    return measured, references
+
+
+def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> list[Reference]:
     """Count the character classes and words of all documents, per ``lang``.
 
     The common words are the most frequent that consist of letters, as written; ties go to the
-    word that sorts first. A null language, and one with fewer than ``min_words`` words, gets no
-    reference. More than ``MAX_LANGUAGES`` references raise ``ValueError``.
+    word that sorts first. A null language, and one with under ``MIN_REFERENCE_WORDS`` words, gets
+    no reference. More than ``MAX_LANGUAGES`` languages raise ``ValueError``.
     """
-    rows = _weighted(docs)
-    uses = (
-        rows.select("lang", "weight", F.explode(F.split(_spaced("text"), " ")).alias("word"))
-        .where(F.col("word") != "")
-        .groupBy("lang", "word")
-        .agg(F.round(F.sum("weight"), 6).alias("uses"))
-    )
-    letters = F.col("word").rlike(r"^[\p{L}\p{M}]+$")
-    leading = top_k(uses, ["lang"], [letters.desc(), F.desc("uses"), "word"], common_words)
-    common = F.sort_array(F.collect_list(F.when(letters, F.struct("rank", "word", "uses"))))
-    languages = (
-        uses.groupBy("lang")
-        .agg(F.sum("uses").alias("total"))
-        .where(F.col("total") >= min_words)
-        .join(leading.groupBy("lang").agg(common.alias("common")), "lang")
-        .join(_median_class_shares(rows), "lang")
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
-    )
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
+    return _profile(docs, common_words)[1]
 
-    references = []
-    for lang, total, common, classes in languages:
-        shares = [entry.uses / total for entry in common]
-        class_shares = [share / max(sum(classes), 1) for share in classes]
-        words = [entry.word for entry in common]
-        references.append(Reference(lang, class_shares, words, [*shares, max(0, 1 - sum(shares))]))
-    return references
+
+def assess_corpus(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Each row's ``doc_id`` and ``text_hash``, and ``assess`` by the corpus's own references."""
+    measured, references = _profile(docs, COMMON_WORDS)
+    verdict = _judge(F.col("measured"), F.col("lang"), references, limits)
+    return measured.select("doc_id", "text_hash", F.inline(F.array(verdict)))
 
 
 def keep_good(
-    docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()
+    docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()
 ) -> DataFrame:
-    """The rows, with all their columns, that ``assess`` keeps; no rows give no rows."""
-    return docs.where(assess("text", references, limits, F.col("lang"))["kept"])
+    """The rows, with all their columns, that ``assess`` keeps; no rows give no rows.
+
+    Unless references are given, those of the corpus itself apply; of rows equal in id and text,
+    all then go if one is rejected.
+    """
+    if references is not None:
+        return docs.where(assess("text", references, limits, F.col("lang"))["kept"])
+    verdicts = assess_corpus(docs, limits)
+    rejected = stage(verdicts.where("NOT kept").select("doc_id", "text_hash"), "low-quality")
+    return docs.join(rejected, same_document(docs, rejected), "left_anti")

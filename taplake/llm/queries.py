@@ -112,6 +112,4 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document's repetition and its distance from the corpus's languages."""
-    docs = corpus.documents(spark, data_dir)
-    assessed = quality.assess("text", quality.learn_references(docs), lang=F.col("lang"))
-    return docs.select("doc_id", F.inline(F.array(assessed)))
+    return quality.assess_corpus(corpus.documents(spark, data_dir)).drop("text_hash")

@@ -91,14 +91,14 @@ def test_a_language_too_rare_for_a_reference_is_not_junk(spark, references):
 
 def test_a_mass_of_copies_does_not_become_the_reference(spark):
     docs = documents(spark, CLEAN + [(n, prose(1, 300).upper(), "en") for n in range(200)])
-    assert quality.keep_good(docs, quality.learn_references(docs)).count() == len(CLEAN)
+    assert quality.keep_good(docs).count() == len(CLEAN)
 
 
 def test_awkward_rows_and_extra_columns(spark, references):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     assert [reference.lang for reference in quality.learn_references(docs)] == ["en"]
     good = [awkward_rows()[n] for n in (*range(5, 12), 13)]
-    for known in (references, []):
+    for known in (references, [], None):
         kept = quality.keep_good(docs, known)
         assert kept.columns == docs.columns
         assert ordered(kept.select("doc_id", "text", "lang").collect()) == ordered(good)
@@ -106,7 +106,7 @@ def test_awkward_rows_and_extra_columns(spark, references):
 
 def test_no_rows(spark):
     nothing = documents(spark, [])
-    assert quality.keep_good(nothing, quality.learn_references(nothing)).collect() == []
+    assert quality.keep_good(nothing).collect() == []
 
 
 def test_the_query_agrees_with_the_labels(spark, medium_tables):
