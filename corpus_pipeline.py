@@ -14,7 +14,7 @@ from taplake.workspace import stage
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, short, repetitive or unlike every language."""
-    return quality.keep_good(docs, quality.learn_references(docs))
+    return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
