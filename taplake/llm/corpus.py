@@ -37,3 +37,14 @@ def same_document(docs: DataFrame, findings: DataFrame) -> Column:
     """The condition that joins documents to stored findings that carry their ``identity``."""
     same_text = F.xxhash64(docs["text"]) == findings["text_hash"]
     return docs["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
+
+
+def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """At most ``size`` rows for each label, chosen by the hash in their column ``draw``.
+
+    Rows are dealt to that many slots, and the lowest draw wins each. Unlike a top-k per label,
+    this sends no task more rows for a label being common.
+    """
+    slots = rows.groupBy(label, F.pmod("draw", F.lit(size)))
+    winner = F.min(F.struct("draw", F.struct("*").alias("row")))["row"]
+    return slots.agg(winner.alias("row")).select("row.*")

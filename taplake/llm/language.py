@@ -26,8 +26,8 @@ from taplake.llm.arrays import (
     portions,
     ranges,
 )
-from taplake.llm.corpus import sound_text
-from taplake.operators.skew import spread, top_k
+from taplake.llm.corpus import sample_per_label, sound_text
+from taplake.operators.skew import spread
 from taplake.workspace import materialize
 
 UNDETERMINED = "und"
@@ -211,9 +211,9 @@ def train(
 ) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of a bounded sample; None if no row has both.
 
-    The sample holds ``examples_per_language`` documents of each language, chosen by hash, and of
-    each a stretch of ``example_chars`` characters from a random place. Rows with a null ``lang``
-    or without a letter teach nothing. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
+    The sample holds up to ``examples_per_language`` documents of each language, chosen by hash,
+    and of each a stretch of ``example_chars`` characters from a random place. Rows with a null
+    ``lang`` or without a letter teach nothing. Over ``MAX_LANGUAGES`` labels raise ``ValueError``.
     """
     labelled = docs.select(
         "lang", sound_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw")
@@ -223,8 +223,8 @@ def train(
         "text", F.substring("text", start.cast("int"), example_chars)
     )
     usable = stretches.where(F.col("text").rlike(r"\p{L}"))
-    sample = materialize(top_k(usable, ["lang"], ["draw"], examples_per_language))
-    if sample.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
+    sample = materialize(sample_per_label(usable, "lang", examples_per_language))
+    if sample.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
     examples = sorted(sample.select("draw", "lang", "text").collect())
     if not examples:
