@@ -11,11 +11,12 @@ recompute whatever a lost executor held.
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from taplake.llm.arrays import byte_view, changes, lists_at, offsets_of, strings_at
@@ -25,10 +26,38 @@ from taplake.workspace import materialize, stage
 ADDRESS = "block int, bucket int"
 STRINGS = "struct<data: binary, lengths: binary>"
 _ROW_BYTES = 16
+_TASK_BYTES, _MAX_TASKS = 16 << 20, 50_000
 
+Step = Callable[..., pa.Table]
 
-def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Return the ``block``, ``doc_id`` and ``text`` of each document, and the number of blocks.
+
+@dataclass(frozen=True)
+class Layout:
+    """The ``count`` of both blocks and buckets, which are dealt in turn to so many ``tasks``."""
+
+    count: int
+    tasks: int
+
+    def _grouped(self, rows: DataFrame, column: str) -> GroupedData:
+        return rows.repartitionById(self.tasks, F.col(column)).groupBy(column)
+
+    def per_block(
+        self, rows: DataFrame, step: Step, schema: str, replied: DataFrame | None = None
+    ) -> DataFrame:
+        """Run a step on the rows of each block, and on the replies to it if any are given."""
+        grouped = self._grouped(rows, "block")
+        if replied is None:
+            return grouped.applyInArrow(lambda block: step(block), schema)
+        both = grouped.cogroup(self._grouped(replied, "block"))
+        return both.applyInArrow(lambda block, its_replies: step(block, its_replies), schema)
+
+    def per_bucket(self, asked: DataFrame, step: Step, schema: str) -> DataFrame:
+        """Run a step on the requests to each bucket."""
+        return self._grouped(asked, "bucket").applyInArrow(lambda bucket: step(bucket), schema)
+
+
+def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, Layout]:
+    """Return the ``block``, ``doc_id`` and ``text`` of each document, and the blocks' layout.
 
     Copies of a text share a block, unless they would fill much of it; then their ids spread them.
     On a very large corpus, blocks grow with the square root of its size, so that one entry from
@@ -43,28 +72,16 @@ def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     )
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     block_bytes = max(block_bytes, math.sqrt(total * _ROW_BYTES))
-    count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(math.ceil(total / _TASK_BYTES), _MAX_TASKS))
+    count = tasks * max(1, math.ceil(total / block_bytes / tasks))
 
     is_heavy = (F.col("copies") > 1) & (F.col("bytes") > block_bytes / 4)
     heavy = stage(sizes.where(is_heavy).select("text_hash", "copies"), "heavy-texts")
     salt = F.when(F.col("copies").isNotNull(), F.col("doc_id"))
     block = F.pmod(F.xxhash64("text_hash", salt), F.lit(count)).cast("int").alias("block")
-    return rows.join(heavy, "text_hash", "left").select(block, "doc_id", "text"), count
-
-
-def per_block(
-    rows: DataFrame, step: Callable[..., pa.Table], schema: str, replied: DataFrame | None = None
-) -> DataFrame:
-    """Run a step on the rows of each block, and on the replies to that block if any are given."""
-    if replied is None:
-        return rows.groupBy("block").applyInArrow(lambda block: step(block), schema)
-    both = rows.groupBy("block").cogroup(replied.groupBy("block"))
-    return both.applyInArrow(lambda block, its_replies: step(block, its_replies), schema)
-
-
-def per_bucket(asked: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run a step on the requests to each bucket."""
-    return asked.groupBy("bucket").applyInArrow(lambda bucket: step(bucket), schema)
+    salted = rows.join(heavy, "text_hash", "left")
+    return salted.select(block, "doc_id", "text"), Layout(count, tasks)
 
 
 def in_order(block: pa.Table) -> tuple[pa.Array, pa.Array]:

@@ -148,13 +148,13 @@ def encode(
     before, after = [model.begin_id] * add_begin, [model.end_id] * add_end
     if min(before + after, default=0) < 0:
         raise ValueError("the model has no such begin or end id")
-    rows, count = blocks.in_blocks(docs, block_bytes)
-    encoder = _Encoder(model, count, with_decoded)
+    rows, layout = blocks.in_blocks(docs, block_bytes)
+    encoder = _Encoder(model, layout.count, with_decoded)
     rows = rows.withColumn("text", F.arrow_udf(encoder.mark, "binary")("text"))
-    chunks = blocks.per_block(rows, encoder.send_chunks, _CHUNKS)
-    segmented = blocks.per_bucket(chunks, encoder.segment, _SEGMENTED)
+    chunks = layout.per_block(rows, encoder.send_chunks, _CHUNKS)
+    segmented = layout.per_bucket(chunks, encoder.segment, _SEGMENTED)
     schema = "doc_id bigint, ids array<int>" + ", decoded string" * with_decoded
-    joined = blocks.per_block(rows, encoder.join_ids, schema, segmented)
+    joined = layout.per_block(rows, encoder.join_ids, schema, segmented)
     before, after = (F.lit(ids).cast("array<int>") for ids in (before, after))
     return joined.withColumn("ids", F.concat(before, "ids", after))
 

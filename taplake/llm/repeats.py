@@ -266,12 +266,12 @@ def remove_repeats(
     after all others. Rows with the same id never remove anything from each other, so repeated
     rows get equal results. Other columns are ignored, and no rows give no rows.
     """
-    rows, count = blocks.in_blocks(docs, block_bytes)
-    search = _Search(min_bytes, count, max_anchor_passages)
+    rows, layout = blocks.in_blocks(docs, block_bytes)
+    search = _Search(min_bytes, layout.count, max_anchor_passages)
     rows = rows.withColumn("text", F.col("text").cast("binary"))
-    anchors = blocks.per_block(rows, search.send_anchors, _ANCHORS)
-    verdicts = blocks.per_bucket(anchors, search.count_anchors, _VERDICTS)
-    passages = blocks.per_block(rows, search.send_passages, _PASSAGES, verdicts)
-    matches = blocks.per_bucket(passages, search.match_passages, _MATCHES)
+    anchors = layout.per_block(rows, search.send_anchors, _ANCHORS)
+    verdicts = layout.per_bucket(anchors, search.count_anchors, _VERDICTS)
+    passages = layout.per_block(rows, search.send_passages, _PASSAGES, verdicts)
+    matches = layout.per_bucket(passages, search.match_passages, _MATCHES)
     replied = verdicts.unionByName(matches, allowMissingColumns=True)
-    return blocks.per_block(rows, search.remove_matches, _RESULT, replied)
+    return layout.per_block(rows, search.remove_matches, _RESULT, replied)
