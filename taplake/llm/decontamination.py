@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from taplake.llm.arrays import byte_lengths, code_points, gram_hashes, offsets_of, portions, ranges
 from taplake.llm.corpus import identity, same_document, sound_text
-from taplake.operators.skew import spread
 from taplake.workspace import stage
 
 BLOCK_CHARS = 4 << 20
@@ -212,7 +211,7 @@ def find_leaks(
     A null id is reported like any other, and repeated rows once. Other columns are ignored, and
     an empty table on either side gives no rows.
     """
-    texts = spread(docs.select(*identity(), sound_text().alias("text")))
+    texts = docs.select(*identity(), sound_text().alias("text"))
 
     def windows_of(items: list[Row]) -> DataFrame:
         index = docs.sparkSession.sparkContext.broadcast(_GramIndex(items, tolerance))

@@ -27,7 +27,6 @@ from taplake.llm.arrays import (
     ranges,
 )
 from taplake.llm.corpus import sample_per_label, sound_text
-from taplake.operators.skew import spread
 from taplake.workspace import materialize
 
 UNDETERMINED = "und"
@@ -253,5 +252,5 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             return pa.concat_arrays([shared.value.label(texts[part]) for part in parts])
 
         result = F.arrow_udf(label, _RESULT)(sound_text())
-    labelled = spread(docs.select("doc_id", "text")).select("doc_id", result.alias("result"))
+    labelled = docs.select("doc_id", result.alias("result"))
     return labelled.select("doc_id", "result.*").withColumnRenamed("lang", "lang_pred")

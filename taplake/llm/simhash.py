@@ -27,7 +27,7 @@ from taplake.functions.binding import constant
 from taplake.llm.arrays import offsets_of, portions
 from taplake.llm.corpus import identity, same_document
 from taplake.operators.components import lowest_connected, with_component
-from taplake.operators.skew import attach, spread, with_totals
+from taplake.operators.skew import attach, with_totals
 from taplake.workspace import materialize, stage
 
 MAX_BUCKET = 1024
@@ -154,10 +154,8 @@ def near_duplicate_groups(
     """
     if max_bucket < 2 ** (max_distance + 1):
         raise ValueError(f"buckets cannot be split below {2 ** (max_distance + 1)} members")
-    texts = spread(docs.select("doc_id", "text"))
-    rows = materialize(
-        texts.select(*identity(), fingerprint("text", shingle_words).alias("fingerprint"))
-    )
+    bits = fingerprint("text", shingle_words).alias("fingerprint")
+    rows = materialize(docs.select(*identity(), bits))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("lowest")))
     linked = with_component(distinct, "fingerprint", near_links(distinct, max_distance, max_bucket))
