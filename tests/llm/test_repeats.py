@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from taplake.llm import corpus, queries
+from taplake.llm import blocks, corpus, queries
 from taplake.llm.repeats import remove_repeats
 from taplake.llm.run_index import RunIndex
 from tests.llm.samples import awkward_rows, documents, ordered, prose, with_clashing_columns
@@ -80,6 +80,15 @@ def test_a_match_needs_the_full_length_and_stays_inside_documents(spark):
     assert spans == [[], [], [], [(1, 101)]]
 
 
+def test_a_text_that_fills_a_third_of_the_corpus_is_spread_and_removed(spark):
+    rows = [(n, prose(n if n % 3 else 0, 30)) for n in range(5, 605)]
+    docs = documents(spark, rows)
+    in_blocks, layout = blocks.in_blocks(docs, 8000)
+    sizes = dict(in_blocks.groupBy("block").count().collect())
+    assert max(sizes.values()) < 2 * len(rows) / layout.count
+    assert removed(docs, 50, 8000) == ordered(by_brute_force(rows, 50))
+
+
 def test_awkward_rows_and_extra_columns(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     assert removed(docs) == ordered(by_brute_force(awkward_rows(), 50))

@@ -2,12 +2,13 @@
 
 from collections import Counter
 from math import comb
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taplake.llm import sharding
+from taplake.llm import corpus, queries, sharding
 from tests.llm.samples import awkward_rows, documents, ordered, with_clashing_columns
 
 
@@ -70,3 +71,13 @@ def test_awkward_rows_and_extra_columns_reach_the_files(spark, tmp_path):
 
 def test_no_rows(spark):
     assert sharding.shuffle_into_shards(documents(spark, []), 3).collect() == []
+
+
+def test_the_query_places_every_document_once(spark, small_tables):
+    rows = queries.shuffled_shards(spark, small_tables).collect()
+    texts = {
+        d.doc_id: (d.text or "").encode() for d in corpus.documents(spark, small_tables).collect()
+    }
+    expected = [(doc_id, len(text) + 16, crc32(text), "rows") for doc_id, text in texts.items()]
+    assert ordered(row[:4] for row in rows) == ordered(expected)
+    assert_gapless([(row.shard, row.slot) for row in rows], len(texts), 40)
