@@ -2,8 +2,8 @@
 
 Prose in a language has typical shares of character classes and of its commonest words. Symbol
 spam, shouting, menus and keyword lists do not. A document's two histograms are compared with
-those of the nearest language by Jensen-Shannon distance. All of it is column expressions: one
-scan counts the corpus's words, another measures each document, and no text is shuffled.
+those of the nearest language by Jensen-Shannon distance. All of it is column expressions, and no
+text is shuffled.
 """
 
 import string
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.binding import constant, let
-from taplake.llm.corpus import identity, same_document
+from taplake.llm.corpus import identity
 from taplake.operators.skew import top_k
-from taplake.workspace import materialize, stage
+from taplake.workspace import materialize
 
 LOWER_CASE = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 CAPITALS = r"[\p{Lu}\p{Lt}]"
@@ -118,6 +118,10 @@ def _shares(counts: Column) -> Column:
     return let(_sum(counts), lambda total: F.transform(counts, lambda count: count / total))
 
 
+def _class_shares(spaced: Column, spaces: Column) -> Column:
+    return F.when(spaced != "", let(_class_counts(spaced, spaces), _shares)).alias("class_shares")
+
+
 def _surplus(values: Column) -> Column:
     return _size(values) - _size(F.array_distinct(values))
 
@@ -199,7 +203,7 @@ def _measure(text: Column | str, vocabulary: Collection[str]) -> Column:
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
             let(lines, _surplus).alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            F.when(spaced != "", let(_class_counts(spaced, spaces), _shares)).alias("class_shares"),
+            _class_shares(spaced, spaces),
             let(common, _histogram).alias("common"),
         )
 
@@ -333,12 +337,7 @@ def _typical_documents(measured: DataFrame) -> DataFrame:
     return medians.groupBy("lang").agg(F.max("words").alias("words"), in_order["share"])
 
 
-def _profile(docs: DataFrame, common_words: int) -> tuple[DataFrame, list[Reference]]:
-    """Measure every document once, and learn the references from those measurements."""
-    rows = _weighted(docs)
-    common = _common_words(rows, common_words)
-    measures = _measure("text", set().union(*common.values())).alias("measured")
-    measured = materialize(rows.select("doc_id", "text_hash", "lang", "weight", measures))
+def _references(common: dict[str, dict[str, float]], measured: DataFrame) -> list[Reference]:
     references = []
     for lang, words, classes in sorted(_typical_documents(measured).collect()):
         if words >= MIN_REFERENCE_WORDS:
@@ -346,7 +345,7 @@ def _profile(docs: DataFrame, common_words: int) -> tuple[DataFrame, list[Refere
             shares = [uses / words for uses in common[lang].values()]
             shares.append(abs(1 - sum(shares)))
             references.append(Reference(lang, class_shares, list(common[lang]), shares))
-    return measured, references
+    return references
 
 
 def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> list[Reference]:
@@ -356,14 +355,26 @@ def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> list[
     word that sorts first. A null language, and one with under ``MIN_REFERENCE_WORDS`` words, gets
     no reference. More than ``MAX_LANGUAGES`` languages raise ``ValueError``.
     """
-    return _profile(docs, common_words)[1]
+
+    def outline(spaced: Column) -> Column:
+        spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+        return let(spaces, lambda n: F.struct((n + 1).alias("n_words"), _class_shares(spaced, n)))
+
+    rows, tidy = _weighted(docs), let(_on_one_line("text"), _spaced)
+    measured = rows.select(
+        "lang", "weight", F.explode(F.array(let(tidy, outline))).alias("measured")
+    )
+    return _references(_common_words(rows, common_words), measured)
 
 
 def assess_corpus(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Each row's ``doc_id`` and ``text_hash``, and ``assess`` by the corpus's own references."""
-    measured, references = _profile(docs, COMMON_WORDS)
-    verdict = _judge(F.col("measured"), F.col("lang"), references, limits)
-    return measured.select("doc_id", "text_hash", F.inline(F.array(verdict)))
+    """Each row's ``doc_id`` and ``assess`` by the corpus's own references, measuring it once."""
+    rows = _weighted(docs)
+    common = _common_words(rows, COMMON_WORDS)
+    measures = _measure("text", set().union(*common.values())).alias("measured")
+    measured = materialize(rows.select("doc_id", "lang", "weight", measures))
+    verdict = _judge(F.col("measured"), F.col("lang"), _references(common, measured), limits)
+    return measured.select("doc_id", F.inline(F.array(verdict)))
 
 
 def keep_good(
@@ -371,11 +382,7 @@ def keep_good(
 ) -> DataFrame:
     """The rows, with all their columns, that ``assess`` keeps; no rows give no rows.
 
-    Unless references are given, those of the corpus itself apply; of rows equal in id and text,
-    all then go if one is rejected.
+    Unless references are given, they are learned from the same documents.
     """
-    if references is not None:
-        return docs.where(assess("text", references, limits, F.col("lang"))["kept"])
-    verdicts = assess_corpus(docs, limits)
-    rejected = stage(verdicts.where("NOT kept").select("doc_id", "text_hash"), "low-quality")
-    return docs.join(rejected, same_document(docs, rejected), "left_anti")
+    references = learn_references(docs) if references is None else references
+    return docs.where(assess("text", references, limits, F.col("lang"))["kept"])
