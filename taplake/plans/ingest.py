@@ -46,13 +46,18 @@ def _feeds_per_date(blocks: DataFrame) -> DataFrame:
     )
 
 
+def summarize_log(pages: DataFrame) -> DataFrame:
+    """The log's ``page_blocks``, stored so that its responses are classified only once."""
+    return materialize(paging.page_blocks(paging.classify_pages(pages)))
+
+
 def ingest_pages(lake: Lake, feed: Feed, pages: DataFrame) -> list[date]:
     """Store each feed's last successful attempt of every date in the log; return those dates.
 
     A feed without a successful attempt stores nothing, which is logged, and a date without any
     keeps the snapshot it had.
     """
-    blocks = materialize(paging.page_blocks(paging.classify_pages(pages)))
+    blocks = summarize_log(pages)
     dates = sorted(_feeds_per_date(blocks).collect())
     for day, asked, failed in dates:
         if failed:
@@ -62,16 +67,21 @@ def ingest_pages(lake: Lake, feed: Feed, pages: DataFrame) -> list[date]:
     return days
 
 
-def last_complete_date(pages: DataFrame) -> date | None:
-    """The latest date on which every feed that was asked has a successful attempt."""
-    dates = _feeds_per_date(paging.page_blocks(paging.classify_pages(pages)))
-    return dates.where(F.col("failed") == 0).agg(F.max("run_date")).first()[0]
+def last_complete_date(summary: DataFrame) -> date | None:
+    """The latest date of a ``summarize_log`` on which every feed asked has a successful attempt."""
+    return _feeds_per_date(summary).where(F.col("failed") == 0).agg(F.max("run_date")).first()[0]
 
 
-def ingest_day(lake: Lake, feed: Feed, pages: DataFrame, day: date) -> None:
-    """Store the snapshot of one date, or nothing at all if any of its feeds failed."""
-    pages = pages.where(F.col("run_date") == day)
-    blocks = materialize(paging.page_blocks(paging.classify_pages(pages)))
+def ingest_day(
+    lake: Lake, feed: Feed, pages: DataFrame, day: date, summary: DataFrame | None = None
+) -> None:
+    """Store the snapshot of one date, or nothing at all if any of its feeds failed.
+
+    A caller that already has the ``summarize_log`` of these pages saves a pass by handing it in.
+    """
+    on_day = F.col("run_date") == day
+    pages = pages.where(on_day)
+    blocks = summarize_log(pages) if summary is None else summary.where(on_day)
     feeds = _feeds_per_date(blocks).first()
     if feeds is None:
         raise ExtractionFailedError(f"no feed was asked on {day}")

@@ -59,14 +59,20 @@ def reconcile(lake: Lake, feed: Feed, day: date) -> int:
 
 
 def refresh(
-    lake: Lake, feed: Feed, day: date, extract: Callable[[date], DataFrame], retry: Retry = Retry()
+    lake: Lake,
+    feed: Feed,
+    day: date,
+    extract: Callable[[date], DataFrame],
+    retry: Retry = Retry(),
+    summary: DataFrame | None = None,
 ) -> int:
     """Run all three stages for ``day`` and return the number of records.
 
     ``extract`` gives the date's log of API responses, and is called again for every retry.
+    Where it always gives the same recorded log, its ``summary`` may be passed to ``ingest_day``.
     If the ingest fails for good, silver and gold stay as they were.
     """
-    retry.run("ingest", lambda: ingest_day(lake, feed, extract(day), day))
+    retry.run("ingest", lambda: ingest_day(lake, feed, extract(day), day, summary))
     return restart(lake, feed, day, retry)
 
 

@@ -9,7 +9,7 @@ from taplake.feed import LISTINGS
 from taplake.operators.calendar import latest_date
 from taplake.operators.counts import grouped_count
 from taplake.plans import gold, sketches
-from taplake.plans.ingest import last_complete_date, store_bronze
+from taplake.plans.ingest import last_complete_date, store_bronze, summarize_log
 from taplake.plans.refresh import Retry, refresh, restart
 from taplake.plans.silver import curate_day
 from taplake.queries import sql_parts as sql
@@ -39,8 +39,9 @@ FROM {sql.STORED_SILVER} GROUP BY ALL
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job for the latest date on which no feed failed; return gold."""
     lake, pages = Lake.scratch(spark, *ROOTS), tables.api_pages(spark, data_dir)
-    if day := last_complete_date(pages):
-        refresh(lake, LISTINGS, day, extract=lambda _: pages, retry=_RETRY_AT_ONCE)
+    summary = summarize_log(pages)
+    if day := last_complete_date(summary):
+        refresh(lake, LISTINGS, day, lambda _: pages, _RETRY_AT_ONCE, summary)
     return lake.read_or_empty(LISTINGS.gold)
 
 

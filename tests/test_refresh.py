@@ -132,3 +132,14 @@ def test_a_refused_snapshot_leaves_silver_untouched(spark, lake):
     assert offer(day(2), {"id": "b"}, '{"id":') == silver.Offer(row_count=2, malformed_count=1)
     assert files_of(lake, LISTINGS.silver) == files
     assert silver.serving_date(lake, LISTINGS) == day(1)
+
+
+def test_one_summary_of_the_log_chooses_the_date_and_guards_its_ingest(spark, lake):
+    log = attempt(1, 0, on=day(1)) + attempt(3, 0, on=day(2)) + attempt(2, (500, None), on=day(3))
+    pages = frame(spark, "api_pages", log)
+    summary = ingest.summarize_log(pages)
+    assert ingest.last_complete_date(summary) == day(2)
+    with pytest.raises(ExtractionFailedError, match="1 of 1 feeds"):
+        ingest.ingest_day(lake, LISTINGS, pages, day(3), summary)
+    ingest.ingest_day(lake, LISTINGS, pages, day(2), summary)
+    assert rows_of(lake.read(LISTINGS.bronze).groupBy("snapshot_date").count()) == [(day(2), 3)]
