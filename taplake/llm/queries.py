@@ -112,4 +112,4 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document's repetition and its distance from the corpus's languages."""
-    return quality.assess_corpus(corpus.documents(spark, data_dir)).drop("text_hash")
+    return quality.assess_corpus(corpus.documents(spark, data_dir))
