@@ -26,6 +26,7 @@ COMMON_WORDS = 16
 MIN_REFERENCE_WORDS = 1000
 MAX_LANGUAGES = 1000
 WINDOW_WORDS = 8
+_START_BITS = 32
 _MASS_COPY_SHARE = 0.001
 # Chance gives a sample of n words a squared distance of up to about this much, divided by n.
 _WORD_BIN_NOISE, _CLASS_NOISE = 0.5, 1.5
@@ -137,18 +138,29 @@ def _runs(words: Column, length: int, join: Callable[[Column, Column], Column])
     return F.slice(by_last_word, length, F.size(words) - length + 1)
 
 
-def _repeated_words(words: Column) -> Column:
-    """The words inside windows that occur twice. Hashes settle the usual case that none does."""
+def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key occurs more than once; they must sort by that key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def recurs(value: Column, at: Column) -> Column:
+            return key(value).isin([key(F.get(ordered, at + step)) for step in (-1, 1)])
+
+        return F.filter(ordered, recurs)
 
-    def repeated_starts(ordered: Column) -> Column:
-        """Each window reads "words, tab, start", so equal ones have sorted next to each other."""
+    return let(F.sort_array(values), beside_an_equal)
 
-        def start_if_repeated(window: Column, at: Column) -> Column:
-            neighbours = (F.get(ordered, at + step) for step in (-1, 1))
-            own, *others = (F.substring_index(w, "\t", 1) for w in (window, *neighbours))
-            return F.when(own.isin(others), F.substring_index(window, "\t", -1).cast("int"))
 
-        return F.sort_array(F.array_compact(F.transform(ordered, start_if_repeated)))
+def _repeated_words(words: Column) -> Column:
+    """The words inside windows that occur twice.
+
+    Hashes rule out most texts, and most windows of the others; the rest are compared as text.
+    """
+    half = WINDOW_WORDS // 2
+
+    def window(tag: Column) -> Column:
+        start = tag.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        text = let(start, lambda at: F.concat_ws(" ", *(words[at + n] for n in range(2 * half))))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
@@ -156,14 +168,20 @@ def _repeated_words(words: Column) -> Column:
 
         return _sum(F.transform(starts, new_words)).cast("bigint")
 
-    texts = _runs(words, WINDOW_WORDS, lambda left, right: F.concat(left, F.lit(" "), right))
-    windows = F.transform(texts, lambda text, start: F.concat(text, F.lit("\t"), start))
-    exact = let(let(F.sort_array(windows), repeated_starts), covered)
-    # A window that occurs again repeats each of the five runs of four words in it.
-    half = WINDOW_WORDS // 2
+    def count(halves: Column) -> Column:
+        def tag(second_half: Column, start: Column) -> Column:
+            """A window's hash in the high bits of one number, and its start in the low ones."""
+            return F.shiftleft(F.xxhash64(halves[start], second_half), _START_BITS) + start
+
+        tags = F.transform(F.slice(halves, half + 1, F.size(halves)), tag)
+        suspects = _recurring(tags, lambda found: F.shiftright(found, _START_BITS))
+        repeated = _recurring(F.transform(suspects, window), lambda found: found["text"])
+        exact = let(F.sort_array(repeated["start"]), covered)
+        # A window that occurs again repeats each of the five runs of four words in it.
+        return F.when(_surplus(halves) <= half, 0).otherwise(exact)
+
     hashes = _runs(words, half, lambda left, right: F.xxhash64(left, right))
-    all_differ = (F.size(words) <= WINDOW_WORDS) | (let(hashes, _surplus) <= half)
-    return F.when(all_differ, 0).otherwise(exact)
+    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(let(hashes, count))
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:
@@ -303,7 +321,8 @@ def _common_words(rows: DataFrame, size: int) -> dict[str, dict[str, float]]:
     uses = (
         rows.where(F.col("lang").isNotNull())
         .withColumn("line", _on_one_line("text"))
-        .select("lang", "weight", F.explode(_words(_spaced(F.col("line")))).alias("word"))
+        .withColumn("spaced", _spaced(F.col("line")))
+        .select("lang", "weight", F.explode(_words(F.col("spaced"))).alias("word"))
         .groupBy("lang", "word")
         .agg(F.rint(F.sum("weight")).alias("uses"))
     )

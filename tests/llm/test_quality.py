@@ -52,6 +52,13 @@ def test_counts_match_brute_force(spark, references):
     assert found == list(map(by_brute_force, texts))
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    # Among so many windows, about ten pairs agree by chance in the 32 bits that are compared.
+    words = [f"w{n}" for n in range(300_000)]
+    (found,) = assessed(spark, [" ".join(words + words[50:62])], [])
+    assert found.n_repeat_words == 24
+
+
 def test_distances_by_hand(spark):
     reference = quality.Reference("xx", [2 / 3, 0, 1 / 3, 0, 0, 0], ["a"], [1.0, 0.0])
     equal, half, apart = assessed(spark, ["a a", "a b", "É7?#"], [reference])
