@@ -18,6 +18,7 @@ from taplake.llm import (
     sharding,
     simhash,
 )
+from taplake.workspace import new_folder
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +86,24 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents at random into 40 shards whose row counts are at most one apart."""
+    """Deal the documents at random into 40 shards whose row counts are at most one apart.
+
+    The shards are written to the shared folder, and each document is described as read from there.
+    """
+    placed = sharding.shuffle_into_shards(corpus.documents(spark, data_dir), shards=40)
+    folder = new_folder(spark, "shards")
+    sharding.write_shards(placed, folder)
+    stored = spark.read.schema(placed.schema).parquet(folder)
     content = F.coalesce("text", F.lit("")).cast("binary")
-    described = corpus.documents(spark, data_dir).select(
+    return stored.select(
         "doc_id",
         (F.length(content).cast("bigint") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = sharding.shuffle_into_shards(described, shards=40)
-    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

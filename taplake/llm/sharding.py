@@ -165,4 +165,5 @@ def shuffle_into_shards(
 
 def write_shards(placed: DataFrame, folder: str) -> None:
     """Write shuffled rows as Parquet to a new folder, a subfolder per shard, each file by slot."""
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    in_order = placed.sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder, compression="zstd")

@@ -81,3 +81,18 @@ def test_the_query_places_every_document_once(spark, small_tables):
     expected = [(doc_id, len(text) + 16, crc32(text), "rows") for doc_id, text in texts.items()]
     assert ordered(row[:4] for row in rows) == ordered(expected)
     assert_gapless([(row.shard, row.slot) for row in rows], len(texts), 40)
+
+
+def test_the_query_describes_shard_files_that_hold_the_whole_documents(spark, small_tables):
+    docs = corpus.documents(spark, small_tables)
+    described = queries.shuffled_shards(spark, small_tables)
+    (folder,) = {path.partition("/shard=")[0] for path in described.inputFiles()}
+    stored = spark.read.parquet(folder)
+    assert ordered(stored.select(*docs.columns).collect()) == ordered(docs.collect())
+    place = ("doc_id", "shard", "slot")
+    assert ordered(stored.select(*place).collect()) == ordered(described.select(*place).collect())
+
+
+def test_the_query_on_no_documents(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.shuffled_shards(spark, str(tmp_path)).collect() == []
