@@ -69,8 +69,9 @@ class Feed:
 
     @property
     def bronze(self) -> Table:
-        """Raw records as JSON lines, in one folder per date."""
-        return Table(f"bronze/{self.name}", _BRONZE_SCHEMA, ("snapshot_date",), format="json")
+        """Raw records as gzipped JSON lines, in one folder per date."""
+        path = f"bronze/{self.name}"
+        return Table(path, _BRONZE_SCHEMA, ("snapshot_date",), format="json", compression="gzip")
 
     @property
     def silver(self) -> Table:

@@ -4,15 +4,15 @@ Most records are the same from day to day. The archive stores each payload under
 digest, and for every date how often it held each digest, from which that date can be restored.
 """
 
+from collections import defaultdict
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from taplake.errors import CountMismatchError
 from taplake.feed import PAYLOAD, SNAPSHOT_DATE, Feed
-from taplake.operators.calendar import distinct_dates
 from taplake.sources.lake import Lake, Table
 
 _DIGEST = StructField("digest", BinaryType())
@@ -21,7 +21,8 @@ _COPIES_PER_TASK = 100_000
 
 def archived_payloads(feed: Feed) -> Table:
     """Every distinct payload of the expired dates."""
-    return Table(f"archive/{feed.name}_payloads", StructType([_DIGEST, PAYLOAD]))
+    schema = StructType([_DIGEST, PAYLOAD])
+    return Table(f"archive/{feed.name}_payloads", schema, compression="zstd")
 
 
 def archived_dates(feed: Feed) -> Table:
@@ -56,27 +57,62 @@ def restore(lake: Lake, feed: Feed, day: date) -> DataFrame:
 
 
 def _verify(copy: Lake, feed: Feed, days: list[date]) -> None:
-    """Compare what bronze holds with what the archive gives back, digesting both anew."""
+    """Compare what bronze holds with what the archive gives back, digesting both anew.
+
+    Each date must list each digest as often as bronze holds it, and each listed digest must lead
+    to exactly one stored payload, which still has that digest. Only digests are shuffled.
+    """
+    listed = copy.read_or_empty(archived_dates(feed)).where(F.col("snapshot_date").isin(days))
     live = copy.read_days(feed.bronze, days).select("snapshot_date", _digest(), F.lit(-1))
-    kept = archived_counts(copy, feed).where(F.col("snapshot_date").isin(days))
-    both = kept.select("snapshot_date", _digest(), "copies").union(live)
-    balance = both.groupBy("snapshot_date", "digest").agg(F.sum("copies").alias("surplus"))
-    if mismatch := balance.where(F.col("surplus") != 0).first():
-        raise CountMismatchError(f"{copy.roots[0]} cannot restore {mismatch.snapshot_date}")
+    miscounted = (
+        listed.union(live)
+        .groupBy("snapshot_date", "digest")
+        .agg(F.sum("copies").alias("surplus"))
+        .where(F.col("surplus") != 0)
+    )
+    stored = copy.read_or_empty(archived_payloads(feed)).select(
+        "digest", F.coalesce(F.col("digest") == _digest(), F.lit(False)).alias("intact")
+    )
+    lost = (
+        listed.unionByName(stored, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(
+            F.min("snapshot_date").alias("snapshot_date"),
+            ((F.count("intact") == 1) & F.every("intact")).alias("restorable"),
+        )
+        .where(F.col("snapshot_date").isNotNull() & ~F.col("restorable"))
+    )
+    faults = miscounted.select("snapshot_date").union(lost.select("snapshot_date"))
+    if day := faults.agg(F.min("snapshot_date")).first()[0]:
+        raise CountMismatchError(f"{copy.roots[0]} cannot restore {day}")
+
+
+def _holdings(copy: Lake, feed: Feed, cutoff: date) -> tuple[frozenset[Row], Row]:
+    """Row counts and checksums of a root's expired dates, and of the payloads it has archived."""
 
+    def summary(column: str) -> tuple[Column, Column]:
+        return F.count("*"), F.sum(F.xxhash64(column).cast("decimal(38, 0)"))
 
-def _archive_copy(copy: Lake, feed: Feed, cutoff: date) -> list[date]:
     is_expired = F.col("snapshot_date") < F.lit(cutoff.isoformat()).cast("date")
-    days = distinct_dates(copy.read(feed.bronze).where(is_expired))
-    if days:
-        records = copy.read_days(feed.bronze, days).select("snapshot_date", _digest(), "payload")
-        known = copy.read_or_empty(archived_payloads(feed))
-        new = records.select("digest", "payload").distinct().join(known, "digest", "anti")
-        copy.append(archived_payloads(feed), new)
-        counts = records.groupBy("snapshot_date", "digest").agg(F.count("*").alias("copies"))
-        copy.replace_days(archived_dates(feed), counts, days)
+    dates = copy.read(feed.bronze).where(is_expired).groupBy("snapshot_date")
+    known = copy.read_or_empty(archived_payloads(feed)).agg(*summary("digest"))
+    return frozenset(dates.agg(*summary("payload")).collect()), known.first()
+
+
+def _archive(lake: Lake, feed: Feed, days: list[date]) -> None:
+    """Archive ``days`` under roots that hold the same; the first does the work for all."""
+    payloads, (first, *mirrors) = archived_payloads(feed), lake.copies()
+    records, known = first.read_days(feed.bronze, days), first.read_or_empty(payloads)
+    old_files = [path.rpartition("/")[2] for path in known.inputFiles()]
+    distinct = records.select("payload").distinct().select(_digest(), "payload")
+    first.append(payloads, distinct.join(known, "digest", "anti"))
+    for mirror in mirrors:
+        is_new = ~F.col("_metadata.file_name").isin(old_files)
+        mirror.append(payloads, first.read(payloads).where(is_new))
+    counts = records.groupBy("snapshot_date", _digest()).agg(F.count("*").alias("copies"))
+    lake.replace_days(archived_dates(feed), counts, days)
+    for copy in lake.copies():
         _verify(copy, feed, days)
-    return days
 
 
 def archive_expired(lake: Lake, feed: Feed, cutoff: date) -> list[date]:
@@ -86,23 +122,34 @@ def archive_expired(lake: Lake, feed: Feed, cutoff: date) -> list[date]:
     the lake's owner. A later cut-off adds only the payloads that are new, and running again
     changes nothing. Where a record came from, and its position, are not archived.
     """
-    return sorted({day for copy in lake.copies() for day in _archive_copy(copy, feed, cutoff)})
+    alike = defaultdict(list)
+    for copy in lake.copies():
+        alike[_holdings(copy, feed, cutoff)].extend(copy.roots)
+    expired = set()
+    for (dates, _), roots in alike.items():
+        if days := sorted(row.snapshot_date for row in dates):
+            _archive(Lake(lake.spark, tuple(roots)), feed, days)
+            expired.update(days)
+    return sorted(expired)
 
 
 def tiers(lake: Lake, feed: Feed) -> DataFrame:
     """Each distinct payload of the ``archive`` and of ``live`` bronze, with its dates and rows."""
-    live = lake.read(feed.bronze).groupBy("snapshot_date", "payload").agg(
-        F.count("*").alias("copies")
-    )
-    return (
-        archived_counts(lake, feed)
-        .withColumn("tier", F.lit("archive"))
-        .unionByName(live.withColumn("tier", F.lit("live")))
-        .groupBy("tier", "payload")
-        .agg(
-            F.min("snapshot_date").alias("first_date"),
-            F.max("snapshot_date").alias("last_date"),
-            F.count("*").alias("date_count"),
-            F.sum("copies").alias("row_count"),
+
+    def totals(counts: DataFrame, tier: str, key: str, date_count: Column) -> DataFrame:
+        return (
+            counts.groupBy(key)
+            .agg(
+                F.min("snapshot_date").alias("first_date"),
+                F.max("snapshot_date").alias("last_date"),
+                date_count.cast("long").alias("date_count"),
+                F.sum("copies").alias("row_count"),
+            )
+            .select(F.lit(tier).alias("tier"), "*")
         )
-    )
+
+    records = lake.read(feed.bronze).withColumn("copies", F.lit(1))
+    live = totals(records, "live", "payload", F.size(F.collect_set("snapshot_date")))
+    dates, payloads = map(lake.read_or_empty, (archived_dates(feed), archived_payloads(feed)))
+    archive = totals(dates, "archive", "digest", F.count("*")).join(payloads, "digest")
+    return archive.select(*live.columns).union(live)

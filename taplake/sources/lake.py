@@ -22,6 +22,10 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_ESCAPES = {code: f"%{code:02X}" for code in (*range(1, 32), *b"\"#%'*/:=?[\\]^{\x7f")}
 # Opening a file costs time however few rows it gets, so even a small write uses every core.
 _CLUSTERING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A compressed text file is read by a single task, so further rows go to further files.
+_COMPRESSED_FILE_LINES = 100_000
+# An open text file needs little memory, far less than sorting a task's rows by their folder.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 Label = Mapping[str, str]
 
@@ -34,6 +38,8 @@ class Table:
     still splitting a partition that is too big for one task. It is not worth its shuffle where
     a write touches only a few partitions, such as one date. A table with ``resolve`` stores
     partial results, which that function merges whenever the table is read.
+
+    ``compression`` names the codec of new files; those stored with another stay readable.
     """
 
     path: str
@@ -42,6 +48,7 @@ class Table:
     format: str = "parquet"
     cluster: bool = False
     resolve: Callable[[DataFrame], DataFrame] | None = None
+    compression: str | None = None
 
     @property
     def as_stored(self) -> "Table":
@@ -58,7 +65,7 @@ class Table:
         schema = StructType([field for field in self.schema if field.name != column])
         name = _NULL_FOLDER if value in (None, "") else str(value).translate(_FOLDER_ESCAPES)
         path = f"{self.path}/{column}={name}"
-        return Table(path, schema, tuple(others), self.format, self.cluster)
+        return replace(self, path=path, schema=schema, partition_by=tuple(others), resolve=None)
 
 
 def _resolved(table: Table, rows: DataFrame) -> DataFrame:
@@ -237,7 +244,13 @@ class Lake:
 
     def _write(self, table: Table, rows: DataFrame, mode: str, partitions: str = "static") -> None:
         writer = rows.write.format(table.format).mode(mode).partitionBy(*table.partition_by)
-        writer.option("partitionOverwriteMode", partitions).save(self.location(table))
+        compressed_text = table.compression and table.as_stored.format == "text"
+        if table.compression:
+            writer.option("compression", table.compression)
+        if compressed_text:
+            writer.option("maxRecordsPerFile", _COMPRESSED_FILE_LINES)
+        with temporary_settings(self.spark, _UNSORTED_WRITE if compressed_text else {}):
+            writer.option("partitionOverwriteMode", partitions).save(self.location(table))
         # Spark leaves no marker after overwriting single partitions, or where told not to.
         if not self.is_whole(table):
             self._mark(table, _COMMIT_MARKER, "")

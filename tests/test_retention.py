@@ -1,6 +1,11 @@
 """The archive of expired snapshots, and snapshots as plain JSON. All payloads are made up."""
 
+import gzip
+import json
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from taplake.errors import CountMismatchError
 from taplake.feed import LISTINGS
@@ -9,6 +14,7 @@ from taplake.plans.ingest import store_bronze
 from taplake.sources.lake import Lake
 from tests.comparison import rows_of
 from tests.made_up import day, frame, records
+from tests.test_query_plans import plan_of
 
 SNAPSHOTS = {1: ['{"a":1}'] * 5 + ["", "<html>\n"], 2: ['{"a": 1}', '{"a":1}'], 3: ['{"a":1}']}
 
@@ -40,6 +46,71 @@ def test_a_date_that_cannot_be_restored_is_not_released(lake, raw, monkeypatch):
         retention.archive_expired(lake, LISTINGS, day(2))
 
 
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rows: rows.withColumn("payload", F.upper("payload")),
+        lambda rows: rows.withColumn("payload", F.nullif("payload", F.lit(""))),
+        lambda rows: rows.union(rows),
+    ],
+    ids=["changed", "blanked", "doubled"],
+)
+def test_a_damaged_mirror_of_the_archive_releases_nothing(lake, raw, damage):
+    store_bronze(lake, LISTINGS, raw, list(map(day, SNAPSHOTS)))
+    retention.archive_expired(lake, LISTINGS, day(2))
+    mirror, payloads = lake.copies()[1], retention.archived_payloads(LISTINGS)
+    mirror.replace(payloads, damage(mirror.read(payloads)))
+    with pytest.raises(CountMismatchError, match=f"bucket cannot restore {day(1)}"):
+        retention.archive_expired(lake, LISTINGS, day(2))
+
+
+def test_a_date_whose_repeats_were_lost_is_not_released(lake, raw, monkeypatch):
+    def without_repeats(self, table, rows, days):
+        replace_days(self, table, rows.withColumn("copies", F.lit(1).cast("long")), days)
+
+    store_bronze(lake, LISTINGS, raw, list(map(day, SNAPSHOTS)))
+    replace_days = Lake.replace_days
+    monkeypatch.setattr(Lake, "replace_days", without_repeats)
+    with pytest.raises(CountMismatchError, match=str(day(1))):
+        retention.archive_expired(lake, LISTINGS, day(3))
+
+
+def test_an_equal_mirror_gets_only_the_new_payloads_and_without_a_shuffle(lake, raw, monkeypatch):
+    def noting_shuffles(self, table, rows):
+        if "Exchange" in plan_of(rows):
+            shuffling.update(self.roots)
+        append(self, table, rows)
+
+    store_bronze(lake, LISTINGS, raw, list(map(day, SNAPSHOTS)))
+    append, shuffling = Lake.append, set()
+    monkeypatch.setattr(Lake, "append", noting_shuffles)
+    for cutoff, count in ((2, 3), (3, 4), (3, 4)):
+        retention.archive_expired(lake, LISTINGS, day(cutoff))
+        for copy in lake.copies():
+            assert copy.read(retention.archived_payloads(LISTINGS)).count() == count
+    assert shuffling == set(lake.primary.roots)
+
+
+def test_roots_that_differ_each_archive_their_own_records(spark, lake):
+    for copy, payload in zip(lake.copies(), "ab"):
+        rows = frame(spark, "bronze_records", records(day(1), payload))
+        store_bronze(copy, LISTINGS, rows, [day(1)])
+    assert retention.archive_expired(lake, LISTINGS, day(2)) == [day(1)]
+    for copy, payload in zip(lake.copies(), "ab"):
+        assert rows_of(retention.restore(copy, LISTINGS, day(1))) == [(day(1), payload)]
+
+
+def test_bronze_is_gzipped_in_files_of_bounded_length_under_every_root(lake, raw, monkeypatch):
+    monkeypatch.setattr("taplake.sources.lake._COMPRESSED_FILE_LINES", 3)
+    store_bronze(lake, LISTINGS, raw.coalesce(1), list(map(day, SNAPSHOTS)))
+    for copy in lake.copies():
+        paths = Path(copy.location(LISTINGS.bronze.partition(day(1)))).glob("part-*")
+        files = [gzip.decompress(path.read_bytes()).splitlines() for path in paths]
+        assert max(map(len, files)) == 3
+        stored = [json.loads(line)["payload"] for lines in files for line in lines]
+        assert sorted(stored) == sorted(SNAPSHOTS[1])
+
+
 def test_any_json_reader_sees_the_keys_of_plain_records(spark, lake, raw):
     plain_records.store_plain(lake, LISTINGS, raw)
     stored = spark.read.json(lake.copies()[1].location(plain_records.plain_records(LISTINGS)))
