@@ -1,7 +1,9 @@
 """Queries that build and maintain the typed, cleaned layer."""
 
 import math
-from itertools import accumulate
+from dataclasses import replace
+from functools import reduce
+from itertools import batched, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from taplake.feed import LISTINGS, SNAPSHOT_DATE
 from taplake.functions.text import is_filled
-from taplake.operators.calendar import date_array, distinct_dates, latest_date
+from taplake.operators.calendar import distinct_dates, latest_date
 from taplake.operators.comparison import compare_partitions
 from taplake.operators.conform import conform, curate, curate_payloads
 from taplake.operators.skew import spread
@@ -18,10 +20,12 @@ from taplake.plans import compaction, history, quarantine, silver, upsert
 from taplake.plans.ingest import store_bronze
 from taplake.queries import sql_parts as sql
 from taplake.queries.bronze import ROOTS, store_snapshot_files
+from taplake.session import temporary_settings
 from taplake.sources import tables
 from taplake.sources.lake import Lake, Table
 
 _APPEND_TASK_ROWS = 1_000_000
+_DATES_PER_APPEND = 16
 _OFFER_COLUMNS = pa.schema(
     {
         "snapshot_date": pa.date32(),
@@ -221,14 +225,28 @@ FROM runs GROUP BY id, {_TRACKED}, run
 """
 
 
-def _one_date_per_task(rows: DataFrame) -> DataFrame:
-    """Keep the dates apart, so that one write leaves the files that daily appends would."""
-    sizes = rows.groupBy("snapshot_date").count().collect()
-    widths = [math.ceil(count / _APPEND_TASK_ROWS) for _, count in sizes]
-    position = F.array_position(date_array([day for day, _ in sizes]), F.col("snapshot_date")) - 1
-    first_task = F.lit([0, *accumulate(widths)])[position]
-    width = F.lit(widths).cast("array<int>")[position]
-    return rows.repartitionById(sum(widths) or 1, first_task + F.pmod(F.hash("row_no"), width))
+def _append_by_date(lake: Lake, table: Table, rows: DataFrame) -> None:
+    """Store ``rows`` in the files that daily appends would leave, without shuffling them.
+
+    Each date has a scan and tasks of its own. Where the dates are too many to read all rows for
+    each, the rows are first put into a folder per date.
+    """
+    sizes = rows.groupBy(F.col("snapshot_date").cast("string")).count().collect()
+    if not sizes:
+        lake.append(table, rows)
+    if len(sizes) > _DATES_PER_APPEND:
+        dated = replace(table, path=f"{table.path}_by_date", partition_by=("snapshot_date",))
+        lake.append(dated, rows)
+        rows = lake.read(dated)
+
+    def snapshot(day: str | None, size: int) -> DataFrame:
+        of_day = rows.where(F.col("snapshot_date").eqNullSafe(F.lit(day).cast("date")))
+        return of_day.coalesce(math.ceil(size / _APPEND_TASK_ROWS))
+
+    # Spark would otherwise unite dates of one task each in a single task, and so in one file.
+    with temporary_settings(lake.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        for snapshots in batched(starmap(snapshot, sizes), _DATES_PER_APPEND):
+            lake.append(table, reduce(DataFrame.union, snapshots))
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +256,8 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, snapshots = Lake.scratch(spark), tables.listing_snapshots(spark, data_dir)
     schema = StructType([SNAPSHOT_DATE, *LISTINGS.schema])
-    table = Table("silver/listing_archive", schema, LISTINGS.partition_by)
-    lake.append(table, curate(_one_date_per_task(snapshots), LISTINGS, keep=["snapshot_date"]))
+    table = Table("silver/listing_archive", schema, LISTINGS.partition_by, compression="zstd")
+    _append_by_date(lake, table, curate(snapshots, LISTINGS, keep=["snapshot_date"]))
     compaction.compact(lake, table)
     return compaction.file_layout(lake, table)
 

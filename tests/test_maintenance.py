@@ -15,10 +15,12 @@ from taplake.operators.conform import curate_payloads
 from taplake.operators.counts import apply_count_changes, grouped_count
 from taplake.operators.versions import build_history
 from taplake.plans import compaction, gold, history, quarantine, upsert
+from taplake.queries.silver import silver_compaction
 from taplake.sources import tables
 from taplake.sources.lake import Lake, Table
 from tests.comparison import rows_of
 from tests.made_up import day, frame, listing, records
+from tests.test_query_plans import plan_of
 
 FRAGMENTED = Table(
     "fragmented", StructType().add("state", StringType()).add("n", LongType()), ("state",)
@@ -199,3 +201,34 @@ def test_compaction_keeps_the_old_files_if_rows_went_missing(spark, lake, fragme
     with pytest.raises(CountMismatchError):
         compaction.compact(lake, FRAGMENTED, max_rows=10)
     assert data_files(lake, FRAGMENTED) == files
+
+
+@pytest.mark.parametrize("dates_per_append", [2, 3])
+def test_the_archive_reaches_compaction_in_daily_files_without_a_shuffle(
+    spark, tmp_path, monkeypatch, dates_per_append
+):
+    def noting_plans(self, table, rows):
+        plans.append(plan_of(rows))
+        append(self, table, rows)
+
+    def noting_files(lake, table):
+        for path in data_files(lake, table):
+            dates = pq.ParquetFile(path).read()["snapshot_date"]
+            files.append((path.parent.name, dates.to_pylist()))
+        compact(lake, table)
+
+    days, states = [day(1), day(2), day(3)], ["East", "West"]
+    seen = [
+        {"row_no": n, "snapshot_date": days[n % 3], "country": "Norland", "state": states[n % 2]}
+        for n in range(12)
+    ]
+    path = str(tmp_path / "listing_snapshots.parquet")
+    frame(spark, "listing_snapshots", seen).coalesce(1).write.parquet(path)
+    append, compact, plans, files = Lake.append, compaction.compact, [], []
+    monkeypatch.setattr(Lake, "append", noting_plans)
+    monkeypatch.setattr(compaction, "compact", noting_files)
+    monkeypatch.setattr("taplake.queries.silver._DATES_PER_APPEND", dates_per_append)
+    layout = silver_compaction(spark, str(tmp_path))
+    assert rows_of(layout) == [("Norland", state, 6, 1, 6) for state in states]
+    assert sorted(files) == [(f"state={state}", [on, on]) for state in states for on in days]
+    assert plans and not any("Exchange" in plan for plan in plans)
