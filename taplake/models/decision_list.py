@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.hashing import fingerprint
 from taplake.models.examples import is_train
-from taplake.operators.skew import attach, commonest
+from taplake.operators.skew import commonest, look_up
 from taplake.workspace import materialize
 
 # How many examples of its own a rule needs to outweigh the track record of its kind.
@@ -68,7 +68,7 @@ def predict(examples: DataFrame, clues: Mapping[str, Column]) -> DataFrame:
     found = materialize(_clues(examples, list(clues.values())))
     best = F.max(F.struct("confidence", (-F.col("kind")).alias("order"), "prediction"))
     return (
-        attach(found, _learn(found), ["kind", "clue"], "left")
+        look_up(found, _learn(found), ["kind", "clue"])
         .groupBy("id", "split", "label")
         .agg(best["prediction"].alias("prediction"))
     )

@@ -23,12 +23,13 @@ def is_train() -> Column:
 def unambiguous(listings: DataFrame) -> DataFrame:
     """One row per non-empty id, leaving out the ids whose rows contradict each other."""
     fields = [name for name in listings.columns if name != "id"]
-    content = fingerprint(*fields)
+    # Hashed before the rows are sorted by id, so that the sort holds only the fields used later.
     return (
         listings.where(is_filled(F.col("id")))
+        .withColumn("row_hash", fingerprint(*fields))
         .groupBy("id")
         .agg(
-            (F.min(content) == F.max(content)).alias("rows_agree"),
+            (F.min("row_hash") == F.max("row_hash")).alias("rows_agree"),
             *(F.first(name).alias(name) for name in fields),
         )
         .where("rows_agree")

@@ -16,7 +16,7 @@ from taplake.functions.geo import (
 from taplake.functions.text import fold, is_filled, squeeze_spaces, words
 from taplake.models.decision_list import clue, predict
 from taplake.models.examples import is_train, split, unambiguous
-from taplake.operators.skew import attach
+from taplake.operators.skew import look_up
 from taplake.workspace import materialize
 
 _LEGAL_FORMS = ("llc", "inc", "ltd", "gmbh")
@@ -126,7 +126,7 @@ def predict_points(listings: DataFrame) -> DataFrame:
         .where(F.col("points") >= F.lit([needed for _, needed in areas])[F.col("width")])
     )
     smallest = F.min(F.when(F.col("points").isNotNull(), F.struct("width", *AXES)))
-    placed = attach(members, centres, ["area", "width"], "left").groupBy("id", "split")
+    placed = look_up(members, centres, ["area", "width"]).groupBy("id", "split")
     x, y, z = (F.col("centre")[axis] for axis in AXES)
     latitude = F.round(vector_latitude(x, y, z), _DECIMALS)
     longitude = F.round(vector_longitude(x, y), _DECIMALS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taplake.workspace import materialize
 
 _SKETCH_ACCURACY = 10_000
+_MAX_COMMON_KEYS = 10_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -36,6 +37,21 @@ def attach(
     return joined.drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like a left ``attach``, for stored ``rows`` of which very many share a few keys.
+
+    Adaptive execution judges a hot key by its compressed size, so a task may have to sort
+    gigabytes of narrow rows before they are split. Here the entries of the common keys, which are
+    bounded in number, are broadcast, and only the rows of the other keys are shuffled.
+    """
+    lookup = materialize(lookup)
+    is_common = F.col("count") > rows.count() // _MAX_COMMON_KEYS
+    common_keys = rows.groupBy(*keys).count().where(is_common).select(*keys)
+    common = F.broadcast(materialize(attach(common_keys, lookup, keys, "left")))
+    others = attach(rows, common, keys, "anti")
+    return attach(rows, common, keys).unionByName(attach(others, lookup, keys, "left"))
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, where a window would put the group in one task."""
     rows = materialize(rows)

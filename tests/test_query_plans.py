@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from taplake.cli import named_queries
 from taplake.feed import LISTINGS
-from taplake.operators import paging
+from taplake.models.imputation import predict_points, predict_states, predict_types
+from taplake.operators import paging, skew
 from taplake.operators.conform import curate_payloads
 from taplake.operators.counts import grouped_count
 from taplake.operators.skew import top_k, with_totals
 from taplake.session import temporary_settings
 from taplake.sources import tables
 from taplake.workspace import materialize
+from tests.comparison import rows_of
 from tests.made_up import frame, listing
 
 
@@ -80,3 +82,33 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
         sized = with_totals(spark.range(30_000).withColumn("key", key), ["key"], size=F.count("*"))
         assert sum(row.size == 10_000 for row in sized.collect()) == 10_000
     assert "skew=true" in plan_of(sized)
+
+
+@pytest.mark.parametrize("predict", [predict_types, predict_states, predict_points])
+def test_listings_are_not_gathered_by_what_they_all_share(spark, predict):
+    def rows_merged(node) -> int:
+        is_merge = node.nodeName() == "SortMergeJoin"
+        own = node.metrics().apply("numOutputRows").value() if is_merge else 0
+        children = node.children()
+        return own + sum(rows_merged(children.apply(n)) for n in range(children.size()))
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    listings = frame(spark, "silver_listings", [listing(str(n)) for n in range(100)])
+    with temporary_settings(spark, as_if_large):
+        predicted = predict(listings)
+        assert len(predicted.collect()) == 100
+    assert rows_merged(predicted._jdf.queryExecution().executedPlan()) == 0
+
+
+@pytest.mark.parametrize("common_keys", [1, 5, 1000])
+def test_common_and_rare_keys_are_looked_up_alike(spark, monkeypatch, common_keys):
+    monkeypatch.setattr(skew, "_MAX_COMMON_KEYS", common_keys)
+    keys = ["common", "common, unknown", None] * 10 + ["rare", "rare", "rare, unknown"]
+    values = {"common": 1, None: 2, "rare": 3, "unused": 4}
+    rows = spark.createDataFrame([(key,) for key in keys], "key string")
+    lookup = spark.createDataFrame(list(values.items()), "key string, value int")
+    expected = spark.createDataFrame([(key, values.get(key)) for key in keys], lookup.schema)
+    assert rows_of(skew.look_up(rows, lookup, ["key"])) == rows_of(expected)
